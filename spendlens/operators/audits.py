@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import money_sum, money_total, ratio
 from spendlens.operators.unify import PLATFORMS, lookup_fits_broadcast
-from spendlens.sources.tables import AdTables
+from spendlens.sources.tables import FEED_TABLES, AdTables
 
 
 def rows_by_platform(fact: DataFrame) -> DataFrame:
@@ -179,3 +180,86 @@ def approx_campaign_count(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("campaign_name", rsd).cast("double").alias("campaigns_approx"),
         F.approx_count_distinct("ad_group_id", rsd).cast("double").alias("ad_groups_approx"),
     )
+
+
+# Reference statements over the fact as ``unified_ads`` and the raw inputs,
+# stating what each check returns.
+_COST = sql.money("cost")
+
+ROWS_BY_PLATFORM_SQL = """
+SELECT platform, CAST(COUNT(*) AS BIGINT) AS rows
+FROM unified_ads GROUP BY platform ORDER BY platform
+"""
+
+PLATFORM_TOTALS_SQL = f"""
+SELECT platform,
+       {sql.money_r2(_COST)} AS total_cost,
+       CAST(SUM(impressions) AS BIGINT) AS total_impressions,
+       CAST(SUM(conversions) AS BIGINT) AS total_conversions,
+       {sql.ratio(_COST, "SUM(conversions)", 1, 2)} AS blended_cpa
+FROM unified_ads GROUP BY platform ORDER BY platform
+"""
+
+DATE_COVERAGE_SQL = """
+SELECT platform, MIN(date) AS first_date, MAX(date) AS last_date,
+       CAST(COUNT(DISTINCT date) AS BIGINT) AS active_days
+FROM unified_ads GROUP BY platform
+"""
+
+OBJECTIVE_COVERAGE_SQL = """
+SELECT campaign_name, campaign_objective, funnel_stage, CAST(COUNT(*) AS BIGINT) AS rows
+FROM unified_ads GROUP BY campaign_name, campaign_objective, funnel_stage
+ORDER BY campaign_objective NULLS FIRST, campaign_name NULLS FIRST
+"""
+
+UNMAPPED_CAMPAIGNS_SQL = """
+SELECT platform, campaign_name, CAST(COUNT(*) AS BIGINT) AS rows
+FROM unified_ads u
+WHERE NOT EXISTS (SELECT 1 FROM campaign_objectives o WHERE o.campaign_name = u.campaign_name)
+GROUP BY platform, campaign_name
+"""
+
+LOOKUP_DUPLICATE_NAMES_SQL = """
+SELECT campaign_name, CAST(SUM(n) AS BIGINT) AS entries, CAST(COUNT(*) AS BIGINT) AS tag_versions
+FROM (SELECT campaign_name, campaign_objective, funnel_stage, COUNT(*) AS n
+      FROM campaign_objectives GROUP BY campaign_name, campaign_objective, funnel_stage)
+GROUP BY campaign_name HAVING SUM(n) > 1
+"""
+
+
+def _feed_union(per_feed) -> str:
+    return "\nUNION ALL\n".join(
+        per_feed(p.label, p.table, p.ad_group_id, [f.name for f in FEED_TABLES[p.table].fields])
+        for p in PLATFORMS
+    )
+
+
+GRAIN_DUPLICATES_SQL = _feed_union(
+    lambda label, table, group_id, cols: f"""
+SELECT '{label}' AS platform, date, campaign_id, {group_id} AS ad_group_id,
+       CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) = 1 AS exact_copies
+FROM (SELECT {", ".join(cols)}, COUNT(*) AS n FROM {table} GROUP BY {", ".join(cols)})
+GROUP BY date, campaign_id, {group_id} HAVING SUM(n) > 1"""
+)
+
+CAMPAIGN_NAME_DRIFT_SQL = _feed_union(
+    lambda label, table, group_id, cols: f"""
+SELECT '{label}' AS platform, campaign_id,
+       CAST(COUNT(DISTINCT campaign_name) AS BIGINT) AS distinct_names,
+       CAST(COUNT(*) FILTER (WHERE campaign_name IS NULL) AS BIGINT) AS null_name_rows
+FROM {table} GROUP BY campaign_id
+HAVING COUNT(DISTINCT campaign_name) > 1 OR COUNT(*) FILTER (WHERE campaign_name IS NULL) > 0"""
+)
+
+FEED_FACT_RECONCILIATION_SQL = f"""
+WITH feeds AS ({_feed_union(lambda label, table, group_id, cols: f'''
+  SELECT '{label}' AS platform, COUNT(*) AS feed_rows,
+         {sql.money("spend" if "spend" in cols else "cost")} AS feed_cost FROM {table}''')}),
+facts AS (SELECT platform, COUNT(*) AS fact_rows, {_COST} AS fact_cost FROM unified_ads GROUP BY platform)
+SELECT f.platform, CAST(feed_rows AS BIGINT) AS feed_rows,
+       CAST(COALESCE(fact_rows, 0) AS BIGINT) AS fact_rows,
+       CAST(COALESCE(fact_rows, 0) - feed_rows AS BIGINT) AS extra_rows,
+       {sql.money_r2("feed_cost")} AS feed_cost, {sql.money_r2("fact_cost")} AS fact_cost
+FROM feeds f LEFT JOIN facts USING (platform)
+WHERE feed_rows > 0
+"""

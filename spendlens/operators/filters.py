@@ -100,3 +100,29 @@ class FilterSelection:
 def apply_filters(fact: DataFrame, selection: FilterSelection) -> DataFrame:
     """All four filters at once, combined with AND, ahead of any report."""
     return _where(fact, selection.predicate())
+
+
+def _sql_values(column: str, values: Values) -> str | None:
+    if values is None or (isinstance(values, str) and values == ALL):
+        return None
+    chosen = [values] if isinstance(values, str) else list(values)
+    quoted = ", ".join("'" + v.replace("'", "''") + "'" for v in chosen)
+    return f"{column} IN ({quoted})"
+
+
+def selection_sql(selection: FilterSelection) -> str:
+    """The selection as a SQL condition, ``TRUE`` when it keeps every row."""
+    parts = []
+    if selection.start is not None:
+        parts.append(f"date >= DATE '{selection.start}'")
+    if selection.end is not None:
+        parts.append(f"date <= DATE '{selection.end}'")
+    for column, values in (
+        ("platform", selection.platforms),
+        ("campaign_objective", selection.objectives),
+        ("funnel_stage", selection.stages),
+    ):
+        part = _sql_values(column, values)
+        if part:
+            parts.append(part)
+    return " AND ".join(parts) if parts else "TRUE"

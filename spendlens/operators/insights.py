@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import money_sum, money_total, ratio, round_half_up, safe_div
 from spendlens.operators.measures import (
     CAMPAIGN,
@@ -28,7 +29,12 @@ from spendlens.operators.measures import (
     roas_partials,
 )
 from spendlens.operators.ranking import rank_by
-from spendlens.operators.reports import with_grand_totals, with_group_totals, weekend_ctr_lift
+from spendlens.operators.reports import (
+    weekend_ctr_lift,
+    weekend_ctr_lift_sql,
+    with_grand_totals,
+    with_group_totals,
+)
 
 # The projection moves spend away from the platform with the highest CPA,
 # split evenly between the other two, at the shares the analysis proposed.
@@ -191,3 +197,87 @@ def engagement_leaders(fact: DataFrame, k: int = 3) -> DataFrame:
 def weekend_ctr_lift_by_objective(fact: DataFrame) -> DataFrame:
     """Weekend, weekday and whole-week blended CTR per campaign objective, untagged rows included."""
     return weekend_ctr_lift(fact, by=["campaign_objective"])
+
+
+# Reference statements over the fact as ``unified_ads``, for the default parameters.
+_COST = sql.money("cost")
+
+
+def budget_reallocation_sql(
+    donor: str = DEFAULT_DONOR,
+    recipients: Mapping[str, float] | None = None,
+    fractions: Sequence[float] = DEFAULT_FRACTIONS,
+) -> str:
+    weights = dict(DEFAULT_RECIPIENTS if recipients is None else recipients)
+    names = [donor, *weights]
+    sums = ",\n       ".join(
+        f"SUM(CAST(CASE WHEN platform = '{p}' THEN cost END AS DECIMAL(28,6))) AS c{i}, "
+        f"SUM(CASE WHEN platform = '{p}' THEN conversions END) AS v{i}"
+        for i, p in enumerate(names)
+    )
+    projected = f"(CAST(v AS DOUBLE) - m / NULLIF({sql.d('c0', 'v0')}, 0))"
+    for i, name in enumerate(weights, start=1):
+        projected = f"({projected} + {float(weights[name])!r} * (m / NULLIF({sql.d(f'c{i}', f'v{i}')}, 0)))"
+    values = ", ".join(f"({float(f)!r})" for f in fractions)
+    return f"""
+SELECT fraction, {sql.r("m", 2)} AS moved_spend, {sql.ratio("c", "v", 1, 2)} AS current_cpa,
+       {sql.r("p", 2)} AS projected_conversions, {sql.r(sql.d("c", "p"), 2)} AS projected_cpa
+FROM (SELECT *, {projected} AS p
+      FROM (SELECT fraction, s.*, fraction * CAST(c0 AS DOUBLE) AS m
+            FROM (SELECT {_COST} AS c, SUM(conversions) AS v,
+                         {sums}
+                  FROM unified_ads) s,
+                 (SELECT CAST(f AS DOUBLE) AS fraction FROM (VALUES {values}) AS t(f))))
+"""
+
+
+BUDGET_REALLOCATION_SQL = budget_reallocation_sql()
+
+PLATFORM_EFFICIENCY_GAP_SQL = f"""
+SELECT platform, {sql.ratio("c", "SUM(c) OVER ()", 100, 4)} AS spend_share,
+       CAST(v AS BIGINT) AS conversions,
+       CAST(RANK() OVER (ORDER BY v DESC NULLS LAST) AS BIGINT) AS volume_rank,
+       {sql.ratio("c", "v", 1, 2)} AS blended_cpa,
+       CAST(RANK() OVER (ORDER BY cpa ASC NULLS LAST) AS BIGINT) AS cpa_rank,
+       {sql.r("(cpa / NULLIF(MIN(cpa) OVER (), 0) - 1.0) * 100.0", 4)} AS cpa_gap
+FROM (SELECT platform, {_COST} AS c, SUM(conversions) AS v, {sql.d(_COST, "SUM(conversions)")} AS cpa
+      FROM unified_ads GROUP BY platform)
+"""
+
+CAMPAIGN_OUTLIERS_SQL = f"""
+SELECT platform, campaign_name, {sql.ratio("c", "v", 1, 2)} AS blended_cpa,
+       {sql.r("ss", 4)} AS spend_share, {sql.r("cs", 4)} AS conversion_share,
+       {sql.r("ss - cs", 4)} AS share_gap,
+       CAST(RANK() OVER (PARTITION BY platform ORDER BY ss - cs DESC NULLS LAST) AS BIGINT) AS outlier_rank
+FROM (SELECT *, {sql.d("c", "SUM(c) OVER (PARTITION BY platform)")} * 100.0 AS ss,
+             {sql.d("v", "SUM(v) OVER (PARTITION BY platform)")} * 100.0 AS cs
+      FROM (SELECT platform, campaign_name, {_COST} AS c, SUM(conversions) AS v
+            FROM unified_ads GROUP BY platform, campaign_name))
+"""
+
+BEST_CAMPAIGNS_SQL = f"""
+SELECT platform, campaign_name, {sql.r("cpa", 2)} AS blended_cpa, avg_roas, avg_quality_score
+FROM (SELECT platform, campaign_name, {sql.d(_COST, "SUM(conversions)")} AS cpa,
+             CASE WHEN platform = 'Google' THEN {sql.mean("roas", 2)} END AS avg_roas,
+             CASE WHEN platform = 'Google' THEN {sql.mean("quality_score", 0)} END AS avg_quality_score
+      FROM unified_ads GROUP BY platform, campaign_name)
+WHERE cpa IS NOT NULL
+ORDER BY cpa, platform, campaign_name NULLS FIRST
+LIMIT 3
+"""
+
+_COMPLETE = "likes IS NOT NULL AND shares IS NOT NULL AND comments IS NOT NULL"
+
+ENGAGEMENT_LEADERS_SQL = f"""
+SELECT platform, campaign_name, {sql.r("rate", 4)} AS tiktok_engagement_rate,
+       {sql.ratio("c", "v", 1, 2)} AS blended_cpa
+FROM (SELECT platform, campaign_name, {_COST} AS c, SUM(conversions) AS v,
+             {sql.d(f"SUM(CASE WHEN {_COMPLETE} THEN likes + shares + comments END)",
+                    f"SUM(CASE WHEN {_COMPLETE} THEN impressions END)")} * 100.0 AS rate
+      FROM unified_ads WHERE platform = 'TikTok' GROUP BY platform, campaign_name)
+WHERE rate IS NOT NULL
+ORDER BY rate DESC, campaign_name NULLS FIRST
+LIMIT 3
+"""
+
+WEEKEND_CTR_LIFT_BY_OBJECTIVE_SQL = weekend_ctr_lift_sql("campaign_objective")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import (
     exact_mean,
     money_sum,
@@ -190,3 +191,70 @@ def tiktok_engagement(fact: DataFrame) -> DataFrame:
         engagement_rate().alias("tiktok_engagement_rate"),
         F.when(_is("TikTok"), F.col("_avg_ser")).alias("avg_social_engagement_rate"),
     )
+
+
+# Reference statements over the fact as ``unified_ads``.
+_COST = sql.money("cost")
+_COMPLETE = "likes IS NOT NULL AND shares IS NOT NULL AND comments IS NOT NULL"
+
+
+def kpi_summary_sql(by: Sequence[str] = (), order: Sequence[str] = ()) -> str:
+    """The eight headline figures per group of ``by`` as one SQL statement."""
+    keys = ", ".join(by)
+    lead = f"{keys}, " if by else ""
+    group = f" GROUP BY {keys}" if by else ""
+    sort = f" ORDER BY {', '.join(order)}" if order else ""
+    return f"""
+SELECT {lead}{sql.money_r2(_COST)} AS total_spend,
+       CAST(SUM(impressions) AS BIGINT) AS impressions,
+       CAST(SUM(clicks) AS BIGINT) AS clicks,
+       CAST(SUM(conversions) AS BIGINT) AS conversions,
+       {sql.ratio(_COST, "SUM(conversions)", 1, 2)} AS blended_cpa,
+       {sql.ratio("SUM(clicks)", "SUM(impressions)", 100, 4)} AS blended_ctr,
+       {sql.ratio("SUM(conversions)", "SUM(clicks)", 100, 4)} AS blended_cvr,
+       {sql.ratio(_COST, "SUM(clicks)", 1, 4)} AS blended_cpc
+FROM unified_ads{group}{sort}
+"""
+
+
+KPI_SUMMARY_SQL = kpi_summary_sql()
+BLENDED_CPA_SQL = f"SELECT blended_cpa FROM ({KPI_SUMMARY_SQL})"
+BLENDED_CTR_SQL = f"SELECT blended_ctr FROM ({KPI_SUMMARY_SQL})"
+BLENDED_CVR_SQL = f"SELECT blended_cvr FROM ({KPI_SUMMARY_SQL})"
+BLENDED_CPC_SQL = f"SELECT blended_cpc FROM ({KPI_SUMMARY_SQL})"
+KPI_IMPRESSIONS_SQL = "SELECT CAST(SUM(impressions) AS BIGINT) AS impressions FROM unified_ads"
+KPI_CONVERSIONS_SQL = "SELECT CAST(SUM(conversions) AS BIGINT) AS conversions FROM unified_ads"
+
+KPI_TOTAL_SPEND_SQL = f"""
+SELECT {sql.money_r2(_COST)} AS total_spend,
+       CAST(COUNT(DISTINCT campaign_name) AS BIGINT) AS campaigns,
+       CAST(COUNT(DISTINCT platform) AS BIGINT) AS platforms
+FROM unified_ads
+"""
+
+ROAS_LABEL_SQL = f"""
+SELECT platform, campaign_name,
+       CASE WHEN platform = 'Google' THEN {sql.mean("roas", 2)} END AS avg_roas,
+       CASE WHEN platform = 'Google' THEN 'ROAS: ' || {sql.plain(sql.mean("roas", 2), 2)} || 'x' ELSE '' END
+         AS roas_label
+FROM unified_ads GROUP BY platform, campaign_name
+"""
+
+QUALITY_SCORE_LABEL_SQL = f"""
+SELECT platform, campaign_name,
+       CASE WHEN platform = 'Google' THEN {sql.mean("quality_score", 0)} END AS avg_quality_score,
+       CASE WHEN platform = 'Google'
+            THEN 'Quality Score: ' || {sql.plain(sql.mean("quality_score", 0), 0)} || '/10' ELSE '' END
+         AS quality_score_label
+FROM unified_ads GROUP BY platform, campaign_name
+"""
+
+TIKTOK_ENGAGEMENT_SQL = f"""
+SELECT platform, campaign_name,
+       CASE WHEN platform = 'TikTok' THEN {sql.ratio(
+           f"SUM(CASE WHEN {_COMPLETE} THEN likes + shares + comments END)",
+           f"SUM(CASE WHEN {_COMPLETE} THEN impressions END)", 100, 4)} END AS tiktok_engagement_rate,
+       CASE WHEN platform = 'TikTok' THEN {sql.mean("social_engagement_rate", 4)} END
+         AS avg_social_engagement_rate
+FROM unified_ads GROUP BY platform, campaign_name
+"""

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import (
     day_order,
     mean_of,
@@ -30,6 +31,7 @@ from spendlens.operators.measures import (
     cpa_value,
     engagement_partials,
     engagement_rate,
+    KPI_SUMMARY_SQL,
     kpi_summary,
 )
 from spendlens.operators.ranking import rank_by
@@ -288,3 +290,115 @@ __all__ = [
     "with_grand_totals",
     "with_group_totals",
 ]
+
+
+# Reference statements over the fact as ``unified_ads``.
+_COST = sql.money("cost")
+_COMPLETE = "likes IS NOT NULL AND shares IS NOT NULL AND comments IS NOT NULL"
+
+DAILY_SPEND_TREND_SQL = f"""
+SELECT date, platform, {sql.money_r2(_COST)} AS total_cost
+FROM unified_ads GROUP BY date, platform ORDER BY date, platform
+"""
+
+CAMPAIGN_SUMMARY_SQL = f"""
+SELECT campaign_name, platform, campaign_objective, funnel_stage,
+       {sql.ratio(_COST, "SUM(conversions)", 1, 2)} AS blended_cpa
+FROM unified_ads GROUP BY campaign_name, platform, campaign_objective, funnel_stage
+ORDER BY {sql.d(_COST, "SUM(conversions)")} ASC NULLS LAST
+"""
+
+
+def spend_allocation_sql(by: str) -> str:
+    return f"""
+SELECT {by}, {sql.money_r2("c")} AS total_cost, {sql.ratio("c", "SUM(c) OVER ()", 100, 4)} AS spend_share
+FROM (SELECT {by}, {_COST} AS c FROM unified_ads GROUP BY {by})
+"""
+
+
+BUDGET_ALLOCATION_SQL = spend_allocation_sql("platform")
+OBJECTIVE_SPEND_ALLOCATION_SQL = spend_allocation_sql("campaign_objective")
+
+CPA_BY_PLATFORM_SQL = f"""
+SELECT platform, {sql.money_r2("c")} AS total_cost, {sql.ratio("c", "v", 1, 2)} AS blended_cpa,
+       {sql.ratio("SUM(c) OVER ()", "SUM(v) OVER ()", 1, 2)} AS overall_cpa
+FROM (SELECT platform, {_COST} AS c, SUM(conversions) AS v FROM unified_ads GROUP BY platform)
+"""
+
+CAMPAIGN_CPA_RANKING_SQL = f"""
+SELECT CAST(RANK() OVER (ORDER BY {sql.d("c", "v")} ASC NULLS LAST) AS BIGINT) AS cpa_rank,
+       platform, campaign_name, {sql.ratio("c", "v", 1, 2)} AS blended_cpa,
+       CASE WHEN platform = 'TikTok' THEN {sql.ratio("i", "ei", 100, 4)} END AS tiktok_engagement_rate
+FROM (SELECT platform, campaign_name, {_COST} AS c, SUM(conversions) AS v,
+             SUM(CASE WHEN {_COMPLETE} THEN likes + shares + comments END) AS i,
+             SUM(CASE WHEN {_COMPLETE} THEN impressions END) AS ei
+      FROM unified_ads GROUP BY platform, campaign_name)
+"""
+
+_DAY_ORDER = "CAST((day_of_week_num + 5) % 7 + 1 AS BIGINT)"
+
+CTR_BY_DAY_OF_WEEK_SQL = f"""
+SELECT {_DAY_ORDER} AS day_order, day_of_week,
+       {sql.mean_of("u", "n", 4)} AS avg_ctr,
+       {sql.ratio("cl", "im", 100, 4)} AS blended_ctr,
+       {sql.mean_of("SUM(u) OVER ()", "SUM(n) OVER ()", 4)} AS overall_avg_ctr,
+       {sql.ratio("SUM(cl) OVER ()", "SUM(im) OVER ()", 100, 4)} AS overall_blended_ctr
+FROM (SELECT day_of_week_num, day_of_week, {sql.rate_units("ctr")} AS u, COUNT(ctr) AS n,
+             SUM(clicks) AS cl, SUM(impressions) AS im
+      FROM unified_ads GROUP BY day_of_week_num, day_of_week)
+ORDER BY day_order
+"""
+
+CTR_BY_DAY_OF_WEEK_BY_PLATFORM_SQL = f"""
+SELECT platform, {_DAY_ORDER} AS day_order, day_of_week,
+       {sql.mean("ctr", 4)} AS avg_ctr,
+       {sql.ratio("SUM(clicks)", "SUM(impressions)", 100, 4)} AS blended_ctr
+FROM unified_ads GROUP BY platform, day_of_week_num, day_of_week
+ORDER BY platform, day_order
+"""
+
+VIDEO_COMPLETION_BY_CAMPAIGN_SQL = f"""
+SELECT campaign_name, CAST(SUM(video_views) AS BIGINT) AS video_views,
+{",".join(
+    f'''
+       {sql.ratio(f"SUM(video_watch_{q})", f"SUM(CASE WHEN video_watch_{q} IS NOT NULL THEN video_views END)", 100, 4)}
+         AS watch_{q}_rate'''
+    for q in (25, 50, 75, 100)
+)}
+FROM unified_ads WHERE platform = 'TikTok' GROUP BY campaign_name
+"""
+
+
+def objective_scorecard_sql(selected: str = "Conversion") -> str:
+    """The seven cards over ``unified_ads`` with the highlight of ``selected``."""
+    marked = ", ".join(f"'{k}'" for k in OBJECTIVE_HIGHLIGHTS[selected])
+    cards = "\nUNION ALL\n".join(
+        f"SELECT '{k}' AS kpi, CAST({k} AS DOUBLE) AS value FROM s" for k in SCORECARD_KPIS
+    )
+    return f"""
+WITH s AS ({KPI_SUMMARY_SQL})
+SELECT kpi, value, kpi IN ({marked}) AS highlighted FROM ({cards})
+"""
+
+
+OBJECTIVE_SCORECARD_SQL = objective_scorecard_sql("Conversion")
+
+
+def weekend_ctr_lift_sql(by: str) -> str:
+    """Weekend, weekday and whole-week blended CTR per ``by`` over ``unified_ads``."""
+    def part(days: str) -> str:
+        return sql.d(
+            f"SUM(CASE WHEN day_of_week_num IN ({days}) THEN clicks END)",
+            f"SUM(CASE WHEN day_of_week_num IN ({days}) THEN impressions END)",
+        )
+
+    return f"""
+SELECT {by}, {sql.r("we", 4)} AS weekend_ctr, {sql.r("wd", 4)} AS weekday_ctr,
+       {sql.r("ov", 4)} AS overall_ctr, {sql.r("we - ov", 4)} AS lift_points
+FROM (SELECT {by}, {part("1, 7")} * 100.0 AS we, {part("2, 3, 4, 5, 6")} * 100.0 AS wd,
+             {sql.d("SUM(clicks)", "SUM(impressions)")} * 100.0 AS ov
+      FROM unified_ads GROUP BY {by})
+"""
+
+
+WEEKEND_CTR_LIFT_SQL = weekend_ctr_lift_sql("platform")

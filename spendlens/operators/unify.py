@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import day_of_week, day_of_week_num, ratio, round_half_up
 from spendlens.sources.schemas import FACT_COLUMNS, TAG_COLUMNS, UNTAGGED_FIELDS
 from spendlens.sources.tables import AdTables
@@ -178,3 +179,61 @@ def unified_rows(tables: AdTables) -> DataFrame:
 def unified_ads(tables: AdTables, broadcast: bool | None = None) -> DataFrame:
     """The whole build: normalize, stack and tag. Lazy; store it with ``replace_table``."""
     return enrich_objectives(unified_rows(tables), tables.objectives, broadcast=broadcast)
+
+
+# The fact as one SQL statement over the four input tables, stating the same
+# rows as ``unified_ads``; used to check the build on another engine.
+def _feed_sql(table: str, label: str, cost: str, ad_group: str, extra: dict[str, str]) -> str:
+    common = {
+        "date": "date",
+        "platform": f"'{label}'",
+        "campaign_id": "campaign_id",
+        "campaign_name": "campaign_name",
+        "ad_group_id": f"{ad_group}_id",
+        "ad_group_name": f"{ad_group}_name",
+        "day_of_week": "strftime(date, '%A')",
+        "day_of_week_num": "CAST(dayofweek(date) + 1 AS BIGINT)",
+        "impressions": "impressions",
+        "clicks": "clicks",
+        "cost": cost,
+        "conversions": "conversions",
+        "ctr": sql.ratio("clicks", "impressions", 100, 4),
+        "avg_cpc": sql.ratio(cost, "clicks", 1, 4),
+        "cvr": sql.ratio("conversions", "clicks", 100, 4),
+        "cpa": sql.ratio(cost, "conversions", 1, 4),
+        "cpm": sql.ratio(cost, "impressions", 1000, 4),
+    }
+    common.update(extra)
+    cols = []
+    for f in UNTAGGED_FIELDS:
+        expr = common.get(f.name)
+        ddl = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "date": "DATE"}[f.dataType.simpleString()]
+        cols.append(f"CAST({expr if expr else 'NULL'} AS {ddl}) AS {f.name}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+UNIFIED_ADS_SQL = f"""
+SELECT r.*, o.campaign_objective, o.funnel_stage
+FROM (
+  {_feed_sql("facebook_ads", "Facebook", "spend", "ad_set", {
+      "video_views": "video_views",
+      "video_view_rate": sql.ratio("video_views", "impressions", 100, 4),
+      "reach": "reach", "frequency": "frequency", "engagement_rate": "engagement_rate"})}
+  UNION ALL
+  {_feed_sql("google_ads", "Google", "cost", "ad_group", {
+      "avg_cpc": sql.r("avg_cpc", 4),
+      "conversion_value": "conversion_value",
+      "roas": sql.ratio("conversion_value", "cost", 1, 4),
+      "quality_score": "quality_score", "search_impression_share": "search_impression_share"})}
+  UNION ALL
+  {_feed_sql("tiktok_ads", "TikTok", "cost", "adgroup", {
+      "video_views": "video_views",
+      "video_view_rate": sql.ratio("video_views", "impressions", 100, 4),
+      "video_watch_25": "video_watch_25", "video_watch_50": "video_watch_50",
+      "video_watch_75": "video_watch_75", "video_watch_100": "video_watch_100",
+      "video_completion_rate": sql.ratio("video_watch_100", "video_views", 100, 4),
+      "likes": "likes", "shares": "shares", "comments": "comments",
+      "social_engagement_rate": sql.ratio("likes + shares + comments", "impressions", 100, 4)})}
+) r
+LEFT JOIN campaign_objectives o ON r.campaign_name = o.campaign_name
+"""

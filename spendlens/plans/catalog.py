@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.functions import sqltext as sql
 from spendlens.operators import audits, insights, measures, reports
 from spendlens.operators.filters import (
     FilterSelection,
@@ -23,8 +24,9 @@ from spendlens.operators.filters import (
     filter_funnel_stage as _filter_funnel_stage,
     filter_objective as _filter_objective,
     filter_platform as _filter_platform,
+    selection_sql,
 )
-from spendlens.operators.unify import unified_ads
+from spendlens.operators.unify import UNIFIED_ADS_SQL, unified_ads
 from spendlens.plans import jobs
 from spendlens.sources.tables import load_tables, new_run_dir, scan_campaign_objectives, table_path
 from spendlens.streaming import feeds as streams
@@ -42,40 +44,67 @@ def rows_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.rows_by_platform(fact_of(spark, tables_dir))
 
 
+ROWS_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.ROWS_BY_PLATFORM_SQL)
+
+
 def platform_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.platform_totals(fact_of(spark, tables_dir))
 
 
+PLATFORM_TOTALS_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.PLATFORM_TOTALS_SQL)
+
+
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.date_coverage(fact_of(spark, tables_dir))
 
 
+DATE_COVERAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.DATE_COVERAGE_SQL)
+
+
 def objective_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.objective_coverage(fact_of(spark, tables_dir))
 
 
+OBJECTIVE_COVERAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.OBJECTIVE_COVERAGE_SQL)
+
+
 def unmapped_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_tables(spark, tables_dir)
     return audits.unmapped_campaigns(unified_ads(tables), tables.objectives)
 
 
+UNMAPPED_CAMPAIGNS_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.UNMAPPED_CAMPAIGNS_SQL)
+
+
 def grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.grain_duplicates(load_tables(spark, tables_dir))
 
 
+GRAIN_DUPLICATES_SQL = audits.GRAIN_DUPLICATES_SQL
+
+
 def lookup_duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.lookup_duplicate_names(load_tables(spark, tables_dir).objectives)
 
 
+LOOKUP_DUPLICATE_NAMES_SQL = audits.LOOKUP_DUPLICATE_NAMES_SQL
+
+
 def feed_fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_tables(spark, tables_dir)
     return audits.feed_fact_reconciliation(tables, unified_ads(tables))
 
 
+FEED_FACT_RECONCILIATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.FEED_FACT_RECONCILIATION_SQL)
+
+
 def campaign_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.campaign_name_drift(load_tables(spark, tables_dir))
 
 
+CAMPAIGN_NAME_DRIFT_SQL = audits.CAMPAIGN_NAME_DRIFT_SQL
+
+
 def approx_campaign_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.approx_campaign_count(fact_of(spark, tables_dir))
 
@@ -87,50 +116,86 @@ def kpi_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_total_spend(fact_of(spark, tables_dir))
 
 
+KPI_TOTAL_SPEND_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_TOTAL_SPEND_SQL)
+
+
 def kpi_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_impressions(fact_of(spark, tables_dir))
 
 
+KPI_IMPRESSIONS_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_IMPRESSIONS_SQL)
+
+
 def kpi_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_conversions(fact_of(spark, tables_dir))
 
 
+KPI_CONVERSIONS_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_CONVERSIONS_SQL)
+
+
 def blended_cpa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.blended_cpa(fact_of(spark, tables_dir))
 
 
+BLENDED_CPA_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CPA_SQL)
+
+
 def blended_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.blended_ctr(fact_of(spark, tables_dir))
 
 
+BLENDED_CTR_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CTR_SQL)
+
+
 def blended_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.blended_cvr(fact_of(spark, tables_dir))
 
 
+BLENDED_CVR_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CVR_SQL)
+
+
 def blended_cpc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.blended_cpc(fact_of(spark, tables_dir))
 
 
+BLENDED_CPC_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CPC_SQL)
+
+
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir))
 
 
+KPI_SUMMARY_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_SUMMARY_SQL)
+
+
 def objective_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.objective_scorecard(fact_of(spark, tables_dir), "Conversion")
 
 
+OBJECTIVE_SCORECARD_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.OBJECTIVE_SCORECARD_SQL)
+
+
 def roas_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.roas_label(fact_of(spark, tables_dir))
 
 
+ROAS_LABEL_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.ROAS_LABEL_SQL)
+
+
 def quality_score_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.quality_score_label(fact_of(spark, tables_dir))
 
 
+QUALITY_SCORE_LABEL_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.QUALITY_SCORE_LABEL_SQL)
+
+
 def tiktok_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.tiktok_engagement(fact_of(spark, tables_dir))
 
 
+TIKTOK_ENGAGEMENT_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.TIKTOK_ENGAGEMENT_SQL)
+
+
 # Headline figures at other grains.
 
 
@@ -138,40 +203,67 @@ def kpi_summary_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir), ["platform"])
 
 
+KPI_SUMMARY_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["platform"]))
+
+
 def kpi_summary_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir), ["platform", "campaign_name"])
 
 
+KPI_SUMMARY_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["platform", "campaign_name"]))
+
+
 def kpi_summary_by_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir), ["campaign_objective"])
 
 
+KPI_SUMMARY_BY_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["campaign_objective"]))
+
+
 def kpi_summary_by_funnel_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir), ["funnel_stage"])
 
 
+KPI_SUMMARY_BY_FUNNEL_STAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["funnel_stage"]))
+
+
 def kpi_summary_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpi_report(fact_of(spark, tables_dir), ["date"], ["date"])
 
 
+KPI_SUMMARY_BY_DATE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["date"], ["date"]))
+
+
 def kpi_summary_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir), ["day_of_week_num", "day_of_week"])
 
 
+KPI_SUMMARY_BY_DAY_OF_WEEK_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["day_of_week_num", "day_of_week"]))
+
+
 def kpi_summary_by_platform_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(
         fact_of(spark, tables_dir), ["platform", "campaign_objective", "funnel_stage"]
     )
 
 
+KPI_SUMMARY_BY_PLATFORM_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["platform", "campaign_objective", "funnel_stage"]))
+
+
 def daily_kpi_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpi_report(fact_of(spark, tables_dir), ["date", "platform"], ["date", "platform"])
 
 
+DAILY_KPI_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["date", "platform"], ["date", "platform"]))
+
+
 def daily_kpi_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.kpi_summary(fact_of(spark, tables_dir), ["date", "platform", "campaign_name"])
 
 
+DAILY_KPI_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["date", "platform", "campaign_name"]))
+
+
 # Dashboard sheets.
 
 
@@ -179,38 +271,65 @@ def daily_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_spend_trend(fact_of(spark, tables_dir))
 
 
+DAILY_SPEND_TREND_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.DAILY_SPEND_TREND_SQL)
+
+
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.campaign_summary(fact_of(spark, tables_dir))
 
 
+CAMPAIGN_SUMMARY_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CAMPAIGN_SUMMARY_SQL)
+
+
 def budget_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.budget_allocation(fact_of(spark, tables_dir))
 
 
+BUDGET_ALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.BUDGET_ALLOCATION_SQL)
+
+
 def objective_spend_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.objective_spend_allocation(fact_of(spark, tables_dir))
 
 
+OBJECTIVE_SPEND_ALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.OBJECTIVE_SPEND_ALLOCATION_SQL)
+
+
 def cpa_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cpa_by_platform(fact_of(spark, tables_dir))
 
 
+CPA_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CPA_BY_PLATFORM_SQL)
+
+
 def campaign_cpa_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.campaign_cpa_ranking(fact_of(spark, tables_dir))
 
 
+CAMPAIGN_CPA_RANKING_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CAMPAIGN_CPA_RANKING_SQL)
+
+
 def ctr_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ctr_by_day_of_week(fact_of(spark, tables_dir))
 
 
+CTR_BY_DAY_OF_WEEK_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CTR_BY_DAY_OF_WEEK_SQL)
+
+
 def ctr_by_day_of_week_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ctr_by_day_of_week_by_platform(fact_of(spark, tables_dir))
 
 
+CTR_BY_DAY_OF_WEEK_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CTR_BY_DAY_OF_WEEK_BY_PLATFORM_SQL)
+
+
 def video_completion_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.video_completion_by_campaign(fact_of(spark, tables_dir))
 
 
+VIDEO_COMPLETION_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.VIDEO_COMPLETION_BY_CAMPAIGN_SQL)
+
+
 # Findings.
 
 
@@ -218,56 +337,103 @@ def weekend_ctr_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekend_ctr_lift(fact_of(spark, tables_dir))
 
 
+WEEKEND_CTR_LIFT_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.WEEKEND_CTR_LIFT_SQL)
+
+
 def weekend_ctr_lift_by_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.weekend_ctr_lift_by_objective(fact_of(spark, tables_dir))
 
 
+WEEKEND_CTR_LIFT_BY_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.WEEKEND_CTR_LIFT_BY_OBJECTIVE_SQL)
+
+
 def budget_reallocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.budget_reallocation(fact_of(spark, tables_dir))
 
 
+BUDGET_REALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.BUDGET_REALLOCATION_SQL)
+
+
 def platform_efficiency_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.platform_efficiency_gap(fact_of(spark, tables_dir))
 
 
+PLATFORM_EFFICIENCY_GAP_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.PLATFORM_EFFICIENCY_GAP_SQL)
+
+
 def campaign_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.campaign_outliers(fact_of(spark, tables_dir))
 
 
+CAMPAIGN_OUTLIERS_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.CAMPAIGN_OUTLIERS_SQL)
+
+
 def best_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.best_campaigns(fact_of(spark, tables_dir), k=3)
 
 
+BEST_CAMPAIGNS_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.BEST_CAMPAIGNS_SQL)
+
+
 def engagement_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.engagement_leaders(fact_of(spark, tables_dir), k=3)
 
 
+ENGAGEMENT_LEADERS_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.ENGAGEMENT_LEADERS_SQL)
+
+
 # Filters and filtered sheets.
 
 FEBRUARY = ("2025-02-01", "2025-02-28")
+APPLY_FILTERS_SELECTION = FilterSelection("2025-01-15", "2025-03-15", "All", ["Awareness", "Engagement"], ["top", "mid"])
+FILTERED_KPI_SUMMARY_SELECTION = FilterSelection(*FEBRUARY, "All", "All", ["top", "mid"])
+FILTERED_BUDGET_ALLOCATION_SELECTION = FilterSelection("2025-01-01", "2025-03-31", "All", ["Conversion"], "All")
+FILTERED_CAMPAIGN_CPA_RANKING_SELECTION = FilterSelection("2025-03-01", "2025-03-31", ["TikTok"], "All", "All")
+FILTERED_CTR_BY_DAY_OF_WEEK_SELECTION = FilterSelection("2025-01-01", "2025-03-31", "All", ["Awareness"], "All")
+FILTERED_DAILY_SPEND_TREND_SELECTION = FilterSelection("2025-01-01", "2025-03-31", ["Facebook", "Google"], "All", ["bottom"])
+FILTERED_OBJECTIVE_SCORECARD_SELECTION = FilterSelection("2025-01-01", "2025-03-31", ["Google"], "All", "All")
+
+
+def _filtered_sql(selection: FilterSelection, query_sql: str) -> str:
+    """``query_sql`` over the fact rows ``selection`` keeps."""
+    kept = f"SELECT * FROM ({UNIFIED_ADS_SQL}) WHERE {selection_sql(selection)}"
+    return sql.with_fact(kept, query_sql)
+
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _filter_date_range(fact_of(spark, tables_dir), *FEBRUARY)
 
 
+FILTER_DATE_RANGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, f"SELECT * FROM unified_ads WHERE date BETWEEN DATE '{FEBRUARY[0]}' AND DATE '{FEBRUARY[1]}'")
+
+
 def filter_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _filter_platform(fact_of(spark, tables_dir), ["Google", "TikTok"])
 
 
+FILTER_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads WHERE platform IN ('Google', 'TikTok')")
+
+
 def filter_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _filter_objective(fact_of(spark, tables_dir), ["Conversion"])
 
 
+FILTER_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads WHERE campaign_objective IN ('Conversion')")
+
+
 def filter_funnel_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _filter_funnel_stage(fact_of(spark, tables_dir), ["top", "mid"])
 
 
+FILTER_FUNNEL_STAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads WHERE funnel_stage IN ('top', 'mid')")
+
+
 def apply_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection(
-        "2025-01-15", "2025-03-15", "All", ["Awareness", "Engagement"], ["top", "mid"]
-    )
-    return _apply_filters(fact_of(spark, tables_dir), selection)
+    return _apply_filters(fact_of(spark, tables_dir), APPLY_FILTERS_SELECTION)
+
+
+APPLY_FILTERS_SQL = _filtered_sql(APPLY_FILTERS_SELECTION, "SELECT * FROM unified_ads")
 
 
 def _kept(spark: SparkSession, tables_dir: str, selection: FilterSelection) -> DataFrame:
@@ -275,33 +441,45 @@ def _kept(spark: SparkSession, tables_dir: str, selection: FilterSelection) -> D
 
 
 def filtered_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection(*FEBRUARY, "All", "All", ["top", "mid"])
-    return measures.kpi_summary(_kept(spark, tables_dir, selection))
+    return measures.kpi_summary(_kept(spark, tables_dir, FILTERED_KPI_SUMMARY_SELECTION))
+
+
+FILTERED_KPI_SUMMARY_SQL = _filtered_sql(FILTERED_KPI_SUMMARY_SELECTION, measures.KPI_SUMMARY_SQL)
 
 
 def filtered_budget_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection("2025-01-01", "2025-03-31", "All", ["Conversion"], "All")
-    return reports.budget_allocation(_kept(spark, tables_dir, selection))
+    return reports.budget_allocation(_kept(spark, tables_dir, FILTERED_BUDGET_ALLOCATION_SELECTION))
+
+
+FILTERED_BUDGET_ALLOCATION_SQL = _filtered_sql(FILTERED_BUDGET_ALLOCATION_SELECTION, reports.BUDGET_ALLOCATION_SQL)
 
 
 def filtered_campaign_cpa_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection("2025-03-01", "2025-03-31", ["TikTok"], "All", "All")
-    return reports.campaign_cpa_ranking(_kept(spark, tables_dir, selection))
+    return reports.campaign_cpa_ranking(_kept(spark, tables_dir, FILTERED_CAMPAIGN_CPA_RANKING_SELECTION))
+
+
+FILTERED_CAMPAIGN_CPA_RANKING_SQL = _filtered_sql(FILTERED_CAMPAIGN_CPA_RANKING_SELECTION, reports.CAMPAIGN_CPA_RANKING_SQL)
 
 
 def filtered_ctr_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection("2025-01-01", "2025-03-31", "All", ["Awareness"], "All")
-    return reports.ctr_by_day_of_week(_kept(spark, tables_dir, selection))
+    return reports.ctr_by_day_of_week(_kept(spark, tables_dir, FILTERED_CTR_BY_DAY_OF_WEEK_SELECTION))
+
+
+FILTERED_CTR_BY_DAY_OF_WEEK_SQL = _filtered_sql(FILTERED_CTR_BY_DAY_OF_WEEK_SELECTION, reports.CTR_BY_DAY_OF_WEEK_SQL)
 
 
 def filtered_daily_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection("2025-01-01", "2025-03-31", ["Facebook", "Google"], "All", ["bottom"])
-    return reports.daily_spend_trend(_kept(spark, tables_dir, selection))
+    return reports.daily_spend_trend(_kept(spark, tables_dir, FILTERED_DAILY_SPEND_TREND_SELECTION))
+
+
+FILTERED_DAILY_SPEND_TREND_SQL = _filtered_sql(FILTERED_DAILY_SPEND_TREND_SELECTION, reports.DAILY_SPEND_TREND_SQL)
 
 
 def filtered_objective_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    selection = FilterSelection("2025-01-01", "2025-03-31", ["Google"], "All", "All")
-    return reports.objective_scorecard(_kept(spark, tables_dir, selection), "Traffic")
+    return reports.objective_scorecard(_kept(spark, tables_dir, FILTERED_OBJECTIVE_SCORECARD_SELECTION), "Traffic")
+
+
+FILTERED_OBJECTIVE_SCORECARD_SQL = _filtered_sql(FILTERED_OBJECTIVE_SCORECARD_SELECTION, reports.objective_scorecard_sql("Traffic"))
 
 
 # Stored-table jobs. Each run writes under a fresh folder of the shared folder.
@@ -311,17 +489,26 @@ def build_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.build_unified_ads(spark, tables_dir, new_run_dir(spark, "unified_ads"))
 
 
+BUILD_UNIFIED_ADS_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads")
+
+
 def refresh_unified_ads_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_run_dir(spark, "unified_ads")
     jobs.build_unified_ads(spark, tables_dir, target)
     return jobs.refresh_unified_ads_dates(spark, tables_dir, target, "2025-03-22", "2025-03-31")
 
 
+REFRESH_UNIFIED_ADS_DATES_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads")
+
+
 def load_campaign_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = scan_campaign_objectives(spark, table_path(tables_dir, "campaign_objectives"))
     return jobs.load_campaign_objectives(spark, rows, new_run_dir(spark, "campaign_objectives"))
 
 
+LOAD_CAMPAIGN_OBJECTIVES_SQL = "SELECT campaign_name, campaign_objective, funnel_stage FROM campaign_objectives"
+
+
 def validate_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_run_dir(spark, "unified_ads")
     jobs.build_unified_ads(spark, tables_dir, target)
@@ -351,13 +538,22 @@ def stream_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_unified_ads(spark, feeds, objectives, f"{run}/fact", f"{run}/checkpoint")
 
 
+STREAM_UNIFIED_ADS_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads")
+
+
 def stream_daily_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds, objectives = _stream_inputs(spark, tables_dir)
     run = new_run_dir(spark, "stream_daily_spend_trend")
     return streams.stream_daily_spend_trend(spark, feeds, objectives, f"{run}/totals", f"{run}/checkpoint")
 
 
+STREAM_DAILY_SPEND_TREND_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.DAILY_SPEND_TREND_SQL)
+
+
 def stream_platform_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds, objectives = _stream_inputs(spark, tables_dir)
     run = new_run_dir(spark, "stream_platform_totals")
     return streams.stream_platform_totals(spark, feeds, objectives, f"{run}/totals", f"{run}/checkpoint")
+
+
+STREAM_PLATFORM_TOTALS_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.PLATFORM_TOTALS_SQL)
