@@ -54,16 +54,19 @@ def rank_by(
         .groupBy(*group, "_rk")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(*group).agg(
-        F.percentile_approx("_rk", probs, 20 * buckets).alias("_cuts")
-    )
-    bucketed = values.join(F.broadcast(cuts), group).select(
-        *group,
-        "_rk",
-        "_n",
-        F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_rk"))).alias("_bucket"),
-    )
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = values.groupBy(*group).agg(
+            F.percentile_approx("_rk", probs, 20 * buckets).alias("_cuts")
+        )
+        bucketed = values.join(F.broadcast(cuts), group).select(
+            *group,
+            "_rk",
+            "_n",
+            F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_rk"))).alias("_bucket"),
+        )
+    else:
+        bucketed = values.withColumn("_bucket", F.lit(0))
 
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(F.sum("_n").alias("_bn"))
     earlier_buckets = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
