@@ -9,7 +9,8 @@ platform, by day or by campaign is one ``groupBy`` with one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from spendlens.functions.metrics import (
     money_sum,
     money_total,
     plain_number,
+    rate_sum,
     ratio,
     round_half_up,
     safe_div,
@@ -37,13 +39,70 @@ KPI_COLUMNS = [
 ]
 
 
-def kpi_partials() -> list[Column]:
+@dataclass(frozen=True)
+class Sums:
+    """Where the additive sums behind every measure come from.
+
+    ``FACT_SUMS`` sums fact rows. ``PRESUMMED`` re-sums a table made by
+    ``partial_sums``, whose rows already hold those sums under the same
+    names, so a report can run on a small pre-aggregated table and give the
+    same figures as on the fact: money and rates are exact decimals, so the
+    order of summation never changes a result.
+    """
+
+    cost: Callable[[], Column]
+    impressions: Callable[[], Column]
+    clicks: Callable[[], Column]
+    conversions: Callable[[], Column]
+    ctr_sum: Callable[[], Column]
+    ctr_n: Callable[[], Column]
+    interactions: Callable[[], Column]
+    engaged_impressions: Callable[[], Column]
+
+
+def _social_complete() -> Column:
+    return F.col("likes").isNotNull() & F.col("shares").isNotNull() & F.col("comments").isNotNull()
+
+
+FACT_SUMS = Sums(
+    cost=lambda: money_sum("cost"),
+    impressions=lambda: F.sum("impressions"),
+    clicks=lambda: F.sum("clicks"),
+    conversions=lambda: F.sum("conversions"),
+    ctr_sum=lambda: rate_sum("ctr"),
+    ctr_n=lambda: F.count("ctr"),
+    interactions=lambda: F.sum(F.when(_social_complete(), F.col("likes") + F.col("shares") + F.col("comments"))),
+    engaged_impressions=lambda: F.sum(F.when(_social_complete(), F.col("impressions"))),
+)
+
+SUM_COLUMNS = [
+    "_cost",
+    "_impressions",
+    "_clicks",
+    "_conversions",
+    "_ctr_sum",
+    "_ctr_n",
+    "_interactions",
+    "_engaged_impressions",
+]
+
+PRESUMMED = Sums(*[(lambda name: lambda: F.sum(name))(name) for name in SUM_COLUMNS])
+
+
+def partial_sums(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every additive sum per group of ``by``; reports read it back with ``PRESUMMED``."""
+    s = FACT_SUMS
+    sums = [s.cost, s.impressions, s.clicks, s.conversions, s.ctr_sum, s.ctr_n, s.interactions, s.engaged_impressions]
+    return fact.groupBy(*by).agg(*[make().alias(name) for make, name in zip(sums, SUM_COLUMNS)])
+
+
+def kpi_partials(sums: Sums = FACT_SUMS) -> list[Column]:
     """Additive sums behind every KPI: exact cost, impressions, clicks, conversions."""
     return [
-        money_sum("cost").alias("_cost"),
-        F.sum("impressions").alias("_impressions"),
-        F.sum("clicks").alias("_clicks"),
-        F.sum("conversions").alias("_conversions"),
+        sums.cost().alias("_cost"),
+        sums.impressions().alias("_impressions"),
+        sums.clicks().alias("_clicks"),
+        sums.conversions().alias("_conversions"),
     ]
 
 
@@ -66,9 +125,9 @@ def kpi_figures() -> list[Column]:
     ]
 
 
-def kpi_summary(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def kpi_summary(fact: DataFrame, by: Sequence[str] = (), sums: Sums = FACT_SUMS) -> DataFrame:
     """The eight headline figures per group of ``by``; one row over everything when empty."""
-    return fact.groupBy(*by).agg(*kpi_partials()).select(*by, *kpi_figures())
+    return fact.groupBy(*by).agg(*kpi_partials(sums)).select(*by, *kpi_figures())
 
 
 def _single(fact: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -105,13 +164,13 @@ def kpi_conversions(fact: DataFrame) -> DataFrame:
     return fact.agg(F.sum("conversions").alias("conversions"))
 
 
-def kpi_total_spend(fact: DataFrame) -> DataFrame:
+def kpi_total_spend(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """Total spend with the number of distinct campaign names and platforms behind it.
 
     Rows are first summed per platform and campaign name, so the distinct
     counts run over one row per campaign instead of one per fact row.
     """
-    per_campaign = fact.groupBy("platform", "campaign_name").agg(money_sum("cost").alias("_cost"))
+    per_campaign = fact.groupBy("platform", "campaign_name").agg(sums.cost().alias("_cost"))
     return per_campaign.agg(
         money_total(F.sum("_cost")).alias("total_spend"),
         F.count_distinct("campaign_name").alias("campaigns"),
@@ -153,13 +212,11 @@ def quality_columns() -> list[Column]:
     return [avg.alias("avg_quality_score"), label.alias("quality_score_label")]
 
 
-def engagement_partials() -> list[Column]:
+def engagement_partials(sums: Sums = FACT_SUMS) -> list[Column]:
     """Sums behind the TikTok social engagement rate, over rows with all three counters."""
-    complete = F.col("likes").isNotNull() & F.col("shares").isNotNull() & F.col("comments").isNotNull()
-    interactions = F.col("likes") + F.col("shares") + F.col("comments")
     return [
-        F.sum(F.when(complete, interactions)).alias("_interactions"),
-        F.sum(F.when(complete, F.col("impressions"))).alias("_engaged_impressions"),
+        sums.interactions().alias("_interactions"),
+        sums.engaged_impressions().alias("_engaged_impressions"),
     ]
 
 

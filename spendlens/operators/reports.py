@@ -27,11 +27,13 @@ from spendlens.functions.metrics import (
 )
 from spendlens.operators.measures import (
     CAMPAIGN,
+    FACT_SUMS,
     KPI_COLUMNS,
     cpa_value,
     engagement_partials,
     engagement_rate,
     KPI_SUMMARY_SQL,
+    Sums,
     kpi_summary,
 )
 from spendlens.operators.ranking import rank_by
@@ -53,19 +55,19 @@ def with_group_totals(groups: DataFrame, by: Sequence[str], totals: Sequence[Col
     return groups.join(F.broadcast(per), list(by), "left")
 
 
-def daily_spend_trend(fact: DataFrame) -> DataFrame:
+def daily_spend_trend(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """Cost per day and platform; days without rows stay absent, never zero-filled."""
     return (
         fact.groupBy("date", "platform")
-        .agg(money_sum("cost").alias("_cost"))
+        .agg(sums.cost().alias("_cost"))
         .select("date", "platform", money_total("_cost").alias("total_cost"))
         .orderBy("date", "platform")
     )
 
 
-def spend_allocation(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+def spend_allocation(fact: DataFrame, by: Sequence[str], sums: Sums = FACT_SUMS) -> DataFrame:
     """Cost per group of ``by`` and its percentage of all cost, from unrounded sums."""
-    groups = fact.groupBy(*by).agg(money_sum("cost").alias("_cost"))
+    groups = fact.groupBy(*by).agg(sums.cost().alias("_cost"))
     joined = with_grand_totals(groups, [F.sum("_cost").alias("_all_cost")])
     return joined.select(
         *by,
@@ -74,9 +76,9 @@ def spend_allocation(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def budget_allocation(fact: DataFrame) -> DataFrame:
+def budget_allocation(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """Each platform's percentage of total spend."""
-    return spend_allocation(fact, ["platform"])
+    return spend_allocation(fact, ["platform"], sums)
 
 
 def objective_spend_allocation(fact: DataFrame) -> DataFrame:
@@ -84,11 +86,9 @@ def objective_spend_allocation(fact: DataFrame) -> DataFrame:
     return spend_allocation(fact, ["campaign_objective"])
 
 
-def cpa_by_platform(fact: DataFrame) -> DataFrame:
+def cpa_by_platform(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """Spend and blended CPA per platform beside the CPA over all rows."""
-    groups = fact.groupBy("platform").agg(
-        money_sum("cost").alias("_cost"), F.sum("conversions").alias("_conversions")
-    )
+    groups = fact.groupBy("platform").agg(sums.cost().alias("_cost"), sums.conversions().alias("_conversions"))
     joined = with_grand_totals(
         groups, [F.sum("_cost").alias("_all_cost"), F.sum("_conversions").alias("_all_conversions")]
     )
@@ -112,14 +112,14 @@ def campaign_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def campaign_cpa_ranking(fact: DataFrame) -> DataFrame:
+def campaign_cpa_ranking(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """All campaigns ranked by unrounded blended CPA (ties share a rank, undefined CPA last).
 
     TikTok campaigns carry their social engagement rate beside the rank.
     """
     groups = (
         fact.groupBy(*CAMPAIGN)
-        .agg(money_sum("cost").alias("_cost"), F.sum("conversions").alias("_conversions"), *engagement_partials())
+        .agg(sums.cost().alias("_cost"), sums.conversions().alias("_conversions"), *engagement_partials(sums))
         .withColumn("_cpa", cpa_value())
     )
     ranked = rank_by(groups, "_cpa", name="cpa_rank")
@@ -131,18 +131,18 @@ def campaign_cpa_ranking(fact: DataFrame) -> DataFrame:
     )
 
 
-def _ctr_partials() -> list[Column]:
+def _ctr_partials(sums: Sums = FACT_SUMS) -> list[Column]:
     return [
-        F.sum("clicks").alias("_clicks"),
-        F.sum("impressions").alias("_impressions"),
-        rate_sum("ctr").alias("_ctr_sum"),
-        F.count("ctr").alias("_ctr_n"),
+        sums.clicks().alias("_clicks"),
+        sums.impressions().alias("_impressions"),
+        sums.ctr_sum().alias("_ctr_sum"),
+        sums.ctr_n().alias("_ctr_n"),
     ]
 
 
-def ctr_by_day_of_week(fact: DataFrame) -> DataFrame:
+def ctr_by_day_of_week(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """CTR per weekday, Monday first, as a plain mean of row CTR and blended, with the overall line."""
-    days = fact.groupBy("day_of_week_num", "day_of_week").agg(*_ctr_partials())
+    days = fact.groupBy("day_of_week_num", "day_of_week").agg(*_ctr_partials(sums))
     joined = with_grand_totals(
         days,
         [
@@ -200,7 +200,10 @@ OBJECTIVE_HIGHLIGHTS = {
 
 
 def objective_scorecard(
-    fact: DataFrame, selected: str = "Conversion", highlights: dict[str, list[str]] | None = None
+    fact: DataFrame,
+    selected: str = "Conversion",
+    highlights: dict[str, list[str]] | None = None,
+    sums: Sums = FACT_SUMS,
 ) -> DataFrame:
     """The seven KPI cards as rows, flagging the cards that matter for ``selected``.
 
@@ -210,7 +213,7 @@ def objective_scorecard(
     if selected not in mapping:
         raise ValueError(f"unknown objective {selected!r}; expected one of {sorted(mapping)}")
     marked = mapping[selected]
-    summary = kpi_summary(fact).select(*[F.col(k).cast("double").alias(k) for k in SCORECARD_KPIS])
+    summary = kpi_summary(fact, sums=sums).select(*[F.col(k).cast("double").alias(k) for k in SCORECARD_KPIS])
     cards = summary.unpivot([], SCORECARD_KPIS, "kpi", "value")
     return cards.select("kpi", "value", F.col("kpi").isin(marked).alias("highlighted"))
 

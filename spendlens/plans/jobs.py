@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import audits, reports
 from spendlens.operators.filters import FilterSelection, apply_filters, date_predicate
-from spendlens.operators.measures import kpi_summary, kpi_total_spend
+from spendlens.operators.measures import (
+    FACT_SUMS,
+    PRESUMMED,
+    Sums,
+    kpi_summary,
+    kpi_total_spend,
+    partial_sums,
+)
 from spendlens.operators.unify import unified_ads
 from spendlens.sources.schemas import OBJECTIVES_SCHEMA
 from spendlens.sources.tables import (
@@ -145,44 +152,60 @@ class DashboardContext:
     selected_objective: str = "All"
 
 
-def dashboard_sheets(fact: DataFrame, context: DashboardContext) -> dict[str, DataFrame]:
+def dashboard_sheets(fact: DataFrame, context: DashboardContext, sums: Sums = FACT_SUMS) -> dict[str, DataFrame]:
     """The twelve sheets of the dashboard over the rows the shared filters keep.
 
-    A thirteenth table, ``kpi_scorecard``, flags the cards that matter for
-    the selected objective.
+    ``fact`` is the fact itself, or, with ``sums=PRESUMMED``, a table of
+    partial sums made by ``sheet_cube`` from the kept rows. A thirteenth
+    table, ``kpi_scorecard``, flags the cards that matter for the selected
+    objective.
     """
-    kept = apply_filters(fact, context.selection)
-    summary = kpi_summary(kept)
+    kept = apply_filters(fact, context.selection) if sums is FACT_SUMS else fact
+    summary = kpi_summary(kept, sums=sums)
     return {
-        "kpi_total_spend": kpi_total_spend(kept),
+        "kpi_total_spend": kpi_total_spend(kept, sums),
         "kpi_impressions": summary.select("impressions"),
         "kpi_conversions": summary.select("conversions"),
         "kpi_cpa": summary.select("blended_cpa"),
         "kpi_ctr": summary.select("blended_ctr"),
         "kpi_cvr": summary.select("blended_cvr"),
         "kpi_cpc": summary.select("blended_cpc"),
-        "budget_allocation": reports.budget_allocation(kept),
-        "cpa_by_platform": reports.cpa_by_platform(kept),
-        "daily_spend_trend": reports.daily_spend_trend(kept),
-        "campaign_cpa_ranking": reports.campaign_cpa_ranking(kept),
-        "ctr_by_day_of_week": reports.ctr_by_day_of_week(kept),
-        "kpi_scorecard": reports.objective_scorecard(kept, context.selected_objective),
+        "budget_allocation": reports.budget_allocation(kept, sums),
+        "cpa_by_platform": reports.cpa_by_platform(kept, sums),
+        "daily_spend_trend": reports.daily_spend_trend(kept, sums),
+        "campaign_cpa_ranking": reports.campaign_cpa_ranking(kept, sums),
+        "ctr_by_day_of_week": reports.ctr_by_day_of_week(kept, sums),
+        "kpi_scorecard": reports.objective_scorecard(kept, context.selected_objective, sums=sums),
     }
 
 
+# Grain of the table of partial sums behind the dashboard sheets: every
+# sheet groups by some of these columns.
+CUBE_KEYS = ["date", "day_of_week_num", "day_of_week", "platform", "campaign_name"]
+
+
+def sheet_cube(fact: DataFrame, selection: FilterSelection) -> DataFrame:
+    """Additive sums of the kept rows per campaign and day, which every sheet is made of."""
+    return partial_sums(apply_filters(fact, selection), CUBE_KEYS)
+
+
 def dashboard_refresh(
     spark: SparkSession, fact: DataFrame, context: DashboardContext, target: str
 ) -> DataFrame:
     """Recompute the twelve sheets under one filter context and store each under ``target``.
 
-    Every sheet is a separate aggregation of the kept rows; on a stored fact
-    partitioned by date, the date filter prunes day folders and each scan
-    reads only the columns its sheet needs. Returns one row per sheet with
-    its row count and folder.
+    The fact is read once: the kept rows are reduced to one row of partial
+    sums per campaign and day (``sheet_cube``), a table that grows with days
+    and campaigns, not with rows. It is stored under ``target`` and every
+    sheet is computed from it. Returns one row per sheet with its row count
+    and folder.
     """
+    root = target.rstrip("/")
+    replace_table(sheet_cube(fact, context.selection), f"{root}/_sheet_cube")
+    cube = spark.read.parquet(f"{root}/_sheet_cube")
     written = []
-    for name, sheet in dashboard_sheets(fact, context).items():
-        path = f"{target.rstrip('/')}/{name}"
+    for name, sheet in dashboard_sheets(cube, context, PRESUMMED).items():
+        path = f"{root}/{name}"
         replace_table(sheet, path)
         written.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(written, "sheet string, rows bigint, path string")

@@ -61,3 +61,16 @@ def test_dashboard_refresh_writes_every_sheet(spark, data_dir, scratch):
     sheets = {r.sheet: r.rows for r in jobs.dashboard_refresh(spark, fact, context, f"{scratch}/sheets").collect()}
     assert len(sheets) == 13
     assert sheets["budget_allocation"] == 2 and sheets["ctr_by_day_of_week"] == 7 and sheets["kpi_scorecard"] == 7
+
+
+def test_sheets_from_partial_sums_equal_sheets_from_the_fact(spark, data_dir, scratch):
+    from spendlens.operators.filters import FilterSelection
+    from spendlens.operators.measures import PRESUMMED
+
+    fact = jobs.build_unified_ads(spark, f"{data_dir}/odd", f"{scratch}/fact")
+    context = jobs.DashboardContext(FilterSelection("2025-01-10", "2025-03-20", "All", ["Awareness", "Traffic"]), "All")
+    direct = jobs.dashboard_sheets(fact, context)
+    cube = jobs.sheet_cube(fact, context.selection)
+    summed = jobs.dashboard_sheets(cube, context, PRESUMMED)
+    for name, sheet in direct.items():
+        assert bag(summed[name].collect()) == bag(sheet.collect()), name
