@@ -27,8 +27,10 @@ from spendlens.operators.measures import (
     kpi_total_spend,
     partial_sums,
 )
-from spendlens.operators.unify import unified_ads
-from spendlens.sources.schemas import OBJECTIVES_SCHEMA
+from spendlens.operators.unify import unified_ads, unified_rows
+from pyspark.sql.types import StructType
+
+from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA
 from spendlens.sources.tables import (
     AdTables,
     create_empty_table,
@@ -62,11 +64,15 @@ def refresh_unified_ads_dates(
 
     The day predicate is pushed into the feed scans, so only those days are
     read. Dynamic partition overwrite replaces exactly the day folders the
-    new rows fall in and leaves every other day as stored. A day that has no
-    rows at all in the current feeds keeps what was stored for it.
+    new rows fall in and leaves every other day as stored. A stored day of
+    the range that no longer has any feed rows is overwritten with an empty
+    day, so no stale rows survive inside the range. Only the distinct days of
+    the range, at most one value per day, ever reach the driver.
     """
     inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
-    fresh = unified_ads(inputs).where(date_predicate(first_date, last_date))
+    in_range = date_predicate(first_date, last_date)
+    stored_days = {r.date for r in read_fact(spark, target).where(in_range).select("date").distinct().collect()}
+    fresh = unified_ads(inputs).where(in_range)
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -74,6 +80,12 @@ def refresh_unified_ads_dates(
         .format("parquet")
         .save(target)
     )
+    # Tagging never removes rows, so the days with fact rows are the feed days; only dates are read.
+    feed_days = unified_rows(inputs).where(in_range).select("date").distinct()
+    vanished = stored_days - {r.date for r in feed_days.collect()}
+    empty_day = spark.createDataFrame([], StructType([f for f in FACT_SCHEMA.fields if f.name != "date"]))
+    for day in sorted(vanished):
+        empty_day.write.mode("overwrite").format("parquet").save(f"{target.rstrip('/')}/date={day.isoformat()}")
     return read_fact(spark, target)
 
 

@@ -30,9 +30,18 @@ def test_refresh_replaces_only_the_range(spark, data_dir, scratch):
         tiktok=tables.tiktok.where(~late | (F.col("impressions") > 0)),
         objectives=tables.objectives,
     )
+    # One day of the range disappears from every feed; its stored rows must go too.
+    gone = F.col("date") != F.lit("2025-03-25").cast("date")
+    restated = AdTables(
+        facebook=restated.facebook.where(gone),
+        google=restated.google.where(gone),
+        tiktok=restated.tiktok.where(gone),
+        objectives=tables.objectives,
+    )
     stored = jobs.refresh_unified_ads_dates(spark, restated, scratch, "2025-03-22", "2025-03-31")
     inside = "date BETWEEN DATE'2025-03-22' AND DATE'2025-03-31'"
     assert bag(stored.where(inside).collect()) == bag(unified_ads(restated).where(inside).collect())
+    assert stored.where("date = DATE'2025-03-25'").count() == 0
     assert bag(stored.where(f"NOT ({inside})").collect()) == bag(unified_ads(tables).where(f"NOT ({inside})").collect())
     once = bag(stored.collect())
     again = jobs.refresh_unified_ads_dates(spark, restated, scratch, dt.date(2025, 3, 22), dt.date(2025, 3, 31))
