@@ -5,10 +5,9 @@
     python -m spendlens validate --target PATH
     python -m spendlens query    --tables DIR --name platform_totals [--out PATH]
 
-Use ``spark-submit -m``-style launchers or plain ``python`` with a configured
-Spark installation; the session comes from ``SparkSession.builder``, so
-cluster settings (master, ``spark.checkpoint.dir`` and so on) come from the
-launcher.
+The session comes from ``SparkSession.builder``, so cluster settings (master,
+``spark.checkpoint.dir`` and so on) come from the launcher or the Spark
+configuration files.
 """
 
 from __future__ import annotations
