@@ -97,3 +97,58 @@ def day_of_week_num(date: str | Column) -> Column:
 def day_order(day_num: str | Column) -> Column:
     """Reorder a Sunday-first weekday number to run from Monday 1 to Sunday 7."""
     return ((_col(day_num) + F.lit(5)) % F.lit(7) + F.lit(1)).cast("long")
+
+
+# The per-row rates of the fact, each in the units the dashboard shows.
+
+
+def ctr(clicks: str | Column = "clicks", impressions: str | Column = "impressions") -> Column:
+    """Click-through rate in percent, 4 places."""
+    return ratio(clicks, impressions, 100, 4)
+
+
+def avg_cpc(cost: str | Column = "cost", clicks: str | Column = "clicks") -> Column:
+    """Cost per click, 4 places."""
+    return ratio(cost, clicks, 1, 4)
+
+
+def cvr(conversions: str | Column = "conversions", clicks: str | Column = "clicks") -> Column:
+    """Conversions per click in percent, 4 places."""
+    return ratio(conversions, clicks, 100, 4)
+
+
+def cpa(cost: str | Column = "cost", conversions: str | Column = "conversions") -> Column:
+    """Cost per conversion, 4 places."""
+    return ratio(cost, conversions, 1, 4)
+
+
+def cpm(cost: str | Column = "cost", impressions: str | Column = "impressions") -> Column:
+    """Cost per thousand impressions, 4 places."""
+    return ratio(cost, impressions, 1000, 4)
+
+
+def video_view_rate(video_views: str | Column = "video_views", impressions: str | Column = "impressions") -> Column:
+    """Video views per impression in percent, 4 places."""
+    return ratio(video_views, impressions, 100, 4)
+
+
+def roas(conversion_value: str | Column = "conversion_value", cost: str | Column = "cost") -> Column:
+    """Return on ad spend as a multiple, 4 places."""
+    return ratio(conversion_value, cost, 1, 4)
+
+
+def video_completion_rate(
+    video_watch_100: str | Column = "video_watch_100", video_views: str | Column = "video_views"
+) -> Column:
+    """Completed views per view in percent, 4 places."""
+    return ratio(video_watch_100, video_views, 100, 4)
+
+
+def social_engagement_rate(
+    likes: str | Column = "likes",
+    shares: str | Column = "shares",
+    comments: str | Column = "comments",
+    impressions: str | Column = "impressions",
+) -> Column:
+    """Likes, shares and comments per impression in percent, 4 places; NULL if a counter is NULL."""
+    return ratio(_col(likes) + _col(shares) + _col(comments), impressions, 100, 4)

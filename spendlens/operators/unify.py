@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
-from spendlens.functions.metrics import day_of_week, day_of_week_num, ratio, round_half_up
+from spendlens.functions import metrics as m
+from spendlens.functions.metrics import day_of_week, day_of_week_num, round_half_up
 from spendlens.sources.schemas import FACT_COLUMNS, TAG_COLUMNS, UNTAGGED_FIELDS
 from spendlens.sources.tables import AdTables
 
@@ -46,11 +47,11 @@ def _common(cost: str, ad_group_id: str, ad_group_name: str) -> dict[str, Column
         "clicks": c("clicks"),
         "cost": c(cost),
         "conversions": c("conversions"),
-        "ctr": ratio("clicks", "impressions", 100, 4),
-        "avg_cpc": ratio(cost, "clicks", 1, 4),
-        "cvr": ratio("conversions", "clicks", 100, 4),
-        "cpa": ratio(cost, "conversions", 1, 4),
-        "cpm": ratio(cost, "impressions", 1000, 4),
+        "ctr": m.ctr("clicks", "impressions"),
+        "avg_cpc": m.avg_cpc(cost, "clicks"),
+        "cvr": m.cvr("conversions", "clicks"),
+        "cpa": m.cpa(cost, "conversions"),
+        "cpm": m.cpm(cost, "impressions"),
     }
 
 
@@ -59,7 +60,7 @@ def facebook_columns() -> dict[str, Column]:
     cols = _common("spend", "ad_set_id", "ad_set_name")
     cols.update(
         video_views=F.col("video_views"),
-        video_view_rate=ratio("video_views", "impressions", 100, 4),
+        video_view_rate=m.video_view_rate("video_views", "impressions"),
         reach=F.col("reach"),
         frequency=F.col("frequency"),
         engagement_rate=F.col("engagement_rate"),
@@ -73,7 +74,7 @@ def google_columns() -> dict[str, Column]:
     cols.update(
         avg_cpc=round_half_up("avg_cpc", 4),
         conversion_value=F.col("conversion_value"),
-        roas=ratio("conversion_value", "cost", 1, 4),
+        roas=m.roas("conversion_value", "cost"),
         quality_score=F.col("quality_score"),
         search_impression_share=F.col("search_impression_share"),
     )
@@ -83,19 +84,18 @@ def google_columns() -> dict[str, Column]:
 def tiktok_columns() -> dict[str, Column]:
     """TikTok: watch quartiles, completion rate and social engagement."""
     cols = _common("cost", "adgroup_id", "adgroup_name")
-    interactions = F.col("likes") + F.col("shares") + F.col("comments")
     cols.update(
         video_views=F.col("video_views"),
-        video_view_rate=ratio("video_views", "impressions", 100, 4),
+        video_view_rate=m.video_view_rate("video_views", "impressions"),
         video_watch_25=F.col("video_watch_25"),
         video_watch_50=F.col("video_watch_50"),
         video_watch_75=F.col("video_watch_75"),
         video_watch_100=F.col("video_watch_100"),
-        video_completion_rate=ratio("video_watch_100", "video_views", 100, 4),
+        video_completion_rate=m.video_completion_rate("video_watch_100", "video_views"),
         likes=F.col("likes"),
         shares=F.col("shares"),
         comments=F.col("comments"),
-        social_engagement_rate=ratio(interactions, "impressions", 100, 4),
+        social_engagement_rate=m.social_engagement_rate("likes", "shares", "comments", "impressions"),
     )
     return cols
 

@@ -482,6 +482,96 @@ def filtered_objective_scorecard(spark: SparkSession, tables_dir: str) -> DataFr
 FILTERED_OBJECTIVE_SCORECARD_SQL = _filtered_sql(FILTERED_OBJECTIVE_SCORECARD_SELECTION, reports.objective_scorecard_sql("Traffic"))
 
 
+# Per-row columns of the fact: the grain of a row and one derived value.
+
+ROW_GRAIN = ["date", "platform", "campaign_id", "ad_group_id"]
+
+
+def _row_column(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    return fact_of(spark, tables_dir).select(*ROW_GRAIN, column)
+
+
+def _row_column_sql(column: str) -> str:
+    return sql.with_fact(UNIFIED_ADS_SQL, f"SELECT {', '.join(ROW_GRAIN)}, {column} FROM unified_ads")
+
+
+def day_of_week_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "day_of_week")
+
+
+DAY_OF_WEEK_PER_ROW_SQL = _row_column_sql("day_of_week")
+
+
+def day_of_week_num_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "day_of_week_num")
+
+
+DAY_OF_WEEK_NUM_PER_ROW_SQL = _row_column_sql("day_of_week_num")
+
+
+def ctr_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "ctr")
+
+
+CTR_PER_ROW_SQL = _row_column_sql("ctr")
+
+
+def avg_cpc_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "avg_cpc")
+
+
+AVG_CPC_PER_ROW_SQL = _row_column_sql("avg_cpc")
+
+
+def cvr_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "cvr")
+
+
+CVR_PER_ROW_SQL = _row_column_sql("cvr")
+
+
+def cpa_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "cpa")
+
+
+CPA_PER_ROW_SQL = _row_column_sql("cpa")
+
+
+def cpm_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "cpm")
+
+
+CPM_PER_ROW_SQL = _row_column_sql("cpm")
+
+
+def video_view_rate_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "video_view_rate")
+
+
+VIDEO_VIEW_RATE_PER_ROW_SQL = _row_column_sql("video_view_rate")
+
+
+def roas_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "roas")
+
+
+ROAS_PER_ROW_SQL = _row_column_sql("roas")
+
+
+def video_completion_rate_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "video_completion_rate")
+
+
+VIDEO_COMPLETION_RATE_PER_ROW_SQL = _row_column_sql("video_completion_rate")
+
+
+def social_engagement_rate_per_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _row_column(spark, tables_dir, "social_engagement_rate")
+
+
+SOCIAL_ENGAGEMENT_RATE_PER_ROW_SQL = _row_column_sql("social_engagement_rate")
+
+
 # Stored-table jobs. Each run writes under a fresh folder of the shared folder.
 
 
