@@ -23,6 +23,7 @@ from spendlens.operators.measures import (
     cpa_value,
     engagement_partials,
     engagement_value,
+    least_platform,
     quality_columns,
     quality_partials,
     roas_columns,
@@ -157,7 +158,7 @@ def best_campaigns(fact: DataFrame, k: int = 3) -> DataFrame:
     """
     groups = (
         fact.groupBy(*CAMPAIGN)
-        .agg(*_cost_conversions(), *roas_partials(), *quality_partials())
+        .agg(*_cost_conversions(), least_platform(), *roas_partials(), *quality_partials())
         .withColumn("_cpa", cpa_value())
         .where(F.col("_cpa").isNotNull())
     )
@@ -182,7 +183,7 @@ def engagement_leaders(fact: DataFrame, k: int = 3) -> DataFrame:
     groups = (
         fact.where(F.col("platform") == F.lit("TikTok"))
         .groupBy(*CAMPAIGN)
-        .agg(*_cost_conversions(), *engagement_partials())
+        .agg(*_cost_conversions(), least_platform(), *engagement_partials())
         .withColumn("_rate", engagement_value())
         .where(F.col("_rate").isNotNull())
     )

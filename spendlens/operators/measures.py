@@ -181,8 +181,19 @@ def kpi_total_spend(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
 CAMPAIGN = ["platform", "campaign_name"]
 
 
+def least_platform() -> Column:
+    """The alphabetically least platform of a group, which the tooltips test.
+
+    Add it once to any aggregation whose results use the tooltip or
+    engagement columns. A group of one platform tests that platform; a mixed
+    group passes the Google test only without Facebook rows, as the
+    dashboard's formulas do.
+    """
+    return F.min("platform").alias("_least_platform")
+
+
 def _is(platform: str) -> Column:
-    return F.col("platform") == F.lit(platform)
+    return F.col("_least_platform") == F.lit(platform)
 
 
 def roas_partials() -> list[Column]:
@@ -229,22 +240,22 @@ def engagement_rate() -> Column:
     return round_half_up(engagement_value(), 4)
 
 
-def roas_label(fact: DataFrame) -> DataFrame:
-    """Per campaign, the Google ROAS tooltip: plain mean of row ROAS and ``ROAS: 9.81x``."""
-    return fact.groupBy(*CAMPAIGN).agg(*roas_partials()).select(*CAMPAIGN, *roas_columns())
+def roas_label(fact: DataFrame, by: Sequence[str] = CAMPAIGN) -> DataFrame:
+    """Per group (a campaign by default), the Google ROAS tooltip: plain mean of row ROAS and ``ROAS: 9.81x``."""
+    return fact.groupBy(*by).agg(least_platform(), *roas_partials()).select(*by, *roas_columns())
 
 
-def quality_score_label(fact: DataFrame) -> DataFrame:
-    """Per campaign, the Google quality score tooltip: ``Quality Score: 9/10``."""
-    return fact.groupBy(*CAMPAIGN).agg(*quality_partials()).select(*CAMPAIGN, *quality_columns())
+def quality_score_label(fact: DataFrame, by: Sequence[str] = CAMPAIGN) -> DataFrame:
+    """Per group (a campaign by default), the Google quality score tooltip: ``Quality Score: 9/10``."""
+    return fact.groupBy(*by).agg(least_platform(), *quality_partials()).select(*by, *quality_columns())
 
 
-def tiktok_engagement(fact: DataFrame) -> DataFrame:
-    """Per campaign, TikTok engagement as a ratio of sums and as a plain mean of row rates."""
-    return fact.groupBy(*CAMPAIGN).agg(
-        *engagement_partials(), exact_mean("social_engagement_rate", 4).alias("_avg_ser")
+def tiktok_engagement(fact: DataFrame, by: Sequence[str] = CAMPAIGN) -> DataFrame:
+    """Per group (a campaign by default), TikTok engagement as a ratio of sums and as a plain mean of row rates."""
+    return fact.groupBy(*by).agg(
+        least_platform(), *engagement_partials(), exact_mean("social_engagement_rate", 4).alias("_avg_ser")
     ).select(
-        *CAMPAIGN,
+        *by,
         engagement_rate().alias("tiktok_engagement_rate"),
         F.when(_is("TikTok"), F.col("_avg_ser")).alias("avg_social_engagement_rate"),
     )

@@ -29,12 +29,13 @@ from spendlens.operators.measures import (
     CAMPAIGN,
     FACT_SUMS,
     KPI_COLUMNS,
+    KPI_SUMMARY_SQL,
+    Sums,
     cpa_value,
     engagement_partials,
     engagement_rate,
-    KPI_SUMMARY_SQL,
-    Sums,
     kpi_summary,
+    least_platform,
 )
 from spendlens.operators.ranking import rank_by
 
@@ -119,7 +120,12 @@ def campaign_cpa_ranking(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """
     groups = (
         fact.groupBy(*CAMPAIGN)
-        .agg(sums.cost().alias("_cost"), sums.conversions().alias("_conversions"), *engagement_partials(sums))
+        .agg(
+            sums.cost().alias("_cost"),
+            sums.conversions().alias("_conversions"),
+            least_platform(),
+            *engagement_partials(sums),
+        )
         .withColumn("_cpa", cpa_value())
     )
     ranked = rank_by(groups, "_cpa", name="cpa_rank")

@@ -96,3 +96,22 @@ def test_approx_counts_within_five_percent(spark, data_dir):
         c, g = exact[r.platform]
         assert abs(r.campaigns_approx - c) <= 0.05 * c
         assert abs(r.ad_groups_approx - g) <= 0.05 * g
+
+
+def test_tooltips_test_the_least_platform_of_a_group(spark):
+    from pyspark.sql import functions as F
+
+    from spendlens.operators.measures import quality_score_label, roas_label, tiktok_engagement
+
+    fact = _fact(spark).withColumn(
+        "group", F.when(F.col("platform") == "Facebook", F.lit("with_facebook")).otherwise(F.lit("google_tiktok"))
+    )
+    mixed = fact.withColumn("group", F.when(F.col("campaign_name") == "F1", F.lit("google_tiktok")).otherwise(F.col("group")))
+    roas = {r.group: r for r in roas_label(fact, ["group"]).collect()}
+    # Google and TikTok rows together pass the Google test; a Facebook group passes neither.
+    assert roas["google_tiktok"].avg_roas == 6.0 and roas["google_tiktok"].roas_label == "ROAS: 6x"
+    assert (roas["with_facebook"].avg_roas, roas["with_facebook"].roas_label) == (None, "")
+    quality = {r.group: r for r in quality_score_label(mixed, ["group"]).collect()}
+    assert quality["google_tiktok"].quality_score_label == ""
+    engagement = {r.group: r for r in tiktok_engagement(fact, ["group"]).collect()}
+    assert engagement["google_tiktok"].tiktok_engagement_rate is None
