@@ -148,29 +148,60 @@ def campaign_name_drift(tables: AdTables) -> DataFrame:
     return out
 
 
-def feed_fact_reconciliation(tables: AdTables, fact: DataFrame) -> DataFrame:
-    """Rows and cost per feed against its platform's rows in the fact."""
-    feed_sums = None
+def feed_fact_reconciliation(tables: AdTables, fact: DataFrame | None = None) -> DataFrame:
+    """Rows and cost per feed against its platform's rows in the fact.
+
+    With a stored ``fact``, its rows are counted as stored. Without one, the
+    fact side follows from the feeds themselves: each feed is summed per
+    campaign name, and a name's sums count once per lookup entry (once when
+    it has none), which is exactly how tagging multiplies rows. Each feed is
+    then read once, and only one row per campaign name meets the lookup.
+    """
+    entries = (
+        tables.objectives.where(F.col("campaign_name").isNotNull())
+        .groupBy("campaign_name")
+        .agg(F.count(F.lit(1)).alias("_entries"))
+    )
+    if lookup_fits_broadcast(entries):
+        entries = F.broadcast(entries)
+    out = None
     for platform, feed in _feed_keys(tables):
         cost = "spend" if "spend" in feed.columns else "cost"
-        sums = feed.agg(
-            F.count(F.lit(1)).alias("feed_rows"), money_sum(cost).alias("_feed_cost")
+        per_name = feed.groupBy("campaign_name").agg(
+            F.count(F.lit(1)).alias("_rows"), money_sum(cost).alias("_cost")
+        )
+        if fact is None:
+            times = F.coalesce(F.col("_entries"), F.lit(1))
+            per_name = per_name.join(entries, "campaign_name", "left")
+            fact_rows, fact_cost = F.sum(F.col("_rows") * times), F.sum(F.col("_cost") * times)
+        else:
+            fact_rows, fact_cost = F.lit(None).cast("long"), F.lit(None).cast("decimal(38,6)")
+        sums = per_name.agg(
+            F.sum("_rows").alias("feed_rows"),
+            F.sum("_cost").alias("_feed_cost"),
+            fact_rows.alias("fact_rows"),
+            fact_cost.alias("_fact_cost"),
         ).select(F.lit(platform.label).alias("platform"), "*")
-        feed_sums = sums if feed_sums is None else feed_sums.unionByName(sums)
-    fact_sums = fact.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("fact_rows"), money_sum("cost").alias("_fact_cost")
-    )
-    return (
-        feed_sums.where(F.col("feed_rows") > 0)
-        .join(fact_sums, "platform", "left")
-        .select(
+        out = sums if out is None else out.unionByName(sums)
+    out = out.where(F.col("feed_rows") > 0)
+    if fact is not None:
+        stored = fact.groupBy("platform").agg(
+            F.count(F.lit(1)).alias("_stored_rows"), money_sum("cost").alias("_stored_cost")
+        )
+        out = out.join(F.broadcast(stored), "platform", "left").select(
             "platform",
             "feed_rows",
-            F.coalesce(F.col("fact_rows"), F.lit(0)).alias("fact_rows"),
-            (F.coalesce(F.col("fact_rows"), F.lit(0)) - F.col("feed_rows")).alias("extra_rows"),
-            money_total("_feed_cost").alias("feed_cost"),
-            money_total("_fact_cost").alias("fact_cost"),
+            "_feed_cost",
+            F.coalesce("_stored_rows", F.lit(0)).alias("fact_rows"),
+            F.col("_stored_cost").alias("_fact_cost"),
         )
+    return out.select(
+        "platform",
+        F.col("feed_rows").cast("long").alias("feed_rows"),
+        F.col("fact_rows").cast("long").alias("fact_rows"),
+        (F.col("fact_rows") - F.col("feed_rows")).cast("long").alias("extra_rows"),
+        money_total("_feed_cost").alias("feed_cost"),
+        money_total("_fact_cost").alias("fact_cost"),
     )
 
 

@@ -91,8 +91,7 @@ LOOKUP_DUPLICATE_NAMES_SQL = audits.LOOKUP_DUPLICATE_NAMES_SQL
 
 
 def feed_fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = load_tables(spark, tables_dir)
-    return audits.feed_fact_reconciliation(tables, unified_ads(tables))
+    return audits.feed_fact_reconciliation(load_tables(spark, tables_dir))
 
 
 FEED_FACT_RECONCILIATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.FEED_FACT_RECONCILIATION_SQL)

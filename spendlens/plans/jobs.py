@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.metrics import money_sum, money_total, ratio
 from spendlens.operators import audits, reports
 from spendlens.operators.filters import FilterSelection, apply_filters, date_predicate
 from spendlens.operators.measures import (
@@ -112,43 +113,49 @@ def validation_reports(fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def validation_summary(fact: DataFrame) -> DataFrame:
-    """The four validation reports folded into one row per platform.
-
-    Each report aggregates the fact to one row per platform before the
-    joins, so the joins only ever see a handful of rows. Objective coverage
-    becomes the untagged rows and the number of campaign names without tags;
-    ``complete`` is true when every row of the platform carries an objective.
+    """The four validation reports folded into one row per platform, from one scan of the fact.
+
+    The fact is first summed per platform, campaign name and day (one row
+    per campaign and day, a table that grows with campaigns and days, not
+    with rows); rows, totals, blended CPA, day coverage and objective
+    coverage all follow from that small table in a second aggregation.
+    ``untagged_campaigns`` counts campaign names with untagged rows, a NULL
+    name counting as one; ``complete`` is true when every row of the
+    platform carries an objective.
     """
-    totals = audits.platform_totals(fact)
-    rows = audits.rows_by_platform(fact)
-    coverage = audits.date_coverage(fact)
-    untagged = (
-        fact.where(F.col("campaign_objective").isNull())
-        .groupBy("platform", "campaign_name")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("platform")
-        .agg(F.sum("_n").alias("untagged_rows"), F.count(F.lit(1)).alias("untagged_campaigns"))
+    untagged = F.when(F.col("campaign_objective").isNull(), F.lit(1)).otherwise(F.lit(0))
+    grain = fact.groupBy("platform", "campaign_name", "date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        money_sum("cost").alias("_cost"),
+        F.sum("impressions").alias("_impressions"),
+        F.sum("conversions").alias("_conversions"),
+        F.sum(untagged).alias("_untagged"),
     )
-    return (
-        rows.join(totals, "platform")
-        .join(coverage, "platform")
-        .join(untagged, "platform", "left")
-        .select(
-            "platform",
-            "rows",
-            "total_cost",
-            "total_impressions",
-            "total_conversions",
-            "blended_cpa",
-            "first_date",
-            "last_date",
-            "active_days",
-            F.coalesce("untagged_rows", F.lit(0)).alias("untagged_rows"),
-            F.coalesce("untagged_campaigns", F.lit(0)).alias("untagged_campaigns"),
-            (F.coalesce("untagged_rows", F.lit(0)) == 0).alias("complete"),
-        )
-        .orderBy("platform")
+    per_platform = grain.groupBy("platform").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_cost").alias("_cost"),
+        F.sum("_impressions").alias("total_impressions"),
+        F.sum("_conversions").alias("total_conversions"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("active_days"),
+        F.sum("_untagged").alias("untagged_rows"),
+        F.count_distinct(F.when(F.col("_untagged") > 0, F.struct("campaign_name"))).alias("untagged_campaigns"),
     )
+    return per_platform.select(
+        "platform",
+        "rows",
+        money_total("_cost").alias("total_cost"),
+        "total_impressions",
+        "total_conversions",
+        ratio("_cost", "total_conversions", 1, 2).alias("blended_cpa"),
+        "first_date",
+        "last_date",
+        "active_days",
+        "untagged_rows",
+        "untagged_campaigns",
+        (F.col("untagged_rows") == 0).alias("complete"),
+    ).orderBy("platform")
 
 
 def validate_unified_ads(spark: SparkSession, fact_path: str) -> DataFrame:

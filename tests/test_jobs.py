@@ -62,6 +62,26 @@ def test_validation_summary(spark, data_dir, scratch):
     assert set(summary) == {"Facebook", "Google", "TikTok"}
     assert sum(r.rows for r in summary.values()) == fact.count()
     assert sum(r.untagged_rows for r in summary.values()) == fact.where("campaign_objective IS NULL").count()
+    from spendlens.operators import audits
+
+    for r in audits.platform_totals(fact).collect():
+        got = summary[r.platform]
+        assert (got.total_cost, got.total_impressions, got.total_conversions, got.blended_cpa) == tuple(r[1:])
+    for r in audits.date_coverage(fact).collect():
+        assert (summary[r.platform].first_date, summary[r.platform].last_date, summary[r.platform].active_days) == tuple(r[1:])
+    untagged = fact.where("campaign_objective IS NULL").groupBy("platform", "campaign_name").count()
+    for platform, row in summary.items():
+        assert row.untagged_campaigns == untagged.where(F.col("platform") == platform).count()
+
+
+def test_reconciliation_of_a_stored_fact_equals_the_derived_one(spark, data_dir, scratch):
+    from spendlens.operators import audits
+
+    tables = load_tables(spark, f"{data_dir}/odd")
+    stored = jobs.build_unified_ads(spark, tables, scratch)
+    assert bag(audits.feed_fact_reconciliation(tables, stored).collect()) == bag(
+        audits.feed_fact_reconciliation(tables).collect()
+    )
 
 
 def test_dashboard_refresh_writes_every_sheet(spark, data_dir, scratch):
