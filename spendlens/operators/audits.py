@@ -7,7 +7,7 @@ per-platform, per-campaign or per-key summaries ever meet in a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
@@ -97,20 +97,31 @@ def _feed_keys(tables: AdTables):
         yield platform, feeds[platform.label]
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's JSON form: equal rows, NULLs included, give equal digests.
+
+    The JSON form names every non-NULL field, so values cannot shift between
+    columns; a 256-bit digest makes a false match between two different rows
+    practically impossible.
+    """
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def grain_duplicates(tables: AdTables) -> DataFrame:
     """Keys (platform, date, campaign, ad group) delivered more than once per feed.
 
     ``exact_copies`` is true when all rows of the key are equal in every feed
-    column, NULLs equal. Each feed is shuffled once on its key; grouping by
-    the full row then by the key reuses that partitioning, so exact repeats
-    collapse without a second shuffle.
+    column, NULLs equal. Only the key and a digest of each row are shuffled,
+    once, on the key; counting versions per key then reuses that
+    partitioning.
     """
     out = None
     for platform, feed in _feed_keys(tables):
         key = ["date", "campaign_id", platform.ad_group_id]
         versions = (
-            feed.repartition(*key)
-            .groupBy(*feed.columns)
+            feed.select(*key, row_digest(feed.columns).alias("_row"))
+            .repartition(*key)
+            .groupBy(*key, "_row")
             .agg(F.count(F.lit(1)).alias("_n"))
             .groupBy(*key)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_versions"))

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.sources.tables import shared_dir
+
 DEFAULT_BUCKETS = 512
 
 
@@ -38,16 +40,24 @@ def rank_by(
     descending: bool = False,
     name: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1 + the number of rows of the same partition with a strictly better value.
 
     Better means lower, or higher when ``descending``. NULL values come after
-    all others and share one rank. Ties share a rank.
+    all others and share one rank. Ties share a rank. With ``materialize``
+    the input is checkpointed once (eagerly) into the session's shared
+    checkpoint folder, so the several steps that read it do not each
+    recompute it from its sources.
     """
     group = [*partition_by, "_g"]
     key = F.col(value) if isinstance(value, str) else value
     key = key.cast("double")
     keyed = df.withColumn("_g", F.lit(0)).withColumn("_rk", -key if descending else key)
+    if materialize:
+        # Every step below reads the input again; compute it once into the shared checkpoint folder.
+        shared_dir(df.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
 
     values = (
         keyed.where(F.col("_rk").isNotNull())

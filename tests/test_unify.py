@@ -81,3 +81,20 @@ def test_broadcast_and_shuffle_joins_agree(spark):
     a = sorted(map(tuple, unified_ads(tables, broadcast=True).collect()), key=repr)
     b = sorted(map(tuple, unified_ads(tables, broadcast=False).collect()), key=repr)
     assert a == b
+
+
+def test_grain_duplicates_tell_copies_from_restatements(spark):
+    from spendlens.operators.audits import grain_duplicates
+
+    base = dict(date=DAY, campaign_id="9", campaign_name="X", ad_set_id="s", impressions=5, clicks=1, spend=1.0)
+    tables = small_tables(
+        spark,
+        facebook=[
+            base, base,  # delivered twice, exactly alike
+            {**base, "ad_set_id": "t"}, {**base, "ad_set_id": "t", "conversions": 2},  # restated
+            {**base, "ad_set_id": "u", "reach": None}, {**base, "ad_set_id": "u", "frequency": None},  # NULLs alike
+            {**base, "ad_set_id": "v"},  # delivered once
+        ],
+    )
+    got = {r.ad_group_id: (r.rows, r.exact_copies) for r in grain_duplicates(tables).collect()}
+    assert got == {"s": (2, True), "t": (2, False), "u": (2, True)}
