@@ -30,6 +30,7 @@ from spendlens.operators.measures import (
     roas_partials,
 )
 from spendlens.operators.ranking import rank_by
+from spendlens.sources.tables import materialize
 from spendlens.operators.reports import (
     weekend_ctr_lift,
     weekend_ctr_lift_sql,
@@ -104,7 +105,7 @@ def platform_efficiency_gap(fact: DataFrame) -> DataFrame:
     NULL values come last. The ranking windows see one row per platform.
     """
     groups = fact.groupBy("platform").agg(*_cost_conversions()).withColumn("_cpa", cpa_value())
-    joined = with_grand_totals(groups, [F.sum("_cost").alias("_all_cost"), F.min("_cpa").alias("_min_cpa")])
+    joined = with_grand_totals(groups, {"_all_cost": F.sum("_cost"), "_min_cpa": F.min("_cpa")})
     everything = Window.partitionBy(F.lit(0))
     return joined.select(
         "platform",
@@ -123,7 +124,8 @@ def campaign_outliers(fact: DataFrame) -> DataFrame:
     The widest positive gap, a campaign taking much more of the platform's
     budget than it returns in conversions, ranks first.
     """
-    groups = fact.groupBy(*CAMPAIGN).agg(*_cost_conversions())
+    # One row per campaign, read twice below: computed once into the shared checkpoint folder.
+    groups = materialize(fact.groupBy(*CAMPAIGN).agg(*_cost_conversions()))
     joined = with_group_totals(
         groups,
         ["platform"],

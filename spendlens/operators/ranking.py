@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.sources.tables import shared_dir
+from spendlens.sources.tables import materialize as checkpointed
 
 DEFAULT_BUCKETS = 512
 
@@ -56,8 +56,7 @@ def rank_by(
     keyed = df.withColumn("_g", F.lit(0)).withColumn("_rk", -key if descending else key)
     if materialize:
         # Every step below reads the input again; compute it once into the shared checkpoint folder.
-        shared_dir(df.sparkSession)
-        keyed = keyed.checkpoint(eager=True)
+        keyed = checkpointed(keyed)
 
     values = (
         keyed.where(F.col("_rk").isNotNull())

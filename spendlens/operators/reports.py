@@ -9,9 +9,9 @@ or a large number of groups, into a single task. Rankings over campaigns use
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
@@ -40,14 +40,16 @@ from spendlens.operators.measures import (
 from spendlens.operators.ranking import rank_by
 
 
-def with_grand_totals(groups: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """Attach totals over all rows of ``groups`` to every group row.
+def with_grand_totals(groups: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Attach totals over all rows of ``groups`` (name to aggregate) to every group row.
 
-    The totals form one row; it is broadcast and joined on a constant key,
-    which keeps the groups spread over their partitions.
+    Meant for a handful of group rows, one per platform, objective or
+    weekday: a window over all of them gathers those rows in one task and
+    reads the groups once, where a join with their own aggregate would
+    compute them twice.
     """
-    grand = groups.agg(*totals).withColumn("_all", F.lit(0))
-    return groups.withColumn("_all", F.lit(0)).join(F.broadcast(grand), "_all").drop("_all")
+    everything = Window.partitionBy(F.lit(0))
+    return groups.select("*", *[agg.over(everything).alias(name) for name, agg in totals.items()])
 
 
 def with_group_totals(groups: DataFrame, by: Sequence[str], totals: Sequence[Column]) -> DataFrame:
@@ -69,7 +71,7 @@ def daily_spend_trend(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
 def spend_allocation(fact: DataFrame, by: Sequence[str], sums: Sums = FACT_SUMS) -> DataFrame:
     """Cost per group of ``by`` and its percentage of all cost, from unrounded sums."""
     groups = fact.groupBy(*by).agg(sums.cost().alias("_cost"))
-    joined = with_grand_totals(groups, [F.sum("_cost").alias("_all_cost")])
+    joined = with_grand_totals(groups, {"_all_cost": F.sum("_cost")})
     return joined.select(
         *by,
         money_total("_cost").alias("total_cost"),
@@ -90,9 +92,7 @@ def objective_spend_allocation(fact: DataFrame) -> DataFrame:
 def cpa_by_platform(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     """Spend and blended CPA per platform beside the CPA over all rows."""
     groups = fact.groupBy("platform").agg(sums.cost().alias("_cost"), sums.conversions().alias("_conversions"))
-    joined = with_grand_totals(
-        groups, [F.sum("_cost").alias("_all_cost"), F.sum("_conversions").alias("_all_conversions")]
-    )
+    joined = with_grand_totals(groups, {"_all_cost": F.sum("_cost"), "_all_conversions": F.sum("_conversions")})
     return joined.select(
         "platform",
         money_total("_cost").alias("total_cost"),
@@ -151,12 +151,12 @@ def ctr_by_day_of_week(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     days = fact.groupBy("day_of_week_num", "day_of_week").agg(*_ctr_partials(sums))
     joined = with_grand_totals(
         days,
-        [
-            F.sum("_clicks").alias("_all_clicks"),
-            F.sum("_impressions").alias("_all_impressions"),
-            F.sum("_ctr_sum").alias("_all_ctr_sum"),
-            F.sum("_ctr_n").alias("_all_ctr_n"),
-        ],
+        {
+            "_all_clicks": F.sum("_clicks"),
+            "_all_impressions": F.sum("_impressions"),
+            "_all_ctr_sum": F.sum("_ctr_sum"),
+            "_all_ctr_n": F.sum("_ctr_n"),
+        },
     )
     return joined.select(
         day_order("day_of_week_num").alias("day_order"),

@@ -111,6 +111,17 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Use it for a small intermediate result that several later steps read,
+    so none of them recomputes it from the large inputs; the lineage is cut
+    at the checkpoint, so a lost executor does not recompute it either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
