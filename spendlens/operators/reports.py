@@ -101,6 +101,45 @@ def cpa_by_platform(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     )
 
 
+def blended_cpm_by_platform(fact: DataFrame) -> DataFrame:
+    """Spend, impressions and cost per thousand impressions per platform, as a ratio of sums."""
+    return (
+        fact.groupBy("platform")
+        .agg(money_sum("cost").alias("_cost"), F.sum("impressions").alias("impressions"))
+        .orderBy("platform")
+        .select(
+            "platform",
+            money_total("_cost").alias("total_cost"),
+            "impressions",
+            ratio("_cost", "impressions", 1000, 4).alias("blended_cpm"),
+        )
+    )
+
+
+def video_view_rate_by_platform(fact: DataFrame) -> DataFrame:
+    """Video views per impression per platform, in percent, as a ratio of sums.
+
+    Only rows that report their video views count on both sides, so a
+    missing counter does not dilute the rate; a platform without video
+    (Google) keeps its row with NULL figures.
+    """
+    reported = F.col("video_views").isNotNull()
+    return (
+        fact.groupBy("platform")
+        .agg(
+            F.sum("video_views").alias("video_views"),
+            F.sum(F.when(reported, F.col("impressions"))).alias("video_impressions"),
+        )
+        .orderBy("platform")
+        .select(
+            "platform",
+            "video_views",
+            "video_impressions",
+            ratio("video_views", "video_impressions", 100, 4).alias("blended_video_view_rate"),
+        )
+    )
+
+
 def campaign_summary(fact: DataFrame) -> DataFrame:
     """Every campaign with its tags and blended CPA, cheapest first, undefined CPA last."""
     keys = ["campaign_name", "platform", "campaign_objective", "funnel_stage"]
@@ -283,6 +322,7 @@ __all__ = [
     "KPI_COLUMNS",
     "OBJECTIVE_HIGHLIGHTS",
     "SCORECARD_KPIS",
+    "blended_cpm_by_platform",
     "budget_allocation",
     "campaign_cpa_ranking",
     "campaign_summary",
@@ -295,6 +335,7 @@ __all__ = [
     "objective_spend_allocation",
     "spend_allocation",
     "video_completion_by_campaign",
+    "video_view_rate_by_platform",
     "weekend_ctr_lift",
     "with_grand_totals",
     "with_group_totals",
@@ -334,6 +375,20 @@ SELECT platform, {sql.money_r2("c")} AS total_cost, {sql.ratio("c", "v", 1, 2)}
 FROM (SELECT platform, {_COST} AS c, SUM(conversions) AS v FROM unified_ads GROUP BY platform)
 """
 
+BLENDED_CPM_BY_PLATFORM_SQL = f"""
+SELECT platform, {sql.money_r2(_COST)} AS total_cost, CAST(SUM(impressions) AS BIGINT) AS impressions,
+       {sql.ratio(_COST, "SUM(impressions)", 1000, 4)} AS blended_cpm
+FROM unified_ads GROUP BY platform ORDER BY platform
+"""
+
+VIDEO_VIEW_RATE_BY_PLATFORM_SQL = f"""
+SELECT platform, CAST(SUM(video_views) AS BIGINT) AS video_views,
+       CAST(SUM(CASE WHEN video_views IS NOT NULL THEN impressions END) AS BIGINT) AS video_impressions,
+       {sql.ratio("SUM(video_views)", "SUM(CASE WHEN video_views IS NOT NULL THEN impressions END)", 100, 4)}
+           AS blended_video_view_rate
+FROM unified_ads GROUP BY platform ORDER BY platform
+"""
+
 CAMPAIGN_CPA_RANKING_SQL = f"""
 SELECT CAST(RANK() OVER (ORDER BY {sql.d("c", "v")} ASC NULLS LAST) AS BIGINT) AS cpa_rank,
        platform, campaign_name, {sql.ratio("c", "v", 1, 2)} AS blended_cpa,

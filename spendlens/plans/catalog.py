@@ -301,6 +301,20 @@ def cpa_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
 CPA_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CPA_BY_PLATFORM_SQL)
 
 
+def blended_cpm_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.blended_cpm_by_platform(fact_of(spark, tables_dir))
+
+
+BLENDED_CPM_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.BLENDED_CPM_BY_PLATFORM_SQL)
+
+
+def video_view_rate_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.video_view_rate_by_platform(fact_of(spark, tables_dir))
+
+
+VIDEO_VIEW_RATE_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.VIDEO_VIEW_RATE_BY_PLATFORM_SQL)
+
+
 def campaign_cpa_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.campaign_cpa_ranking(fact_of(spark, tables_dir))
 

@@ -27,6 +27,8 @@ CHECKED = sorted(
 SORTED = {
     "rows_by_platform": ["platform"],
     "platform_totals": ["platform"],
+    "blended_cpm_by_platform": ["platform"],
+    "video_view_rate_by_platform": ["platform"],
     "objective_coverage": ["campaign_objective", "campaign_name"],
     "kpi_summary_by_date": ["date"],
     "daily_kpi_by_platform": ["date", "platform"],
