@@ -9,8 +9,12 @@ from spendlens.llm.common import read_table
 from spendlens.llm.decontamination import with_leaks
 from spendlens.llm.hilbert_shards import hilbert_shards
 from spendlens.llm.language_id import identify_languages
+from spendlens.llm.line_dedup import drop_repeated_lines
+from spendlens.llm.near_duplicates import duplicate_groups
+from spendlens.llm.personal_data import KINDS, find_personal_data
 from spendlens.llm.source_mix import copies_per_document
 from spendlens.llm.url_filter import UrlRule, host_of, judge_urls
+from spendlens.llm.vector_search import nearest_neighbours
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -71,3 +75,40 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = with_leaks(docs, read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that ten or more of them share, as line counts and a digest of what is kept."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours by inner product of every twentieth vector, among all vectors."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str):
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(docs).select(
+        "doc_id",
+        *map(number, KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: 85 % of three-word shingles shared, directly or through others."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    groups = duplicate_groups(docs, words=3, percent=85)
+    return groups.select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
