@@ -25,7 +25,7 @@ from spendlens.llm.shingles import shingle_sets
 #: At 80 % similarity, two texts share none of these bands once in 300,000 times.
 BANDS, ROWS = 32, 5
 #: Nodes of a bucket that are compared in one task.
-BLOCK = 256
+BLOCK = 512
 
 
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
@@ -104,18 +104,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 def _links_within(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different components of each group of at most two blocks of nodes.
 
-    A node is compared with the members of each other component until one is similar, which
-    joins the two; so pairs that can't change the components are never compared.
+    A node's shared shingles with all nodes before it are counted in one sweep over their sets.
+    Only links that join two components are returned.
     """
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node").sort_values("node")
         sets = [s for _, run in text_blocks(group["text"]) for s in shingle_sets(run, words)]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
         component = group["root"].to_list()
         nodes, found = group["node"].to_list(), []
-        for i in range(len(nodes)):
-            for j in range(i):
-                if component[i] != component[j] and similar(sets[i], sets[j], percent):
+        for i in range(1, len(nodes)):
+            own = np.zeros(len(distinct), np.int32)
+            own[shingles[starts[i] : starts[i] + sizes[i]]] = 1
+            shared = np.add.reduceat(own[shingles[: starts[i]]], starts[:i])
+            for j in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[:i] - shared)).tolist():
+                if component[i] != component[j]:
                     found.append((nodes[i], nodes[j]))
                     old, new = component[i], component[j]
                     component = [new if c == old else c for c in component]
@@ -144,7 +150,7 @@ def duplicate_groups(
     wanted = places.groupBy("id").agg(F.min("node").alias("node"))
     texts = stored(rows.drop("key").join(wanted, "id").dropDuplicates(["id"]).select("node", "text"), "compared-texts")
 
-    first = places.where("node <> b").groupBy("node").agg(F.min("b").alias("b")).withColumnRenamed("node", "a")
+    first = places.where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = stored(_confirmed(first, texts, words, percent), "first-links")
     joined = places.join(connected_components(links), "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     open_buckets = (
@@ -153,11 +159,12 @@ def duplicate_groups(
         .where("low <> high")
         .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (
         joined.join(open_buckets, "bucket")
-        .select("bucket", "node", "root", block.alias("own"), other.alias("other"))
+        .select("bucket", "node", "root", "blocks", block.alias("own"), other.alias("other"))
+        .where("own <> other OR blocks = 1")
         .groupBy("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
         .agg(F.sort_array(F.collect_set(F.struct("node", "root"))).alias("members"))
         .select("members")
