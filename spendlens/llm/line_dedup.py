@@ -9,7 +9,6 @@ are suspected and shuffled, and the result stays the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -17,12 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.bloom import maybe_repeated, seen_twice_filter
 from spendlens.llm.common import packed, replaced, stored
 
-#: Bits of one piece of a filter; tasks send the set bits of each piece as 16-bit numbers.
-PIECE = 1 << 16
-
-
 def line_keys(text: str | None) -> list[bytes]:
     """What each line of a text is compared by: stripped of ASCII white space, A-Z lower-cased."""
     data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
@@ -33,50 +29,6 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(blake2b(k, digest_size=8).digest() for k in keys), np.uint64)
 
 
-def _bits(hashes: np.ndarray, filter_bits: int) -> np.ndarray:
-    """The two bits of each hash, as rows."""
-    return np.stack([hashes, hashes >> np.uint64(32)]) & np.uint64(filter_bits - 1)
-
-
-def repeated_line_filter(texts: DataFrame, filter_bits: int) -> np.ndarray:
-    """The filter of hashes seen at least twice in the only column of ``texts``, as packed bits.
-
-    A task knows how often it saw a hash itself; a bit that several tasks set for a hash seen
-    once counts as seen twice when the tasks' filters are merged.
-    """
-
-    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = [_hashes([k for t in batch.iloc[:, 0] for k in line_keys(t)]) for batch in batches]
-        hashes, times = np.unique(np.concatenate([*known, np.empty(0, np.uint64)]), return_counts=True)
-        for twice in (False, True):
-            bits = np.unique(_bits(hashes[times > 1] if twice else hashes, filter_bits))
-            pieces, starts = np.unique(bits // PIECE, return_index=True)
-            places = [p.astype(np.uint16).tobytes() for p in np.split(bits % PIECE, starts[1:])]
-            yield pd.DataFrame({"piece": pieces.astype(np.int64), "twice": twice, "places": places[: len(pieces)]})
-
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = {}, {}
-        for batch in batches:
-            for piece, is_twice, places in batch.itertuples(index=False):
-                at = np.frombuffer(places, np.uint16)
-                ones = once.setdefault(piece, np.zeros(PIECE, bool))
-                twos = twice.setdefault(piece, np.zeros(PIECE, bool))
-                if is_twice:
-                    twos[at] = True
-                else:
-                    twos[at] |= ones[at]
-                    ones[at] = True
-        for piece, bits in twice.items():
-            if bits.any():
-                yield pd.DataFrame({"piece": [piece], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    parts = texts.mapInPandas(seen, "piece long, twice boolean, places binary")
-    found = np.zeros(filter_bits // 8, np.uint8)
-    for piece, bits in parts.repartition("piece").mapInPandas(merged, "piece long, bits binary").toLocalIterator():
-        found[piece * PIECE // 8 : (piece + 1) * PIECE // 8] = np.frombuffer(bits, np.uint8)
-    return found
-
-
 def drop_repeated_lines(
     docs: DataFrame,
     min_documents: int = 10,
@@ -95,15 +47,16 @@ def drop_repeated_lines(
     row of the lowest key. A null or empty text is one empty line and becomes empty. Rows are told
     apart by key and text, so equal rows count each, and lose the same lines.
     """
-    seen_twice = repeated_line_filter(docs.select(text), filter_bits)
+    seen_twice = seen_twice_filter(
+        docs.select(text), lambda texts: _hashes([k for t in texts for k in line_keys(t)]), filter_bits
+    )
 
     @F.pandas_udf("array<struct<line:string,place:int,first:boolean>>")
     def suspects(texts: pd.Series) -> pd.Series:
         found = []
         for value in texts:
             keys = line_keys(value)
-            bits = _bits(_hashes(keys), filter_bits)
-            suspected = ((seen_twice[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
+            suspected = maybe_repeated(_hashes(keys), seen_twice)
             met: set[bytes] = set()
             rows = []
             for place in np.flatnonzero(suspected).tolist():

@@ -12,6 +12,7 @@ from spendlens.llm.language_id import identify_languages
 from spendlens.llm.line_dedup import drop_repeated_lines
 from spendlens.llm.near_duplicates import duplicate_groups
 from spendlens.llm.personal_data import KINDS, find_personal_data
+from spendlens.llm.repeated_passages import remove_repeated_passages
 from spendlens.llm.source_mix import copies_per_document
 from spendlens.llm.url_filter import UrlRule, host_of, judge_urls
 from spendlens.llm.vector_search import nearest_neighbours
@@ -112,3 +113,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     groups = duplicate_groups(docs, words=3, percent=85)
     return groups.select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the strings of 100 bytes that stand earlier in the corpus, as counts and a digest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
