@@ -30,10 +30,11 @@ ANCHOR = 32
 PART, CHUNK = 1 << 20, 1 << 20
 
 
-def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all windows of ``length`` bytes: text number, place and hash of each.
+def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """The anchors of all windows of ``length`` bytes: text number and hash of each, and start and end of its windows.
 
-    Among equal hashes a window takes the first. Long texts are read in parts that overlap.
+    Among equal hashes a window takes the first, so neighbouring windows share an anchor, and every
+    window has one. Long texts are read in parts that overlap.
     """
     found = []
     run: list[tuple[int, int, bytes]] = []
@@ -47,10 +48,10 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
             if len(part) >= length:
                 run.append((number, start, part))
                 size += len(part)
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int), np.empty(0, np.uint64))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (*[np.empty(0, int)] * 3, np.empty(0, np.uint64))
 
 
-def _anchors_of(run: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors_of(run: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(part for _, _, part in run), np.uint8)
     places = np.arange(len(data) - ANCHOR + 1)
     hashes = run_hashes(data, places, places + ANCHOR)
@@ -63,20 +64,38 @@ def _anchors_of(run: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndar
     sizes = np.array([len(part) for _, _, part in run])
     starts = np.cumsum(sizes) - sizes
     inside = np.concatenate([np.arange(s, s + n - length + 1) for s, n in zip(starts, sizes)])
-    at = np.unique(ranked[inside] & np.uint64((1 << 24) - 1)).astype(np.int64)
-    owner = np.searchsorted(starts, at, side="right") - 1
+    anchor = (ranked[inside] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    last = np.append(first[1:], len(anchor)) - 1
+    owner = np.searchsorted(starts, inside[first], side="right") - 1
     numbers, offsets = np.array([(n, o) for n, o, _ in run]).T
-    return numbers[owner], at - starts[owner] + offsets[owner], hashes[at]
+    shift = offsets[owner] - starts[owner]
+    return numbers[owner], inside[first] + shift, inside[last] + shift + length, hashes[anchor[first]]
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Like a stable argsort of numbers from 0; where value and place fit one number, these are sorted, which is faster."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)) >> (63 - bits):
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
-    """Places of ``data`` sorted by the ``length`` or more bytes that follow, as if it began again at its end."""
-    rank, covered = data.astype(np.int64), 1
+    """Places of ``data`` sorted by the ``length`` or more bytes that follow, as if it began again at its end.
+
+    Places are ranked by five bytes first; ranks of neighbouring stretches then double what is compared.
+    """
+    rank, covered = np.zeros(len(data), np.int64), 5
+    for k in range(covered):
+        rank = rank << 8 | np.roll(data, -k)
     while True:
-        rank = np.unique(rank, return_inverse=True)[1].reshape(-1)
+        order = stable_order(rank)
         if covered >= length:
-            return np.argsort(rank, kind="stable")
-        rank = rank * (len(data) + 1) + np.roll(rank, -covered)
+            return order
+        ordered = rank[order]
+        rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
+        rank = rank * len(data) + np.roll(rank, -covered)
         covered *= 2
 
 
@@ -90,15 +109,19 @@ def long_common_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np
     """
     before = data[order - 1]
     previous = np.empty(len(data), np.int64)
-    previous[np.argsort(before, kind="stable")] = np.arange(len(data))
+    previous[stable_order(before.astype(np.int64))] = np.arange(len(data))
     open_rows = np.ones(len(data) + 1, bool)
     open_rows[0] = False
     lows, sizes = np.zeros(1, np.int64), np.array([len(data)])
     for _ in range(length):
+        alone, lows, sizes = lows[sizes == 1], lows[sizes > 1], sizes[sizes > 1]
         interval = np.repeat(np.arange(len(lows)), sizes)
         rows = np.arange(len(interval)) + np.repeat(lows - np.cumsum(sizes) + sizes, sizes)
-        _, first, counts = np.unique(interval * 256 + before[rows], return_index=True, return_counts=True)
-        starts = previous[rows[first]]
+        extended = interval * 256 + before[rows]
+        by_byte = np.argsort(extended, kind="stable")
+        heads = np.flatnonzero(np.diff(extended[by_byte], prepend=-1))
+        starts = previous[np.concatenate([alone, rows[by_byte[heads]]])]
+        counts = np.concatenate([np.ones(len(alone), np.int64), np.diff(heads, append=len(rows))])
         new = open_rows[starts + counts]
         lows, sizes = starts[new], counts[new]
         open_rows[lows + sizes] = False
@@ -196,7 +219,7 @@ def remove_repeated_passages(
     """
 
     def all_hashes(texts: pd.Series) -> np.ndarray:
-        return anchors([t.encode("utf-8", "replace") for t in texts.fillna("")], length)[2]
+        return anchors([t.encode("utf-8", "replace") for t in texts.fillna("")], length)[-1]
 
     seen_twice = seen_twice_filter(docs.select(text), all_hashes, filter_bits)
     kind = docs.schema[key].dataType.simpleString()
@@ -206,11 +229,10 @@ def remove_repeated_passages(
             for first in range(0, len(batch), 200):
                 part = batch.iloc[first : first + 200]
                 texts = [t.encode("utf-8", "replace") for t in part["text"].fillna("")]
-                number, place, code = anchors(texts, length)
-                kept = maybe_repeated(code, seen_twice)
-                number, place, code = number[kept], place[kept], code[kept]
-                start = np.maximum(0, place - length + ANCHOR)
-                cut = [texts[n][s : p + length] for n, s, p in zip(number.tolist(), start.tolist(), place.tolist())]
+                found = anchors(texts, length)
+                repeated = maybe_repeated(found[-1], seen_twice)
+                number, start, end, code = (x[repeated] for x in found)
+                cut = [texts[n][s:e] for n, s, e in zip(number.tolist(), start.tolist(), end.tolist())]
                 yield pd.DataFrame(
                     {"anchor": code.view(np.int64), "key": part["key"].to_numpy()[number], "id": part["id"].to_numpy()[number], "start": start, "stretch": cut}
                 )
