@@ -3,8 +3,8 @@
 Every vector is turned by one random rotation and only the signs of its coordinates are
 kept, with two scalars: its length, and how well the signs point its way. From these the
 inner product with any query can be estimated together with a bound on the error
-(J. Gao and C. Long, RaBitQ, 2024). Vectors whose upper bound reaches the k-th largest
-lower bound are scored again, exactly, on the original vectors.
+(J. Gao and C. Long, RaBitQ, 2024). The vectors with the best estimates are scored exactly, on the
+original vectors, and so is every other whose upper bound reaches the k-th best of these scores.
 """
 
 from __future__ import annotations
@@ -47,32 +47,37 @@ def estimate(
     signs = np.unpackbits(codes, axis=1, count=d).astype(np.float32) * 2 - 1
     guess = (queries.astype(np.float32) @ turn) @ signs.T * (lengths / fit / math.sqrt(d)).astype(np.float32)
     spread = lengths * np.sqrt(np.maximum(1 - fit**2, 0)) / fit * SPAN / math.sqrt(max(d - 1, 1)) + 1e-5 * lengths
-    return guess, np.linalg.norm(queries, axis=1)[:, None] * spread
+    return guess, np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) * spread.astype(np.float32)
 
 
-def exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of matching rows in double precision, summed in the order of the components."""
-    total = np.zeros(len(a))
-    for k in range(a.shape[1]):
-        total += a[:, k].astype(np.float64) * b[:, k]
-    return total
+def exact(a: np.ndarray, b: np.ndarray, of: np.ndarray, at: np.ndarray, step: int = 1 << 15) -> np.ndarray:
+    """Inner products of rows ``of`` of ``a`` with rows ``at`` of ``b``, both double; equal rows give equal results."""
+    parts = [np.einsum("ij,ij->i", a[of[i : i + step]], b[at[i : i + step]]) for i in range(0, len(of), step)]
+    return np.concatenate(parts) if parts else np.empty(0)
 
 
 def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, turn: np.ndarray):
     """Yields the k nearest vectors of each query within one block."""
     codes, lengths, fit = encode(vectors, turn)
+    doubles = vectors.astype(np.float64)
     for start in range(0, len(queries), 128):
-        asked, names = queries[start : start + 128], query_ids[start : start + 128]
+        asked, names = queries[start : start + 128].astype(np.float64), query_ids[start : start + 128]
         guess, error = estimate(codes, lengths, fit, asked, turn)
         own = names[:, None] == ids[None, :]
-        lower = np.where(own, -np.inf, guess - error)
-        least = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
-        of, at = np.nonzero((guess + error >= least[:, None]) & ~own)
-        scores = np.concatenate([exact(asked[of[i : i + 65536]], vectors[at[i : i + 65536]]) for i in range(0, len(of), 65536)] or [np.empty(0)])
+        guess[own] = -np.inf
+        least = np.full(len(asked), -np.inf)
+        if len(ids) > 10 * k:
+            likely = np.argpartition(guess, -10 * k, axis=1)[:, -10 * k :]
+            first = exact(asked, doubles, np.repeat(np.arange(len(asked)), 10 * k), likely.ravel()).reshape(likely.shape)
+            first[np.take_along_axis(own, likely, axis=1)] = -np.inf
+            least = np.partition(first, -k, axis=1)[:, -k]
+        of, at = np.nonzero((guess + error >= least[:, None].astype(np.float32)) & ~own)
+        scores = exact(asked, doubles, of, at)
+        reached = scores >= least[of]
+        of, at, scores = of[reached], at[reached], scores[reached]
         order = np.lexsort((ids[at], -scores, of))
         of, at, scores = of[order], at[order], scores[order]
-        rank = np.arange(len(of)) - np.searchsorted(of, of)
-        near = rank < k
+        near = np.arange(len(of)) - np.searchsorted(of, of) < k
         yield pd.DataFrame({"query_id": names[of[near]], "vec_id": ids[at[near]], "score": scores[near]})
 
 
