@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ def replaced(df: DataFrame, names: Sequence[str], struct: str = "doc") -> DataFr
     return df.select(*[F.col(struct)[f].alias(f) for f in fields], *names)
 
 
-def text_blocks(texts: Sequence[str | None], max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(texts: Iterable[str | None], max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a batch into runs of UTF-8 texts of about ``max_bytes``: (index of the first, texts).
 
     A null text counts as empty. One text is never cut, so a longer one is a run of its own.

@@ -80,7 +80,8 @@ def _text_scores(texts: pd.Series, model: TextModel) -> np.ndarray:
     Every letter takes part in three trigrams, so their sum is divided by three.
     """
     scores = np.zeros((len(texts), len(model.languages) + 1))
-    for first, run in text_blocks(texts.str.lower()):
+    lowered = (t.lower() if isinstance(t, str) else None for t in texts)
+    for first, run in text_blocks(lowered, 1 << 18):
         codes, owner = _trigrams(run)
         found = model.log_likelihood[codes]
         for k in range(scores.shape[1]):
