@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import money_sum, money_total, ratio
-from spendlens.operators.unify import PLATFORMS, lookup_fits_broadcast
+from spendlens.operators.unify import PLATFORMS
 from spendlens.sources.tables import FEED_TABLES, AdTables
 
 
@@ -74,8 +74,6 @@ def unmapped_campaigns(rows: DataFrame, objectives: DataFrame) -> DataFrame:
     """
     per_campaign = rows.groupBy("platform", "campaign_name").agg(F.count(F.lit(1)).alias("rows"))
     names = objectives.select("campaign_name").where(F.col("campaign_name").isNotNull()).distinct()
-    if lookup_fits_broadcast(names):
-        names = F.broadcast(names)
     return per_campaign.join(names, "campaign_name", "left_anti").select("platform", "campaign_name", "rows")
 
 
@@ -173,8 +171,6 @@ def feed_fact_reconciliation(tables: AdTables, fact: DataFrame | None = None) ->
         .groupBy("campaign_name")
         .agg(F.count(F.lit(1)).alias("_entries"))
     )
-    if lookup_fits_broadcast(entries):
-        entries = F.broadcast(entries)
     out = None
     for platform, feed in _feed_keys(tables):
         cost = "spend" if "spend" in feed.columns else "cost"

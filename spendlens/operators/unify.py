@@ -27,10 +27,6 @@ from spendlens.functions.metrics import day_of_week, day_of_week_num, round_half
 from spendlens.sources.schemas import FACT_COLUMNS, TAG_COLUMNS, UNTAGGED_FIELDS
 from spendlens.sources.tables import AdTables
 
-# Lookups up to this many rows are broadcast to every task; above it the
-# join shuffles both sides on the campaign name.
-BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
-
 
 def _common(cost: str, ad_group_id: str, ad_group_name: str) -> dict[str, Column]:
     """Columns every platform fills the same way, given its own column names."""
@@ -147,24 +143,14 @@ def union_platforms(*normalized: DataFrame) -> DataFrame:
     return out
 
 
-def lookup_fits_broadcast(objectives: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> bool:
-    """Check the lookup's row count against the broadcast bound (a one-number action)."""
-    return objectives.limit(max_rows + 1).count() <= max_rows
-
-
-def enrich_objectives(rows: DataFrame, objectives: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def enrich_objectives(rows: DataFrame, objectives: DataFrame) -> DataFrame:
     """Tag rows with objective and funnel stage by exact campaign name (left join).
 
-    ``broadcast=None`` decides by counting the lookup rows against
-    ``BROADCAST_LOOKUP_MAX_ROWS``. Lookup rows with a NULL name can never
-    match, so they are dropped before the join.
+    Spark broadcasts the lookup where its size allows. Lookup rows with a NULL
+    name can never match, so they are dropped before the join.
     """
     lookup = objectives.select("campaign_name", *TAG_COLUMNS).where(F.col("campaign_name").isNotNull())
-    if broadcast is None:
-        broadcast = lookup_fits_broadcast(lookup)
-    right = F.broadcast(lookup) if broadcast else lookup
-    joined = rows.join(right, on="campaign_name", how="left")
-    return joined.select(*FACT_COLUMNS)
+    return rows.join(lookup, on="campaign_name", how="left").select(*FACT_COLUMNS)
 
 
 def unified_rows(tables: AdTables) -> DataFrame:
@@ -176,9 +162,9 @@ def unified_rows(tables: AdTables) -> DataFrame:
     )
 
 
-def unified_ads(tables: AdTables, broadcast: bool | None = None) -> DataFrame:
+def unified_ads(tables: AdTables) -> DataFrame:
     """The whole build: normalize, stack and tag. Lazy; store it with ``replace_table``."""
-    return enrich_objectives(unified_rows(tables), tables.objectives, broadcast=broadcast)
+    return enrich_objectives(unified_rows(tables), tables.objectives)
 
 
 # The fact as one SQL statement over the four input tables, stating the same

@@ -632,7 +632,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream_inputs(spark: SparkSession, tables_dir: str):
     objectives = scan_campaign_objectives(spark, table_path(tables_dir, "campaign_objectives"))
-    return streams.feed_folders_of(tables_dir), objectives
+    return streams.feed_folders_of(spark, tables_dir), objectives
 
 
 def stream_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from spendlens.operators.measures import (
 from spendlens.operators.unify import unified_ads, unified_rows
 from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA
 from spendlens.sources.tables import (
+    is_folder,
     AdTables,
     create_empty_table,
     load_tables,
@@ -67,8 +68,12 @@ def refresh_unified_ads_dates(
     new rows fall in and leaves every other day as stored. A stored day of
     the range that no longer has any feed rows is overwritten with an empty
     day, so no stale rows survive inside the range. Only the distinct days of
-    the range, at most one value per day, ever reach the driver.
+    the range, at most one value per day, ever reach the driver. A fact that
+    a stream still appends to is refused before anything is written, since
+    its progress log would name files that the refresh removes.
     """
+    if is_folder(spark, f"{target.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{target} is written by a stream; refresh a copy that was stored by a batch job")
     inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
     in_range = date_predicate(first_date, last_date)
     stored_days = {r.date for r in read_fact(spark, target).where(in_range).select("date").distinct().collect()}

@@ -36,6 +36,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any file system that Spark reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def scan(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """Read one table with its declared schema; any Spark file format works."""
     reader = spark.read.schema(schema).format(fmt)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlens.functions.metrics import money_sum, money_total, ratio
 from spendlens.operators.unify import PLATFORMS, enrich_objectives, normalize, union_platforms
 from spendlens.sources.schemas import FACT_COLUMNS
-from spendlens.sources.tables import FEED_TABLES, read_fact
+from spendlens.sources.tables import FEED_TABLES, is_folder, read_fact, table_path
 
 FACT_PARTITIONS = ["date"]
 
@@ -44,9 +44,14 @@ class FeedFolder:
     fmt: str = "parquet"
 
 
-def feed_folders_of(tables_dir: str) -> list[FeedFolder]:
-    """The three feeds of a directory of ``<name>.parquet`` tables, each as a stream of its file."""
-    return [FeedFolder(p.table, tables_dir, f"{p.table}.parquet") for p in PLATFORMS]
+def feed_folders_of(spark: SparkSession, tables_dir: str) -> list[FeedFolder]:
+    """The three feeds of a directory of ``<name>.parquet`` tables, each as a stream of its file or part files."""
+    feeds = []
+    for platform in PLATFORMS:
+        path = table_path(tables_dir, platform.table)
+        parts = FeedFolder(platform.table, path)
+        feeds.append(parts if is_folder(spark, path) else FeedFolder(platform.table, tables_dir, f"{platform.table}.parquet"))
+    return feeds
 
 
 def read_feed_stream(
@@ -90,9 +95,13 @@ def start_unified_ads_stream(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start appending fact rows of newly arrived feed files to the stored fact at ``target``."""
-    fact = streaming_fact(spark, feeds, objectives)
+    """Start appending fact rows of newly arrived feed files to the stored fact at ``target``.
+
+    ``max_files_per_trigger`` cuts a backlog into several micro-batches, so a stop repeats only the last.
+    """
+    fact = streaming_fact(spark, feeds, objectives, max_files_per_trigger)
     writer = (
         fact.writeStream.format("parquet")
         .outputMode("append")
@@ -126,13 +135,14 @@ def start_running_totals(
     target: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep exact sums of cost, impressions and conversions per ``keys`` in the state store.
 
     The complete result (one row per key) is rewritten to ``target`` after
     every micro-batch.
     """
-    sums = streaming_fact(spark, feeds, objectives).groupBy(*keys).agg(
+    sums = streaming_fact(spark, feeds, objectives, max_files_per_trigger).groupBy(*keys).agg(
         money_sum("cost").alias("cost"),
         F.sum("impressions").alias("impressions"),
         F.sum("conversions").alias("conversions"),

@@ -5,13 +5,21 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators.reports import daily_spend_trend
 from spendlens.operators.audits import platform_totals
 from spendlens.operators.unify import unified_ads
-from spendlens.sources.tables import AdTables, load_tables
-from spendlens.streaming.feeds import FeedFolder, stream_daily_spend_trend, stream_platform_totals, stream_unified_ads
+from spendlens.plans.jobs import refresh_unified_ads_dates
+from spendlens.sources.tables import AdTables, load_tables, read_fact
+from spendlens.streaming.feeds import (
+    FeedFolder,
+    feed_folders_of,
+    stream_daily_spend_trend,
+    stream_platform_totals,
+    stream_unified_ads,
+)
 from tests.helpers import bag
 
 FEEDS = ("facebook_ads", "google_ads", "tiktok_ads")
@@ -84,3 +92,17 @@ def test_running_totals_take_late_restatements(spark, data_dir, scratch):
     feeds = [FeedFolder(n, f"{scratch}/in/{n}") for n in FEEDS]
     totals = stream_platform_totals(spark, feeds, tables.objectives, f"{scratch}/totals", f"{scratch}/ck-totals")
     assert bag(totals.collect()) == bag(platform_totals(delivered).collect())
+
+
+def test_feeds_in_part_files_give_the_batch_result_and_refuse_a_refresh(spark, data_dir, scratch):
+    tables = load_tables(spark, f"{data_dir}/sf0.001")
+    feeds = {"facebook_ads": tables.facebook, "google_ads": tables.google, "tiktok_ads": tables.tiktok}
+    for name, df in feeds.items():
+        df.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    folders = feed_folders_of(spark, scratch)
+    fact = stream_unified_ads(spark, folders, tables.objectives, f"{scratch}/fact", f"{scratch}/progress")
+    stored = bag(fact.collect())
+    assert stored == bag(unified_ads(tables).collect())
+    with pytest.raises(ValueError, match="stream"):
+        refresh_unified_ads_dates(spark, tables, f"{scratch}/fact", "2025-01-01", "2025-01-02")
+    assert bag(read_fact(spark, f"{scratch}/fact").collect()) == stored

@@ -78,9 +78,16 @@ def test_derived_rates(spark):
 
 def test_broadcast_and_shuffle_joins_agree(spark):
     tables = _tables(spark)
-    a = sorted(map(tuple, unified_ads(tables, broadcast=True).collect()), key=repr)
-    b = sorted(map(tuple, unified_ads(tables, broadcast=False).collect()), key=repr)
-    assert a == b
+    answers, threshold = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for size, join in ((threshold, "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        try:
+            fact = unified_ads(tables)
+            answers.append(sorted(map(tuple, fact.collect()), key=repr))
+            assert join in fact._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert answers[0] == answers[1]
 
 
 def test_grain_duplicates_tell_copies_from_restatements(spark):
