@@ -39,17 +39,14 @@ def passes_luhn(digits: str) -> bool:
 
 def _mail_spans(text: str) -> Iterator[Span]:
     """Mailboxes are read forwards once; one counts if an at sign and a domain follow it."""
-    at = text.find("@")
-    if at < 0:
-        return
-    end = 0
-    while run := MAILBOX.search(text, end):
+    at, end = text.find("@"), 0
+    while at >= 0 and (run := MAILBOX.search(text, end)):
         end = run.end()
         if domain := DOMAIN.match(text, end):
             end = domain.end()
             yield "email", run.start(), end
-        elif text.find("@", end) < 0:
-            return
+        if at < end:
+            at = text.find("@", end)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -58,7 +55,7 @@ def pattern_spans(text: str) -> list[Span]:
         return []
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     spans = [*_mail_spans(text)]
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     spans += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and passes_luhn(d)]
     spans += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
     return spans
@@ -174,7 +171,10 @@ class SkipChainField:
 
 
 def _joined(graph: Graph, texts: list[str], chance: np.ndarray, min_chance: float) -> None:
-    """Add runs of neighbouring tokens with one likely label to the spans, where no pattern found anything."""
+    """Add runs of neighbouring tokens with one likely label to the spans.
+
+    Tokens that a pattern's span touches have its label, so the runs between them touch no span.
+    """
     label = np.where(chance.max(axis=1) >= min_chance, chance.argmax(axis=1), 0)
     linked = {j for _, j in graph.edges[CHAIN]}
     node = 0
@@ -187,7 +187,7 @@ def _joined(graph: Graph, texts: list[str], chance: np.ndarray, min_chance: floa
             body = texts[owner][start:end]
             start += len(body) - len(body.lstrip(".,;:!?\"'[]<>*#$%&"))
             end -= len(body) - len(body.rstrip(".,;:!?\"'[]<>*#$%&"))
-            if start < end and all(end <= s or start >= e for _, s, e in graph.spans[owner]):
+            if start < end:
                 graph.spans[owner].append((KINDS[label[node] - 1], start, end))
         node = last + 1
 
