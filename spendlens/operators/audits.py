@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import money_sum, money_total, ratio
+from spendlens.operators.measures import fact_sums, Sums
 from spendlens.operators.unify import PLATFORMS
 from spendlens.sources.tables import FEED_TABLES, AdTables
 
 
-def rows_by_platform(fact: DataFrame) -> DataFrame:
+def rows_by_platform(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Fact rows per platform, sorted by platform; lookup fan-out shows as extra rows."""
-    return fact.groupBy("platform").agg(F.count(F.lit(1)).alias("rows")).orderBy("platform")
+    return fact.groupBy("platform").agg(sums("_rows").alias("rows")).orderBy("platform")
 
 
-def platform_totals(fact: DataFrame) -> DataFrame:
+def platform_totals(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Cost, impressions, conversions and blended CPA per platform, sorted by platform."""
     return (
         fact.groupBy("platform")
         .agg(
-            money_sum("cost").alias("_cost"),
-            F.sum("impressions").alias("total_impressions"),
-            F.sum("conversions").alias("total_conversions"),
+            sums("_cost"),
+            sums("_impressions").alias("total_impressions"),
+            sums("_conversions").alias("total_conversions"),
         )
         .select(
             "platform",
@@ -55,12 +56,12 @@ def date_coverage(fact: DataFrame) -> DataFrame:
     )
 
 
-def objective_coverage(fact: DataFrame) -> DataFrame:
+def objective_coverage(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Fact rows per campaign name and tags; untagged campaigns sort first."""
     keys = ["campaign_name", "campaign_objective", "funnel_stage"]
     return (
         fact.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(sums("_rows").alias("rows"))
         .orderBy(F.asc_nulls_first("campaign_objective"), F.asc_nulls_first("campaign_name"))
     )
 
@@ -265,14 +266,15 @@ GROUP BY campaign_name HAVING SUM(n) > 1
 """
 
 
-def _feed_union(per_feed) -> str:
+def feed_union_sql(per_feed) -> str:
+    """One SELECT per feed, made by ``per_feed`` from label, table, ad group column and column names, stacked."""
     return "\nUNION ALL\n".join(
         per_feed(p.label, p.table, p.ad_group_id, [f.name for f in FEED_TABLES[p.table].fields])
         for p in PLATFORMS
     )
 
 
-GRAIN_DUPLICATES_SQL = _feed_union(
+GRAIN_DUPLICATES_SQL = feed_union_sql(
     lambda label, table, group_id, cols: f"""
 SELECT '{label}' AS platform, date, campaign_id, {group_id} AS ad_group_id,
        CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) = 1 AS exact_copies
@@ -280,7 +282,7 @@ FROM (SELECT {", ".join(cols)}, COUNT(*) AS n FROM {table} GROUP BY {", ".join(c
 GROUP BY date, campaign_id, {group_id} HAVING SUM(n) > 1"""
 )
 
-CAMPAIGN_NAME_DRIFT_SQL = _feed_union(
+CAMPAIGN_NAME_DRIFT_SQL = feed_union_sql(
     lambda label, table, group_id, cols: f"""
 SELECT '{label}' AS platform, campaign_id,
        CAST(COUNT(DISTINCT campaign_name) AS BIGINT) AS distinct_names,
@@ -290,7 +292,7 @@ HAVING COUNT(DISTINCT campaign_name) > 1 OR COUNT(*) FILTER (WHERE campaign_name
 )
 
 FEED_FACT_RECONCILIATION_SQL = f"""
-WITH feeds AS ({_feed_union(lambda label, table, group_id, cols: f'''
+WITH feeds AS ({feed_union_sql(lambda label, table, group_id, cols: f'''
   SELECT '{label}' AS platform, COUNT(*) AS feed_rows,
          {sql.money("spend" if "spend" in cols else "cost")} AS feed_cost FROM {table}''')}),
 facts AS (SELECT platform, COUNT(*) AS fact_rows, {_COST} AS fact_cost FROM unified_ads GROUP BY platform)

@@ -20,6 +20,8 @@ from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import money_sum, money_total, ratio, round_half_up, safe_div
 from spendlens.operators.measures import (
     CAMPAIGN,
+    fact_sums,
+    Sums,
     cpa_value,
     engagement_partials,
     engagement_value,
@@ -45,8 +47,8 @@ DEFAULT_RECIPIENTS = {"Facebook": 0.5, "Google": 0.5}
 DEFAULT_FRACTIONS = (0.15, 0.20)
 
 
-def _cost_conversions() -> list[Column]:
-    return [money_sum("cost").alias("_cost"), F.sum("conversions").alias("_conversions")]
+def _cost_conversions(sums: Sums) -> list[Column]:
+    return [sums("_cost"), sums("_conversions")]
 
 
 def _platform_sums(platform: str, tag: str) -> list[Column]:
@@ -97,14 +99,14 @@ def budget_reallocation(
     )
 
 
-def platform_efficiency_gap(fact: DataFrame) -> DataFrame:
+def platform_efficiency_gap(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Per platform: spend share, conversions and their rank, CPA, its rank and gap to the cheapest.
 
     ``cpa_gap`` is the platform's CPA over the lowest platform CPA, minus 1,
     in percent. Ranks count platforms strictly better; ties share a rank and
     NULL values come last. The ranking windows see one row per platform.
     """
-    groups = fact.groupBy("platform").agg(*_cost_conversions()).withColumn("_cpa", cpa_value())
+    groups = fact.groupBy("platform").agg(*_cost_conversions(sums)).withColumn("_cpa", cpa_value())
     joined = with_grand_totals(groups, {"_all_cost": F.sum("_cost"), "_min_cpa": F.min("_cpa")})
     everything = Window.partitionBy(F.lit(0))
     return joined.select(
@@ -118,14 +120,14 @@ def platform_efficiency_gap(fact: DataFrame) -> DataFrame:
     )
 
 
-def campaign_outliers(fact: DataFrame) -> DataFrame:
+def campaign_outliers(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Campaigns ranked within their platform by spend share minus conversion share.
 
     The widest positive gap, a campaign taking much more of the platform's
     budget than it returns in conversions, ranks first.
     """
-    # One row per campaign, read twice below: computed once into the shared checkpoint folder.
-    groups = materialize(fact.groupBy(*CAMPAIGN).agg(*_cost_conversions()))
+    # One row per campaign, read several times below: computed once into the shared checkpoint folder.
+    groups = materialize(fact.groupBy(*CAMPAIGN).agg(*_cost_conversions(sums)))
     joined = with_group_totals(
         groups,
         ["platform"],
@@ -141,7 +143,7 @@ def campaign_outliers(fact: DataFrame) -> DataFrame:
         conversion_share.alias("_conversion_share"),
         (spend_share - conversion_share).alias("_gap"),
     )
-    ranked = rank_by(shares, "_gap", partition_by=["platform"], descending=True, name="outlier_rank")
+    ranked = rank_by(shares, "_gap", partition_by=["platform"], descending=True, name="outlier_rank", materialize=False)
     return ranked.select(
         *CAMPAIGN,
         ratio("_cost", "_conversions", 1, 2).alias("blended_cpa"),
@@ -152,7 +154,7 @@ def campaign_outliers(fact: DataFrame) -> DataFrame:
     )
 
 
-def best_campaigns(fact: DataFrame, k: int = 3) -> DataFrame:
+def best_campaigns(fact: DataFrame, k: int = 3, sums: Sums = fact_sums) -> DataFrame:
     """The ``k`` campaigns with the lowest blended CPA, with their Google ROAS and quality score.
 
     Campaigns without a CPA are never chosen; ties go to the lower platform,
@@ -160,7 +162,7 @@ def best_campaigns(fact: DataFrame, k: int = 3) -> DataFrame:
     """
     groups = (
         fact.groupBy(*CAMPAIGN)
-        .agg(*_cost_conversions(), least_platform(), *roas_partials(), *quality_partials())
+        .agg(*_cost_conversions(sums), least_platform(), *roas_partials(sums), *quality_partials(sums))
         .withColumn("_cpa", cpa_value())
         .where(F.col("_cpa").isNotNull())
     )
@@ -175,7 +177,7 @@ def best_campaigns(fact: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def engagement_leaders(fact: DataFrame, k: int = 3) -> DataFrame:
+def engagement_leaders(fact: DataFrame, k: int = 3, sums: Sums = fact_sums) -> DataFrame:
     """The ``k`` TikTok campaigns with the highest social engagement rate, with their CPA.
 
     The rate is the ratio of summed interactions to summed impressions over
@@ -185,7 +187,7 @@ def engagement_leaders(fact: DataFrame, k: int = 3) -> DataFrame:
     groups = (
         fact.where(F.col("platform") == F.lit("TikTok"))
         .groupBy(*CAMPAIGN)
-        .agg(*_cost_conversions(), least_platform(), *engagement_partials())
+        .agg(*_cost_conversions(sums), least_platform(), *engagement_partials(sums))
         .withColumn("_rate", engagement_value())
         .where(F.col("_rate").isNotNull())
     )

@@ -10,14 +10,13 @@ platform, by day or by campaign is one ``groupBy`` with one shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import (
-    exact_mean,
+    mean_of,
     money_sum,
     money_total,
     plain_number,
@@ -26,6 +25,7 @@ from spendlens.functions.metrics import (
     round_half_up,
     safe_div,
 )
+from spendlens.operators.unify import enrich_objectives
 
 KPI_COLUMNS = [
     "total_spend",
@@ -39,71 +39,68 @@ KPI_COLUMNS = [
 ]
 
 
-@dataclass(frozen=True)
-class Sums:
-    """Where the additive sums behind every measure come from.
+#: Gives the aggregate behind a measure by its name. ``fact_sums`` sums fact rows; ``presummed`` adds up
+#: a table made by ``partial_sums``. Money and rates are exact decimals, so both give the same figures.
+Sums = Callable[[str], Column]
 
-    ``FACT_SUMS`` sums fact rows. ``PRESUMMED`` re-sums a table made by
-    ``partial_sums``, whose rows already hold those sums under the same
-    names, so a report can run on a small pre-aggregated table and give the
-    same figures as on the fact: money and rates are exact decimals, so the
-    order of summation never changes a result.
-    """
 
-    cost: Callable[[], Column]
-    impressions: Callable[[], Column]
-    clicks: Callable[[], Column]
-    conversions: Callable[[], Column]
-    ctr_sum: Callable[[], Column]
-    ctr_n: Callable[[], Column]
-    interactions: Callable[[], Column]
-    engaged_impressions: Callable[[], Column]
-
-
-def _social_complete() -> Column:
-    return F.col("likes").isNotNull() & F.col("shares").isNotNull() & F.col("comments").isNotNull()
-
-
-FACT_SUMS = Sums(
-    cost=lambda: money_sum("cost"),
-    impressions=lambda: F.sum("impressions"),
-    clicks=lambda: F.sum("clicks"),
-    conversions=lambda: F.sum("conversions"),
-    ctr_sum=lambda: rate_sum("ctr"),
-    ctr_n=lambda: F.count("ctr"),
-    interactions=lambda: F.sum(F.when(_social_complete(), F.col("likes") + F.col("shares") + F.col("comments"))),
-    engaged_impressions=lambda: F.sum(F.when(_social_complete(), F.col("impressions"))),
-)
+def _with_social(value: str) -> Column:
+    """Sum of ``value`` over the rows that report all three social counters."""
+    complete = F.col("likes").isNotNull() & F.col("shares").isNotNull() & F.col("comments").isNotNull()
+    return F.sum(F.when(complete, F.expr(value)))
+
+
+QUARTERS = (25, 50, 75, 100)
+
+
+def _fact_aggregates() -> dict[str, Column]:
+    return {
+        "_rows": F.count(F.lit(1)),
+        "_cost": money_sum("cost"),
+        "_impressions": F.sum("impressions"),
+        "_clicks": F.sum("clicks"),
+        "_conversions": F.sum("conversions"),
+        "_ctr_sum": rate_sum("ctr"),
+        "_ctr_n": F.count("ctr"),
+        "_roas_sum": rate_sum("roas"),
+        "_roas_n": F.count("roas"),
+        "_quality_sum": rate_sum("quality_score"),
+        "_quality_n": F.count("quality_score"),
+        "_social_sum": rate_sum("social_engagement_rate"),
+        "_social_n": F.count("social_engagement_rate"),
+        "_interactions": _with_social("likes + shares + comments"),
+        "_engaged_impressions": _with_social("impressions"),
+        "_video_views": F.sum("video_views"),
+        **{f"_watched_{q}": F.sum(f"video_watch_{q}") for q in QUARTERS},
+        **{f"_viewed_{q}": F.sum(F.when(F.col(f"video_watch_{q}").isNotNull(), F.col("video_views"))) for q in QUARTERS},
+    }
+
+
+def fact_sums(name: str) -> Column:
+    return _fact_aggregates()[name].alias(name)
 
-SUM_COLUMNS = [
-    "_cost",
-    "_impressions",
-    "_clicks",
-    "_conversions",
-    "_ctr_sum",
-    "_ctr_n",
-    "_interactions",
-    "_engaged_impressions",
-]
 
-PRESUMMED = Sums(*[(lambda name: lambda: F.sum(name))(name) for name in SUM_COLUMNS])
+def presummed(name: str) -> Column:
+    return F.sum(name).alias(name)
 
 
 def partial_sums(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every additive sum per group of ``by``; reports read it back with ``PRESUMMED``."""
-    s = FACT_SUMS
-    sums = [s.cost, s.impressions, s.clicks, s.conversions, s.ctr_sum, s.ctr_n, s.interactions, s.engaged_impressions]
-    return fact.groupBy(*by).agg(*[make().alias(name) for make, name in zip(sums, SUM_COLUMNS)])
+    """Every additive sum per group of ``by``; reports read it back with ``presummed``."""
+    return fact.groupBy(*by).agg(*[total.alias(name) for name, total in _fact_aggregates().items()])
 
 
-def kpi_partials(sums: Sums = FACT_SUMS) -> list[Column]:
+def tagged_sums(rows: DataFrame, objectives: DataFrame, by: Sequence[str] = ("platform",)) -> DataFrame:
+    """Sums of untagged rows per ``by`` and campaign name, tagged afterwards; reports read them with ``presummed``.
+
+    Only one row per group meets the lookup, however many rows a campaign has. A name with several
+    lookup entries has its sums once per entry, as its rows would be.
+    """
+    return enrich_objectives(partial_sums(rows, [*by, "campaign_name"]), objectives)
+
+
+def kpi_partials(sums: Sums = fact_sums) -> list[Column]:
     """Additive sums behind every KPI: exact cost, impressions, clicks, conversions."""
-    return [
-        sums.cost().alias("_cost"),
-        sums.impressions().alias("_impressions"),
-        sums.clicks().alias("_clicks"),
-        sums.conversions().alias("_conversions"),
-    ]
+    return [sums(name) for name in ("_cost", "_impressions", "_clicks", "_conversions")]
 
 
 def cpa_value(cost: str = "_cost", conversions: str = "_conversions") -> Column:
@@ -125,52 +122,52 @@ def kpi_figures() -> list[Column]:
     ]
 
 
-def kpi_summary(fact: DataFrame, by: Sequence[str] = (), sums: Sums = FACT_SUMS) -> DataFrame:
+def kpi_summary(fact: DataFrame, by: Sequence[str] = (), sums: Sums = fact_sums) -> DataFrame:
     """The eight headline figures per group of ``by``; one row over everything when empty."""
     return fact.groupBy(*by).agg(*kpi_partials(sums)).select(*by, *kpi_figures())
 
 
-def _single(fact: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    return kpi_summary(fact, by).select(*by, name)
+def _single(fact: DataFrame, by: Sequence[str], name: str, sums: Sums) -> DataFrame:
+    return kpi_summary(fact, by, sums).select(*by, name)
 
 
-def blended_cpa(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def blended_cpa(fact: DataFrame, by: Sequence[str] = (), sums: Sums = fact_sums) -> DataFrame:
     """Total cost over total conversions, to 2 places; spend without conversions counts."""
-    return _single(fact, by, "blended_cpa")
+    return _single(fact, by, "blended_cpa", sums)
 
 
-def blended_ctr(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def blended_ctr(fact: DataFrame, by: Sequence[str] = (), sums: Sums = fact_sums) -> DataFrame:
     """Total clicks over total impressions, in percent, to 4 places."""
-    return _single(fact, by, "blended_ctr")
+    return _single(fact, by, "blended_ctr", sums)
 
 
-def blended_cvr(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def blended_cvr(fact: DataFrame, by: Sequence[str] = (), sums: Sums = fact_sums) -> DataFrame:
     """Total conversions over total clicks, in percent, to 4 places."""
-    return _single(fact, by, "blended_cvr")
+    return _single(fact, by, "blended_cvr", sums)
 
 
-def blended_cpc(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def blended_cpc(fact: DataFrame, by: Sequence[str] = (), sums: Sums = fact_sums) -> DataFrame:
     """Total cost over total clicks, to 4 places; the platforms' reported CPC is never read."""
-    return _single(fact, by, "blended_cpc")
+    return _single(fact, by, "blended_cpc", sums)
 
 
-def kpi_impressions(fact: DataFrame) -> DataFrame:
+def kpi_impressions(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Total impressions card."""
-    return fact.agg(F.sum("impressions").alias("impressions"))
+    return fact.agg(sums("_impressions").alias("impressions"))
 
 
-def kpi_conversions(fact: DataFrame) -> DataFrame:
+def kpi_conversions(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Total conversions card."""
-    return fact.agg(F.sum("conversions").alias("conversions"))
+    return fact.agg(sums("_conversions").alias("conversions"))
 
 
-def kpi_total_spend(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
+def kpi_total_spend(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Total spend with the number of distinct campaign names and platforms behind it.
 
     Rows are first summed per platform and campaign name, so the distinct
     counts run over one row per campaign instead of one per fact row.
     """
-    per_campaign = fact.groupBy("platform", "campaign_name").agg(sums.cost().alias("_cost"))
+    per_campaign = fact.groupBy("platform", "campaign_name").agg(sums("_cost"))
     return per_campaign.agg(
         money_total(F.sum("_cost")).alias("total_spend"),
         F.count_distinct("campaign_name").alias("campaigns"),
@@ -196,39 +193,33 @@ def _is(platform: str) -> Column:
     return F.col("_least_platform") == F.lit(platform)
 
 
-def roas_partials() -> list[Column]:
-    return [exact_mean("roas", 2).alias("_avg_roas")]
+def roas_partials(sums: Sums = fact_sums) -> list[Column]:
+    return [sums("_roas_sum"), sums("_roas_n")]
 
 
 def roas_columns() -> list[Column]:
     """Google campaigns: mean row ROAS to 2 places and its label; others: NULL and ''."""
-    avg = F.when(_is("Google"), F.col("_avg_roas"))
-    label = F.when(
-        _is("Google"), F.concat(F.lit("ROAS: "), plain_number(F.col("_avg_roas"), 2), F.lit("x"))
-    ).otherwise(F.lit(""))
+    mean = mean_of("_roas_sum", "_roas_n", 2)
+    avg = F.when(_is("Google"), mean)
+    label = F.when(_is("Google"), F.concat(F.lit("ROAS: "), plain_number(mean, 2), F.lit("x"))).otherwise(F.lit(""))
     return [avg.alias("avg_roas"), label.alias("roas_label")]
 
 
-def quality_partials() -> list[Column]:
-    return [exact_mean("quality_score", 0).alias("_avg_qs")]
+def quality_partials(sums: Sums = fact_sums) -> list[Column]:
+    return [sums("_quality_sum"), sums("_quality_n")]
 
 
 def quality_columns() -> list[Column]:
     """Google campaigns: mean quality score to a whole number and its label; others: NULL and ''."""
-    avg = F.when(_is("Google"), F.col("_avg_qs"))
-    label = F.when(
-        _is("Google"),
-        F.concat(F.lit("Quality Score: "), plain_number(F.col("_avg_qs"), 0), F.lit("/10")),
-    ).otherwise(F.lit(""))
+    mean = mean_of("_quality_sum", "_quality_n", 0)
+    avg = F.when(_is("Google"), mean)
+    label = F.when(_is("Google"), F.concat(F.lit("Quality Score: "), plain_number(mean, 0), F.lit("/10"))).otherwise(F.lit(""))
     return [avg.alias("avg_quality_score"), label.alias("quality_score_label")]
 
 
-def engagement_partials(sums: Sums = FACT_SUMS) -> list[Column]:
+def engagement_partials(sums: Sums = fact_sums) -> list[Column]:
     """Sums behind the TikTok social engagement rate, over rows with all three counters."""
-    return [
-        sums.interactions().alias("_interactions"),
-        sums.engaged_impressions().alias("_engaged_impressions"),
-    ]
+    return [sums("_interactions"), sums("_engaged_impressions")]
 
 
 def engagement_value() -> Column:
@@ -240,24 +231,24 @@ def engagement_rate() -> Column:
     return round_half_up(engagement_value(), 4)
 
 
-def roas_label(fact: DataFrame, by: Sequence[str] = CAMPAIGN) -> DataFrame:
+def roas_label(fact: DataFrame, by: Sequence[str] = CAMPAIGN, sums: Sums = fact_sums) -> DataFrame:
     """Per group (a campaign by default), the Google ROAS tooltip: plain mean of row ROAS and ``ROAS: 9.81x``."""
-    return fact.groupBy(*by).agg(least_platform(), *roas_partials()).select(*by, *roas_columns())
+    return fact.groupBy(*by).agg(least_platform(), *roas_partials(sums)).select(*by, *roas_columns())
 
 
-def quality_score_label(fact: DataFrame, by: Sequence[str] = CAMPAIGN) -> DataFrame:
+def quality_score_label(fact: DataFrame, by: Sequence[str] = CAMPAIGN, sums: Sums = fact_sums) -> DataFrame:
     """Per group (a campaign by default), the Google quality score tooltip: ``Quality Score: 9/10``."""
-    return fact.groupBy(*by).agg(least_platform(), *quality_partials()).select(*by, *quality_columns())
+    return fact.groupBy(*by).agg(least_platform(), *quality_partials(sums)).select(*by, *quality_columns())
 
 
-def tiktok_engagement(fact: DataFrame, by: Sequence[str] = CAMPAIGN) -> DataFrame:
+def tiktok_engagement(fact: DataFrame, by: Sequence[str] = CAMPAIGN, sums: Sums = fact_sums) -> DataFrame:
     """Per group (a campaign by default), TikTok engagement as a ratio of sums and as a plain mean of row rates."""
     return fact.groupBy(*by).agg(
-        least_platform(), *engagement_partials(), exact_mean("social_engagement_rate", 4).alias("_avg_ser")
+        least_platform(), *engagement_partials(sums), sums("_social_sum"), sums("_social_n")
     ).select(
         *by,
         engagement_rate().alias("tiktok_engagement_rate"),
-        F.when(_is("TikTok"), F.col("_avg_ser")).alias("avg_social_engagement_rate"),
+        F.when(_is("TikTok"), mean_of("_social_sum", "_social_n", 4)).alias("avg_social_engagement_rate"),
     )
 
 

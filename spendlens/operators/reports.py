@@ -2,8 +2,8 @@
 
 Every sheet aggregates the fact first and only then compares groups. Shares
 and reference lines come from totals computed over the already aggregated
-groups and joined back on a constant key, so no step ever gathers fact rows,
-or a large number of groups, into a single task. Rankings over campaigns use
+groups: a window over the few groups of platforms, objectives or weekdays, so
+no step ever gathers fact rows into a single task. Rankings over campaigns use
 ``rank_by``, which spreads the sort over the cluster.
 """
 
@@ -18,18 +18,17 @@ from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import (
     day_order,
     mean_of,
-    money_sum,
     money_total,
-    rate_sum,
     ratio,
     round_half_up,
     safe_div,
 )
 from spendlens.operators.measures import (
     CAMPAIGN,
-    FACT_SUMS,
+    fact_sums,
     KPI_COLUMNS,
     KPI_SUMMARY_SQL,
+    QUARTERS,
     Sums,
     cpa_value,
     engagement_partials,
@@ -58,19 +57,19 @@ def with_group_totals(groups: DataFrame, by: Sequence[str], totals: Sequence[Col
     return groups.join(F.broadcast(per), list(by), "left")
 
 
-def daily_spend_trend(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
+def daily_spend_trend(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Cost per day and platform; days without rows stay absent, never zero-filled."""
     return (
         fact.groupBy("date", "platform")
-        .agg(sums.cost().alias("_cost"))
+        .agg(sums("_cost"))
         .select("date", "platform", money_total("_cost").alias("total_cost"))
         .orderBy("date", "platform")
     )
 
 
-def spend_allocation(fact: DataFrame, by: Sequence[str], sums: Sums = FACT_SUMS) -> DataFrame:
+def spend_allocation(fact: DataFrame, by: Sequence[str], sums: Sums = fact_sums) -> DataFrame:
     """Cost per group of ``by`` and its percentage of all cost, from unrounded sums."""
-    groups = fact.groupBy(*by).agg(sums.cost().alias("_cost"))
+    groups = fact.groupBy(*by).agg(sums("_cost"))
     joined = with_grand_totals(groups, {"_all_cost": F.sum("_cost")})
     return joined.select(
         *by,
@@ -79,19 +78,19 @@ def spend_allocation(fact: DataFrame, by: Sequence[str], sums: Sums = FACT_SUMS)
     )
 
 
-def budget_allocation(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
+def budget_allocation(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Each platform's percentage of total spend."""
     return spend_allocation(fact, ["platform"], sums)
 
 
-def objective_spend_allocation(fact: DataFrame) -> DataFrame:
+def objective_spend_allocation(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Each campaign objective's percentage of total spend, untagged spend as its own group."""
-    return spend_allocation(fact, ["campaign_objective"])
+    return spend_allocation(fact, ["campaign_objective"], sums)
 
 
-def cpa_by_platform(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
+def cpa_by_platform(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Spend and blended CPA per platform beside the CPA over all rows."""
-    groups = fact.groupBy("platform").agg(sums.cost().alias("_cost"), sums.conversions().alias("_conversions"))
+    groups = fact.groupBy("platform").agg(sums("_cost"), sums("_conversions"))
     joined = with_grand_totals(groups, {"_all_cost": F.sum("_cost"), "_all_conversions": F.sum("_conversions")})
     return joined.select(
         "platform",
@@ -101,11 +100,11 @@ def cpa_by_platform(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     )
 
 
-def blended_cpm_by_platform(fact: DataFrame) -> DataFrame:
+def blended_cpm_by_platform(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Spend, impressions and cost per thousand impressions per platform, as a ratio of sums."""
     return (
         fact.groupBy("platform")
-        .agg(money_sum("cost").alias("_cost"), F.sum("impressions").alias("impressions"))
+        .agg(sums("_cost"), sums("_impressions").alias("impressions"))
         .orderBy("platform")
         .select(
             "platform",
@@ -140,19 +139,19 @@ def video_view_rate_by_platform(fact: DataFrame) -> DataFrame:
     )
 
 
-def campaign_summary(fact: DataFrame) -> DataFrame:
+def campaign_summary(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Every campaign with its tags and blended CPA, cheapest first, undefined CPA last."""
     keys = ["campaign_name", "platform", "campaign_objective", "funnel_stage"]
     return (
         fact.groupBy(*keys)
-        .agg(money_sum("cost").alias("_cost"), F.sum("conversions").alias("_conversions"))
+        .agg(sums("_cost"), sums("_conversions"))
         .withColumn("_cpa", cpa_value())
         .orderBy(F.asc_nulls_last("_cpa"))
         .select(*keys, ratio("_cost", "_conversions", 1, 2).alias("blended_cpa"))
     )
 
 
-def campaign_cpa_ranking(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
+def campaign_cpa_ranking(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """All campaigns ranked by unrounded blended CPA (ties share a rank, undefined CPA last).
 
     TikTok campaigns carry their social engagement rate beside the rank.
@@ -160,8 +159,8 @@ def campaign_cpa_ranking(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     groups = (
         fact.groupBy(*CAMPAIGN)
         .agg(
-            sums.cost().alias("_cost"),
-            sums.conversions().alias("_conversions"),
+            sums("_cost"),
+            sums("_conversions"),
             least_platform(),
             *engagement_partials(sums),
         )
@@ -176,16 +175,16 @@ def campaign_cpa_ranking(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     )
 
 
-def _ctr_partials(sums: Sums = FACT_SUMS) -> list[Column]:
+def _ctr_partials(sums: Sums = fact_sums) -> list[Column]:
     return [
-        sums.clicks().alias("_clicks"),
-        sums.impressions().alias("_impressions"),
-        sums.ctr_sum().alias("_ctr_sum"),
-        sums.ctr_n().alias("_ctr_n"),
+        sums("_clicks"),
+        sums("_impressions"),
+        sums("_ctr_sum"),
+        sums("_ctr_n"),
     ]
 
 
-def ctr_by_day_of_week(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
+def ctr_by_day_of_week(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """CTR per weekday, Monday first, as a plain mean of row CTR and blended, with the overall line."""
     days = fact.groupBy("day_of_week_num", "day_of_week").agg(*_ctr_partials(sums))
     joined = with_grand_totals(
@@ -207,11 +206,11 @@ def ctr_by_day_of_week(fact: DataFrame, sums: Sums = FACT_SUMS) -> DataFrame:
     ).orderBy("day_order")
 
 
-def ctr_by_day_of_week_by_platform(fact: DataFrame) -> DataFrame:
+def ctr_by_day_of_week_by_platform(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """CTR per platform and weekday, Monday first, as a plain mean of row CTR and blended."""
     return (
         fact.groupBy("platform", "day_of_week_num", "day_of_week")
-        .agg(*_ctr_partials())
+        .agg(*_ctr_partials(sums))
         .select(
             "platform",
             day_order("day_of_week_num").alias("day_order"),
@@ -248,7 +247,7 @@ def objective_scorecard(
     fact: DataFrame,
     selected: str = "Conversion",
     highlights: dict[str, list[str]] | None = None,
-    sums: Sums = FACT_SUMS,
+    sums: Sums = fact_sums,
 ) -> DataFrame:
     """The seven KPI cards as rows, flagging the cards that matter for ``selected``.
 
@@ -286,35 +285,27 @@ def weekend_ctr_lift(fact: DataFrame, by: Sequence[str] = ("platform",)) -> Data
     )
 
 
-def video_completion_by_campaign(fact: DataFrame) -> DataFrame:
+def video_completion_by_campaign(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Blended watch-through rates of TikTok campaigns at each quarter of the video.
 
     Each quarter's rate divides its watch count by the views of the rows that
     report that quarter, so a missing counter does not dilute the rate.
     """
-    quarters = (25, 50, 75, 100)
-    sums = (
+    campaigns = (
         fact.where(F.col("platform") == F.lit("TikTok"))
         .groupBy("campaign_name")
-        .agg(
-            F.sum("video_views").alias("video_views"),
-            *[F.sum(f"video_watch_{q}").alias(f"_w{q}") for q in quarters],
-            *[
-                F.sum(F.when(F.col(f"video_watch_{q}").isNotNull(), F.col("video_views"))).alias(f"_v{q}")
-                for q in quarters
-            ],
-        )
+        .agg(sums("_video_views"), *[sums(f"_{kind}_{q}") for kind in ("watched", "viewed") for q in QUARTERS])
     )
-    return sums.select(
+    return campaigns.select(
         "campaign_name",
-        "video_views",
-        *[ratio(f"_w{q}", f"_v{q}", 100, 4).alias(f"watch_{q}_rate") for q in quarters],
+        F.col("_video_views").alias("video_views"),
+        *[ratio(f"_watched_{q}", f"_viewed_{q}", 100, 4).alias(f"watch_{q}_rate") for q in QUARTERS],
     )
 
 
-def kpi_report(fact: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def kpi_report(fact: DataFrame, by: Sequence[str], order: Sequence[str] = (), sums: Sums = fact_sums) -> DataFrame:
     """The eight headline figures per group, optionally sorted."""
-    out = kpi_summary(fact, by)
+    out = kpi_summary(fact, by, sums)
     return out.orderBy(*order) if order else out
 
 
@@ -427,7 +418,7 @@ SELECT campaign_name, CAST(SUM(video_views) AS BIGINT) AS video_views,
     f'''
        {sql.ratio(f"SUM(video_watch_{q})", f"SUM(CASE WHEN video_watch_{q} IS NOT NULL THEN video_views END)", 100, 4)}
          AS watch_{q}_rate'''
-    for q in (25, 50, 75, 100)
+    for q in QUARTERS
 )}
 FROM unified_ads WHERE platform = 'TikTok' GROUP BY campaign_name
 """

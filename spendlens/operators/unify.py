@@ -8,9 +8,9 @@ repeated and restated deliveries included.
 
 Tagging is a left equi-join on the exact campaign name. Unmatched and NULL
 names keep one row with NULL tags; a name with several lookup entries yields
-one row per entry. The lookup is broadcast only after its row count has been
-checked against a bound; larger lookups go through a shuffle join, where
-adaptive execution splits the partitions of very large campaigns.
+one row per entry. Spark broadcasts the lookup or shuffles both sides by its
+size. Reports sum rows per campaign before tagging them (``tagged_sums``), so
+a very large campaign never meets the lookup row by row.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import sqltext as sql
 from spendlens.functions import metrics as m
 from spendlens.functions.metrics import day_of_week, day_of_week_num, round_half_up
-from spendlens.sources.schemas import FACT_COLUMNS, TAG_COLUMNS, UNTAGGED_FIELDS
+from spendlens.sources.schemas import TAG_COLUMNS, UNTAGGED_FIELDS
 from spendlens.sources.tables import AdTables
 
 
@@ -144,13 +144,13 @@ def union_platforms(*normalized: DataFrame) -> DataFrame:
 
 
 def enrich_objectives(rows: DataFrame, objectives: DataFrame) -> DataFrame:
-    """Tag rows with objective and funnel stage by exact campaign name (left join).
+    """Tag rows, or sums per campaign, with objective and funnel stage by exact campaign name (left join).
 
     Spark broadcasts the lookup where its size allows. Lookup rows with a NULL
     name can never match, so they are dropped before the join.
     """
     lookup = objectives.select("campaign_name", *TAG_COLUMNS).where(F.col("campaign_name").isNotNull())
-    return rows.join(lookup, on="campaign_name", how="left").select(*FACT_COLUMNS)
+    return rows.join(lookup, on="campaign_name", how="left").select(*rows.columns, *TAG_COLUMNS)
 
 
 def unified_rows(tables: AdTables) -> DataFrame:

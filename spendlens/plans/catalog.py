@@ -13,10 +13,13 @@ selections; the operator functions in ``spendlens.operators`` take any.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions import sqltext as sql
-from spendlens.operators import audits, insights, measures, reports
+from spendlens.operators import audits, campaigns, insights, measures, reports
 from spendlens.operators.filters import (
     FilterSelection,
     apply_filters as _apply_filters,
@@ -26,7 +29,8 @@ from spendlens.operators.filters import (
     filter_platform as _filter_platform,
     selection_sql,
 )
-from spendlens.operators.unify import UNIFIED_ADS_SQL, unified_ads
+from spendlens.operators.measures import presummed
+from spendlens.operators.unify import UNIFIED_ADS_SQL, unified_ads, unified_rows
 from spendlens.plans import jobs
 from spendlens.sources.tables import load_tables, new_run_dir, scan_campaign_objectives, table_path
 from spendlens.streaming import feeds as streams
@@ -37,32 +41,46 @@ def fact_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unified_ads(load_tables(spark, tables_dir))
 
 
+def campaign_sums(
+    spark: SparkSession, tables_dir: str, by: Sequence[str] = ("platform",), selection: FilterSelection = FilterSelection()
+) -> DataFrame:
+    """Sums of the fact rows that ``selection`` keeps, per ``by``, campaign name and tags, as a lazy plan.
+
+    Days and platforms are filtered before summing, tags after the lookup join. Reports read the
+    sums with ``presummed`` and give the same figures as on the fact.
+    """
+    tables = load_tables(spark, tables_dir)
+    rows = _apply_filters(unified_rows(tables), replace(selection, objectives="All", stages="All"))
+    tags = FilterSelection(objectives=selection.objectives, stages=selection.stages)
+    return _apply_filters(measures.tagged_sums(rows, tables.objectives, by), tags)
+
+
 # Validation reports and merge audits.
 
 
 def rows_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.rows_by_platform(fact_of(spark, tables_dir))
+    return audits.rows_by_platform(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 ROWS_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.ROWS_BY_PLATFORM_SQL)
 
 
 def platform_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.platform_totals(fact_of(spark, tables_dir))
+    return audits.platform_totals(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 PLATFORM_TOTALS_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.PLATFORM_TOTALS_SQL)
 
 
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.date_coverage(fact_of(spark, tables_dir))
+    return audits.date_coverage(unified_rows(load_tables(spark, tables_dir)))
 
 
 DATE_COVERAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.DATE_COVERAGE_SQL)
 
 
 def objective_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.objective_coverage(fact_of(spark, tables_dir))
+    return audits.objective_coverage(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 OBJECTIVE_COVERAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.OBJECTIVE_COVERAGE_SQL)
@@ -70,7 +88,7 @@ OBJECTIVE_COVERAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.OBJECTIVE_COVERAG
 
 def unmapped_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_tables(spark, tables_dir)
-    return audits.unmapped_campaigns(unified_ads(tables), tables.objectives)
+    return audits.unmapped_campaigns(unified_rows(tables), tables.objectives)
 
 
 UNMAPPED_CAMPAIGNS_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.UNMAPPED_CAMPAIGNS_SQL)
@@ -105,91 +123,91 @@ CAMPAIGN_NAME_DRIFT_SQL = audits.CAMPAIGN_NAME_DRIFT_SQL
 
 
 def approx_campaign_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.approx_campaign_count(fact_of(spark, tables_dir))
+    return audits.approx_campaign_count(unified_rows(load_tables(spark, tables_dir)))
 
 
 # KPI cards and blended measures.
 
 
 def kpi_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_total_spend(fact_of(spark, tables_dir))
+    return measures.kpi_total_spend(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 KPI_TOTAL_SPEND_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_TOTAL_SPEND_SQL)
 
 
 def kpi_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_impressions(fact_of(spark, tables_dir))
+    return measures.kpi_impressions(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 KPI_IMPRESSIONS_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_IMPRESSIONS_SQL)
 
 
 def kpi_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_conversions(fact_of(spark, tables_dir))
+    return measures.kpi_conversions(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 KPI_CONVERSIONS_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_CONVERSIONS_SQL)
 
 
 def blended_cpa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.blended_cpa(fact_of(spark, tables_dir))
+    return measures.blended_cpa(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BLENDED_CPA_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CPA_SQL)
 
 
 def blended_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.blended_ctr(fact_of(spark, tables_dir))
+    return measures.blended_ctr(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BLENDED_CTR_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CTR_SQL)
 
 
 def blended_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.blended_cvr(fact_of(spark, tables_dir))
+    return measures.blended_cvr(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BLENDED_CVR_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CVR_SQL)
 
 
 def blended_cpc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.blended_cpc(fact_of(spark, tables_dir))
+    return measures.blended_cpc(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BLENDED_CPC_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.BLENDED_CPC_SQL)
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir))
+    return measures.kpi_summary(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 KPI_SUMMARY_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.KPI_SUMMARY_SQL)
 
 
 def objective_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.objective_scorecard(fact_of(spark, tables_dir), "Conversion")
+    return reports.objective_scorecard(campaign_sums(spark, tables_dir), "Conversion", sums=presummed)
 
 
 OBJECTIVE_SCORECARD_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.OBJECTIVE_SCORECARD_SQL)
 
 
 def roas_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.roas_label(fact_of(spark, tables_dir))
+    return measures.roas_label(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 ROAS_LABEL_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.ROAS_LABEL_SQL)
 
 
 def quality_score_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.quality_score_label(fact_of(spark, tables_dir))
+    return measures.quality_score_label(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 QUALITY_SCORE_LABEL_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.QUALITY_SCORE_LABEL_SQL)
 
 
 def tiktok_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.tiktok_engagement(fact_of(spark, tables_dir))
+    return measures.tiktok_engagement(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 TIKTOK_ENGAGEMENT_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.TIKTOK_ENGAGEMENT_SQL)
@@ -199,65 +217,63 @@ TIKTOK_ENGAGEMENT_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.TIKTOK_ENGAGEMEN
 
 
 def kpi_summary_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir), ["platform"])
+    return measures.kpi_summary(campaign_sums(spark, tables_dir), ["platform"], presummed)
 
 
 KPI_SUMMARY_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["platform"]))
 
 
 def kpi_summary_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir), ["platform", "campaign_name"])
+    return measures.kpi_summary(campaign_sums(spark, tables_dir), ["platform", "campaign_name"], presummed)
 
 
 KPI_SUMMARY_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["platform", "campaign_name"]))
 
 
 def kpi_summary_by_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir), ["campaign_objective"])
+    return measures.kpi_summary(campaign_sums(spark, tables_dir), ["campaign_objective"], presummed)
 
 
 KPI_SUMMARY_BY_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["campaign_objective"]))
 
 
 def kpi_summary_by_funnel_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir), ["funnel_stage"])
+    return measures.kpi_summary(campaign_sums(spark, tables_dir), ["funnel_stage"], presummed)
 
 
 KPI_SUMMARY_BY_FUNNEL_STAGE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["funnel_stage"]))
 
 
 def kpi_summary_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.kpi_report(fact_of(spark, tables_dir), ["date"], ["date"])
+    return reports.kpi_report(campaign_sums(spark, tables_dir, ["date"]), ["date"], ["date"], presummed)
 
 
 KPI_SUMMARY_BY_DATE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["date"], ["date"]))
 
 
 def kpi_summary_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir), ["day_of_week_num", "day_of_week"])
+    return measures.kpi_summary(campaign_sums(spark, tables_dir, ["day_of_week_num", "day_of_week"]), ["day_of_week_num", "day_of_week"], presummed)
 
 
 KPI_SUMMARY_BY_DAY_OF_WEEK_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["day_of_week_num", "day_of_week"]))
 
 
 def kpi_summary_by_platform_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(
-        fact_of(spark, tables_dir), ["platform", "campaign_objective", "funnel_stage"]
-    )
+    return measures.kpi_summary(campaign_sums(spark, tables_dir), ["platform", "campaign_objective", "funnel_stage"], presummed)
 
 
 KPI_SUMMARY_BY_PLATFORM_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["platform", "campaign_objective", "funnel_stage"]))
 
 
 def daily_kpi_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.kpi_report(fact_of(spark, tables_dir), ["date", "platform"], ["date", "platform"])
+    return reports.kpi_report(campaign_sums(spark, tables_dir, ["date", "platform"]), ["date", "platform"], ["date", "platform"], presummed)
 
 
 DAILY_KPI_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["date", "platform"], ["date", "platform"]))
 
 
 def daily_kpi_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(fact_of(spark, tables_dir), ["date", "platform", "campaign_name"])
+    return measures.kpi_summary(campaign_sums(spark, tables_dir, ["date", "platform"]), ["date", "platform", "campaign_name"], presummed)
 
 
 DAILY_KPI_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_sql(["date", "platform", "campaign_name"]))
@@ -267,42 +283,42 @@ DAILY_KPI_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, measures.kpi_summary_
 
 
 def daily_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_spend_trend(fact_of(spark, tables_dir))
+    return reports.daily_spend_trend(campaign_sums(spark, tables_dir, ["date", "platform"]), presummed)
 
 
 DAILY_SPEND_TREND_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.DAILY_SPEND_TREND_SQL)
 
 
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.campaign_summary(fact_of(spark, tables_dir))
+    return reports.campaign_summary(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 CAMPAIGN_SUMMARY_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CAMPAIGN_SUMMARY_SQL)
 
 
 def budget_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.budget_allocation(fact_of(spark, tables_dir))
+    return reports.budget_allocation(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BUDGET_ALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.BUDGET_ALLOCATION_SQL)
 
 
 def objective_spend_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.objective_spend_allocation(fact_of(spark, tables_dir))
+    return reports.objective_spend_allocation(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 OBJECTIVE_SPEND_ALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.OBJECTIVE_SPEND_ALLOCATION_SQL)
 
 
 def cpa_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cpa_by_platform(fact_of(spark, tables_dir))
+    return reports.cpa_by_platform(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 CPA_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CPA_BY_PLATFORM_SQL)
 
 
 def blended_cpm_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.blended_cpm_by_platform(fact_of(spark, tables_dir))
+    return reports.blended_cpm_by_platform(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BLENDED_CPM_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.BLENDED_CPM_BY_PLATFORM_SQL)
@@ -316,28 +332,28 @@ VIDEO_VIEW_RATE_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.VIDEO_V
 
 
 def campaign_cpa_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.campaign_cpa_ranking(fact_of(spark, tables_dir))
+    return reports.campaign_cpa_ranking(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 CAMPAIGN_CPA_RANKING_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CAMPAIGN_CPA_RANKING_SQL)
 
 
 def ctr_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ctr_by_day_of_week(fact_of(spark, tables_dir))
+    return reports.ctr_by_day_of_week(campaign_sums(spark, tables_dir, ["day_of_week_num", "day_of_week"]), presummed)
 
 
 CTR_BY_DAY_OF_WEEK_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CTR_BY_DAY_OF_WEEK_SQL)
 
 
 def ctr_by_day_of_week_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ctr_by_day_of_week_by_platform(fact_of(spark, tables_dir))
+    return reports.ctr_by_day_of_week_by_platform(campaign_sums(spark, tables_dir, ["platform", "day_of_week_num", "day_of_week"]), presummed)
 
 
 CTR_BY_DAY_OF_WEEK_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.CTR_BY_DAY_OF_WEEK_BY_PLATFORM_SQL)
 
 
 def video_completion_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.video_completion_by_campaign(fact_of(spark, tables_dir))
+    return reports.video_completion_by_campaign(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 VIDEO_COMPLETION_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.VIDEO_COMPLETION_BY_CAMPAIGN_SQL)
@@ -368,33 +384,71 @@ BUDGET_REALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.BUDGET_REALLOC
 
 
 def platform_efficiency_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.platform_efficiency_gap(fact_of(spark, tables_dir))
+    return insights.platform_efficiency_gap(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 PLATFORM_EFFICIENCY_GAP_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.PLATFORM_EFFICIENCY_GAP_SQL)
 
 
 def campaign_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.campaign_outliers(fact_of(spark, tables_dir))
+    return insights.campaign_outliers(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 CAMPAIGN_OUTLIERS_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.CAMPAIGN_OUTLIERS_SQL)
 
 
 def best_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.best_campaigns(fact_of(spark, tables_dir), k=3)
+    return insights.best_campaigns(campaign_sums(spark, tables_dir), k=3, sums=presummed)
 
 
 BEST_CAMPAIGNS_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.BEST_CAMPAIGNS_SQL)
 
 
 def engagement_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.engagement_leaders(fact_of(spark, tables_dir), k=3)
+    return insights.engagement_leaders(campaign_sums(spark, tables_dir), k=3, sums=presummed)
 
 
 ENGAGEMENT_LEADERS_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.ENGAGEMENT_LEADERS_SQL)
 
 
+# Budget decisions per campaign.
+
+
+def daily_pacing_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.daily_pacing_by_campaign(campaign_sums(spark, tables_dir, ["date", "platform"]), presummed)
+
+
+DAILY_PACING_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, campaigns.DAILY_PACING_BY_CAMPAIGN_SQL)
+
+
+def search_impression_share_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.search_impression_share_by_campaign(load_tables(spark, tables_dir).google)
+
+
+SEARCH_IMPRESSION_SHARE_BY_CAMPAIGN_SQL = campaigns.SEARCH_IMPRESSION_SHARE_BY_CAMPAIGN_SQL
+
+
+def reach_frequency_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.reach_frequency_by_campaign(load_tables(spark, tables_dir).facebook)
+
+
+REACH_FREQUENCY_BY_CAMPAIGN_SQL = campaigns.REACH_FREQUENCY_BY_CAMPAIGN_SQL
+
+
+def marginal_conversions_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.marginal_conversions_by_campaign(unified_rows(load_tables(spark, tables_dir)))
+
+
+MARGINAL_CONVERSIONS_BY_CAMPAIGN_SQL = campaigns.MARGINAL_CONVERSIONS_BY_CAMPAIGN_SQL
+
+
+def wasted_spend_by_ad_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.wasted_spend_by_ad_group(unified_rows(load_tables(spark, tables_dir)))
+
+
+WASTED_SPEND_BY_AD_GROUP_SQL = campaigns.WASTED_SPEND_BY_AD_GROUP_SQL
+
+
 # Filters and filtered sheets.
 
 FEBRUARY = ("2025-02-01", "2025-02-28")
@@ -449,47 +503,45 @@ def apply_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 APPLY_FILTERS_SQL = _filtered_sql(APPLY_FILTERS_SELECTION, "SELECT * FROM unified_ads")
 
 
-def _kept(spark: SparkSession, tables_dir: str, selection: FilterSelection) -> DataFrame:
-    return _apply_filters(fact_of(spark, tables_dir), selection)
-
-
 def filtered_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measures.kpi_summary(_kept(spark, tables_dir, FILTERED_KPI_SUMMARY_SELECTION))
+    return measures.kpi_summary(campaign_sums(spark, tables_dir, ["platform"], FILTERED_KPI_SUMMARY_SELECTION), sums=presummed)
 
 
 FILTERED_KPI_SUMMARY_SQL = _filtered_sql(FILTERED_KPI_SUMMARY_SELECTION, measures.KPI_SUMMARY_SQL)
 
 
 def filtered_budget_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.budget_allocation(_kept(spark, tables_dir, FILTERED_BUDGET_ALLOCATION_SELECTION))
+    return reports.budget_allocation(campaign_sums(spark, tables_dir, ["platform"], FILTERED_BUDGET_ALLOCATION_SELECTION), sums=presummed)
 
 
 FILTERED_BUDGET_ALLOCATION_SQL = _filtered_sql(FILTERED_BUDGET_ALLOCATION_SELECTION, reports.BUDGET_ALLOCATION_SQL)
 
 
 def filtered_campaign_cpa_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.campaign_cpa_ranking(_kept(spark, tables_dir, FILTERED_CAMPAIGN_CPA_RANKING_SELECTION))
+    return reports.campaign_cpa_ranking(campaign_sums(spark, tables_dir, ["platform"], FILTERED_CAMPAIGN_CPA_RANKING_SELECTION), sums=presummed)
 
 
 FILTERED_CAMPAIGN_CPA_RANKING_SQL = _filtered_sql(FILTERED_CAMPAIGN_CPA_RANKING_SELECTION, reports.CAMPAIGN_CPA_RANKING_SQL)
 
 
 def filtered_ctr_by_day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ctr_by_day_of_week(_kept(spark, tables_dir, FILTERED_CTR_BY_DAY_OF_WEEK_SELECTION))
+    return reports.ctr_by_day_of_week(campaign_sums(spark, tables_dir, ["day_of_week_num", "day_of_week"], FILTERED_CTR_BY_DAY_OF_WEEK_SELECTION), sums=presummed)
 
 
 FILTERED_CTR_BY_DAY_OF_WEEK_SQL = _filtered_sql(FILTERED_CTR_BY_DAY_OF_WEEK_SELECTION, reports.CTR_BY_DAY_OF_WEEK_SQL)
 
 
 def filtered_daily_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_spend_trend(_kept(spark, tables_dir, FILTERED_DAILY_SPEND_TREND_SELECTION))
+    return reports.daily_spend_trend(campaign_sums(spark, tables_dir, ["date", "platform"], FILTERED_DAILY_SPEND_TREND_SELECTION), sums=presummed)
 
 
 FILTERED_DAILY_SPEND_TREND_SQL = _filtered_sql(FILTERED_DAILY_SPEND_TREND_SELECTION, reports.DAILY_SPEND_TREND_SQL)
 
 
 def filtered_objective_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.objective_scorecard(_kept(spark, tables_dir, FILTERED_OBJECTIVE_SCORECARD_SELECTION), "Traffic")
+    return reports.objective_scorecard(
+        campaign_sums(spark, tables_dir, ["platform"], FILTERED_OBJECTIVE_SCORECARD_SELECTION), "Traffic", sums=presummed
+    )
 
 
 FILTERED_OBJECTIVE_SCORECARD_SQL = _filtered_sql(FILTERED_OBJECTIVE_SCORECARD_SELECTION, reports.objective_scorecard_sql("Traffic"))
@@ -619,12 +671,10 @@ def validate_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = new_run_dir(spark, "unified_ads")
-    fact = jobs.build_unified_ads(spark, tables_dir, target)
     context = jobs.DashboardContext(
         FilterSelection("2025-01-01", "2025-03-31", "All", "All", "All"), "Conversion"
     )
-    return jobs.dashboard_refresh(spark, fact, context, new_run_dir(spark, "dashboard"))
+    return jobs.dashboard_refresh(spark, fact_of(spark, tables_dir), context, new_run_dir(spark, "dashboard"))
 
 
 # Streaming jobs over the feed files of ``tables_dir``.

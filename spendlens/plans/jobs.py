@@ -1,6 +1,6 @@
 """Stored-table jobs: build, refresh a range of days, load the lookup, validate, refresh sheets.
 
-Jobs are the only place that runs Spark actions. Each writes with the
+Each job writes with the
 DataFrame writer and returns what it stored, read back, so a caller sees
 the table exactly as later readers will.
 
@@ -13,29 +13,30 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.functions.metrics import money_sum, money_total, ratio
 from spendlens.operators import audits, reports
 from spendlens.operators.filters import FilterSelection, apply_filters, date_predicate
 from spendlens.operators.measures import (
-    FACT_SUMS,
-    PRESUMMED,
+    fact_sums,
+    presummed,
     Sums,
     kpi_summary,
     kpi_total_spend,
     partial_sums,
 )
 from spendlens.operators.unify import unified_ads, unified_rows
-from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA
+from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA, TAG_COLUMNS
 from spendlens.sources.tables import (
-    is_folder,
     AdTables,
     create_empty_table,
+    is_folder,
     load_tables,
+    materialize,
     read_fact,
     replace_table,
 )
@@ -106,65 +107,27 @@ def load_campaign_objectives(spark: SparkSession, rows: DataFrame, target: str)
     return spark.read.schema(OBJECTIVES_SCHEMA).parquet(target)
 
 
-def validation_reports(fact: DataFrame) -> dict[str, DataFrame]:
-    """The four validation reports over a fact."""
-    return {
-        "rows_by_platform": audits.rows_by_platform(fact),
-        "platform_totals": audits.platform_totals(fact),
-        "date_coverage": audits.date_coverage(fact),
-        "objective_coverage": audits.objective_coverage(fact),
-    }
-
+def validation_reports(fact: DataFrame) -> DataFrame:
+    """Rows and totals per platform, day coverage and objective coverage, stacked under the column ``report``.
 
-def validation_summary(fact: DataFrame) -> DataFrame:
-    """The four validation reports folded into one row per platform, from one scan of the fact.
-
-    The fact is first summed per platform, campaign name and day (one row
-    per campaign and day, a table that grows with campaigns and days, not
-    with rows); rows, totals, blended CPA, day coverage and objective
-    coverage all follow from that small table in a second aggregation.
-    ``untagged_campaigns`` counts campaign names with untagged rows, a NULL
-    name counting as one; ``complete`` is true when every row of the
-    platform carries an objective.
+    The fact is read once, into sums per platform, day, campaign and tags that all four reports are
+    made of. Columns that a report lacks are NULL. Campaigns without an objective are the rows of
+    ``objective_coverage`` whose ``campaign_objective`` is NULL.
     """
-    untagged = F.when(F.col("campaign_objective").isNull(), F.lit(1)).otherwise(F.lit(0))
-    grain = fact.groupBy("platform", "campaign_name", "date").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        money_sum("cost").alias("_cost"),
-        F.sum("impressions").alias("_impressions"),
-        F.sum("conversions").alias("_conversions"),
-        F.sum(untagged).alias("_untagged"),
-    )
-    per_platform = grain.groupBy("platform").agg(
-        F.sum("_rows").alias("rows"),
-        F.sum("_cost").alias("_cost"),
-        F.sum("_impressions").alias("total_impressions"),
-        F.sum("_conversions").alias("total_conversions"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("active_days"),
-        F.sum("_untagged").alias("untagged_rows"),
-        F.count_distinct(F.when(F.col("_untagged") > 0, F.struct("campaign_name"))).alias("untagged_campaigns"),
-    )
-    return per_platform.select(
-        "platform",
-        "rows",
-        money_total("_cost").alias("total_cost"),
-        "total_impressions",
-        "total_conversions",
-        ratio("_cost", "total_conversions", 1, 2).alias("blended_cpa"),
-        "first_date",
-        "last_date",
-        "active_days",
-        "untagged_rows",
-        "untagged_campaigns",
-        (F.col("untagged_rows") == 0).alias("complete"),
-    ).orderBy("platform")
+    sums = materialize(partial_sums(fact, ["platform", "date", "campaign_name", *TAG_COLUMNS]))
+    reports = {
+        "rows_by_platform": audits.rows_by_platform(sums, presummed),
+        "platform_totals": audits.platform_totals(sums, presummed),
+        "date_coverage": audits.date_coverage(sums),
+        "objective_coverage": audits.objective_coverage(sums, presummed),
+    }
+    named = [rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()]
+    return reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), named)
 
 
 def validate_unified_ads(spark: SparkSession, fact_path: str) -> DataFrame:
-    """Run the validation reports over the stored fact at ``fact_path``."""
-    return validation_summary(read_fact(spark, fact_path))
+    """Run the four validation reports over the stored fact at ``fact_path``."""
+    return validation_reports(read_fact(spark, fact_path))
 
 
 @dataclass(frozen=True)
@@ -175,15 +138,15 @@ class DashboardContext:
     selected_objective: str = "All"
 
 
-def dashboard_sheets(fact: DataFrame, context: DashboardContext, sums: Sums = FACT_SUMS) -> dict[str, DataFrame]:
+def dashboard_sheets(fact: DataFrame, context: DashboardContext, sums: Sums = fact_sums) -> dict[str, DataFrame]:
     """The twelve sheets of the dashboard over the rows the shared filters keep.
 
-    ``fact`` is the fact itself, or, with ``sums=PRESUMMED``, a table of
+    ``fact`` is the fact itself, or, with ``sums=presummed``, a table of
     partial sums made by ``sheet_cube`` from the kept rows. A thirteenth
     table, ``kpi_scorecard``, flags the cards that matter for the selected
     objective.
     """
-    kept = apply_filters(fact, context.selection) if sums is FACT_SUMS else fact
+    kept = apply_filters(fact, context.selection) if sums is fact_sums else fact
     summary = kpi_summary(kept, sums=sums)
     return {
         "kpi_total_spend": kpi_total_spend(kept, sums),
@@ -227,7 +190,7 @@ def dashboard_refresh(
     replace_table(sheet_cube(fact, context.selection), f"{root}/_sheet_cube")
     cube = spark.read.parquet(f"{root}/_sheet_cube")
     written = []
-    for name, sheet in dashboard_sheets(cube, context, PRESUMMED).items():
+    for name, sheet in dashboard_sheets(cube, context, presummed).items():
         path = f"{root}/{name}"
         replace_table(sheet, path)
         written.append((name, spark.read.parquet(path).count(), path))

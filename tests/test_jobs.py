@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.unify import unified_ads
 from spendlens.plans import jobs
 from spendlens.sources.tables import AdTables, load_tables, read_fact
-from tests.helpers import bag
+from tests.helpers import bag, small_tables
 
 
 def test_build_is_a_full_refresh(spark, data_dir, scratch):
@@ -55,23 +55,25 @@ def test_lookup_load_keeps_rows_unchanged(spark, data_dir, scratch):
     assert bag(stored.collect()) == bag(rows.collect())
 
 
-def test_validation_summary(spark, data_dir, scratch):
-    jobs.build_unified_ads(spark, f"{data_dir}/odd", scratch)
-    summary = {r.platform: r for r in jobs.validate_unified_ads(spark, scratch).collect()}
-    fact = read_fact(spark, scratch)
-    assert set(summary) == {"Facebook", "Google", "TikTok"}
-    assert sum(r.rows for r in summary.values()) == fact.count()
-    assert sum(r.untagged_rows for r in summary.values()) == fact.where("campaign_objective IS NULL").count()
-    from spendlens.operators import audits
-
-    for r in audits.platform_totals(fact).collect():
-        got = summary[r.platform]
-        assert (got.total_cost, got.total_impressions, got.total_conversions, got.blended_cpa) == tuple(r[1:])
-    for r in audits.date_coverage(fact).collect():
-        assert (summary[r.platform].first_date, summary[r.platform].last_date, summary[r.platform].active_days) == tuple(r[1:])
-    untagged = fact.where("campaign_objective IS NULL").groupBy("platform", "campaign_name").count()
-    for platform, row in summary.items():
-        assert row.untagged_campaigns == untagged.where(F.col("platform") == platform).count()
+def test_validation_gives_all_four_reports_and_names_untagged_campaigns(spark, scratch):
+    day = dt.date(2025, 1, 6)
+    tables = small_tables(
+        spark,
+        facebook=[dict(date=day, campaign_name="Tagged", spend=3.0, impressions=10, conversions=2)] * 2,
+        tiktok=[dict(date=day + dt.timedelta(days=i), campaign_name="Forgotten", cost=1.5, impressions=5, conversions=i) for i in range(2)],
+        objectives=[dict(campaign_name="Tagged", campaign_objective="Traffic", funnel_stage="mid")],
+    )
+    jobs.build_unified_ads(spark, tables, scratch)
+    rows = jobs.validate_unified_ads(spark, scratch).collect()
+    of = lambda report, *columns: [tuple(r[c] for c in columns) for r in rows if r.report == report]
+    assert sorted(of("rows_by_platform", "platform", "rows")) == [("Facebook", 2), ("TikTok", 2)]
+    assert sorted(of("platform_totals", "platform", "total_cost", "total_impressions", "total_conversions", "blended_cpa")) == [
+        ("Facebook", 6.0, 20, 4, 1.5), ("TikTok", 3.0, 10, 1, 3.0),
+    ]
+    assert sorted(of("date_coverage", "platform", "first_date", "last_date", "active_days")) == [
+        ("Facebook", day, day, 1), ("TikTok", day, day + dt.timedelta(days=1), 2),
+    ]
+    assert sorted(of("objective_coverage", "campaign_name", "campaign_objective", "rows")) == [("Forgotten", None, 2), ("Tagged", "Traffic", 2)]
 
 
 def test_reconciliation_of_a_stored_fact_equals_the_derived_one(spark, data_dir, scratch):
@@ -94,12 +96,12 @@ def test_dashboard_refresh_writes_every_sheet(spark, data_dir, scratch):
 
 def test_sheets_from_partial_sums_equal_sheets_from_the_fact(spark, data_dir, scratch):
     from spendlens.operators.filters import FilterSelection
-    from spendlens.operators.measures import PRESUMMED
+    from spendlens.operators.measures import presummed
 
     fact = jobs.build_unified_ads(spark, f"{data_dir}/odd", f"{scratch}/fact")
     context = jobs.DashboardContext(FilterSelection("2025-01-10", "2025-03-20", "All", ["Awareness", "Traffic"]), "All")
     direct = jobs.dashboard_sheets(fact, context)
     cube = jobs.sheet_cube(fact, context.selection)
-    summed = jobs.dashboard_sheets(cube, context, PRESUMMED)
+    summed = jobs.dashboard_sheets(cube, context, presummed)
     for name, sheet in direct.items():
         assert bag(summed[name].collect()) == bag(sheet.collect()), name
