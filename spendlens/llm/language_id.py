@@ -23,7 +23,7 @@ SUFFIX_LANGUAGES = {
     "de": "de", "at": "de", "ch": "de", "es": "es", "mx": "es", "ar": "es", "cl": "es", "co": "es",
     "fr": "fr", "be": "fr", "uk": "en", "us": "en", "au": "en", "ie": "en", "nz": "en", "it": "it",
     "pt": "pt", "br": "pt", "nl": "nl", "pl": "pl", "ru": "ru", "se": "sv", "jp": "ja",
-}
+}
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 

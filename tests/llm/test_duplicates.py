@@ -50,7 +50,7 @@ def test_frequent_lines_go_and_the_first_can_stay(spark):
     rows = {r.doc_id: r for r in drop_repeated_lines(docs, min_documents=6).collect()}
     assert [(r.text, r.n_lines, r.n_dropped) for _, r in sorted(rows.items())] == [
         *[(f"own line {i}", 3, 2) for i in range(5)], ("", 1, 0), ("", 1, 0), ("", 1, 1), ("other\n", 2, 0),
-    ]
+    ]
     assert {r.n_dropped for r in drop_repeated_lines(docs, min_documents=7).collect()} == {0}
     first = {r.doc_id: r.text for r in drop_repeated_lines(docs, min_documents=6, keep_first=True).collect()}
     assert first[0] == "  Menu \nown line 0" and first[1] == "own line 1" and first[7] == ""
