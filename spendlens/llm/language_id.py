@@ -56,7 +56,10 @@ def fit_text_model(docs: DataFrame, languages: Sequence[str], max_rows: int) ->
     ``docs`` holds lower-case texts as ``text`` and places in ``languages`` as ``declared``.
     """
     known = docs.where(F.col("text").isNotNull() & (F.col("declared") < len(languages)))
-    sample = known.orderBy(F.xxhash64("text"), "text", "declared").limit(max_rows)
+    # The wanted hashes lie below this bound, so few other texts are sent to the task that picks them.
+    texts = known.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    bound = int(min(1.0, 2 * max_rows / max(texts, 1)) * 2**64) - 2**63 - 1
+    sample = known.where(F.xxhash64("text") <= bound).orderBy(F.xxhash64("text"), "text", "declared").limit(max_rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((len(languages), BUCKETS), np.int64)
