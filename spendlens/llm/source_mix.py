@@ -2,7 +2,9 @@
 
 Words are summed per source, each source gets a target, and target over size is
 its repetition rate. Every document is emitted floor(rate) times, plus once more
-when a draw seeded by the document's hash falls below the fraction of the rate.
+when a draw seeded by the document's hash falls below the fraction of the rate. As a
+few long documents can carry such draws far from the target, the bound of the draws is
+then moved to where the words drawn come nearest to what the fraction asks for.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.common import WORD_PATTERN, packed, stored
 
+#: Bits of a draw. Documents of one draw are taken together, so a source misses its target by such a part at most, or one document.
+DRAW_BITS = 14
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], ceiling: int) -> DataFrame:
     """Targets and repetition rates for one row per source with its total ``source_size``.
@@ -49,6 +54,26 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], ceiling: int) ->
     )
 
 
+def draw_bounds(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``bound`` to ``targets``: documents with lower draws get one more copy.
+
+    ``drawn`` has the ``words`` of each source and draw. The bound is where their running sum comes
+    nearest to the fraction of the rate times the source's size; 0 where nothing comes nearer than that.
+    """
+    wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
+    upwards = Window.partitionBy("of").orderBy("draw")
+    missed = F.abs(F.sum("words").over(upwards) - F.col("wanted"))
+    named = targets.withColumn("wanted", wanted).withColumnRenamed("source", "of")
+    tried = (
+        drawn.join(named, F.col("source").eqNullSafe(F.col("of")))
+        .select("of", "source_size", "target", "rate", "wanted", F.struct(missed.alias("missed"), (F.col("draw") + 1).alias("bound")).alias("tried"))
+        .groupBy("of", "source_size", "target", "rate", "wanted")
+        .agg(F.min("tried").alias("best"))
+    )
+    bound = F.when(F.col("best.missed") < F.col("wanted"), F.col("best.bound")).otherwise(0)
+    return tried.select("of", "source_size", "target", "rate", bound.alias("bound"))
+
+
 def copies_per_document(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -63,20 +88,21 @@ def copies_per_document(
     Returns one row per row of ``docs``: the row itself as struct ``doc``, its ``size`` in words
     (null or empty text: 0), ``source_size``, ``target`` of its source, and ``copies``. A null source
     is a source of its own, the last in order. A source without words has target 0 and no copies.
-    The draw depends on seed, key and text alone: reruns agree, and equal rows are drawn alike.
+    The draw depends on seed, key and text alone: reruns agree, and equal rows are drawn alike. The
+    words taken of a source miss its target by half a document or so.
     """
     rows = packed(docs).select(
         "doc",
         F.col("doc")[source].cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("doc")[text], F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc")[key], F.col("doc")[text]).alias("hash"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc")[key], F.col("doc")[text]), 64 - DRAW_BITS).alias("draw"),
     )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, weights, ceiling), "source-targets").withColumnRenamed("source", "of")
-    whole = F.floor("rate")
-    draw = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
+    drawn = stored(rows.groupBy("source", "draw").agg(F.sum("size").alias("words")), "drawn-words")
+    sizes = drawn.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = stored(draw_bounds(drawn, source_targets(sizes, weights, ceiling)), "source-targets")
+    copies = F.floor("rate") + (F.col("draw") < F.col("bound")).cast("long")
     return rows.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "doc", "size", "source_size", "target", (whole + (draw < F.col("rate") - whole).cast("long")).alias("copies")
+        "doc", "size", "source_size", "target", copies.alias("copies")
     )
 
 
