@@ -51,7 +51,7 @@ def _trigrams(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_text_model(docs: DataFrame, languages: Sequence[str], max_rows: int) -> TextModel:
-    """Count trigrams by declared language on the ``max_rows`` declared texts with the lowest hashes.
+    """Count trigrams by declared language on the ``max_rows`` different declared texts with the lowest hashes.
 
     ``docs`` holds lower-case texts as ``text`` and places in ``languages`` as ``declared``.
     """
@@ -59,7 +59,7 @@ def fit_text_model(docs: DataFrame, languages: Sequence[str], max_rows: int) ->
     # The wanted hashes lie below this bound, so few other texts are sent to the task that picks them.
     texts = known.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
     bound = int(min(1.0, 2 * max_rows / max(texts, 1)) * 2**64) - 2**63 - 1
-    sample = known.where(F.xxhash64("text") <= bound).orderBy(F.xxhash64("text"), "text", "declared").limit(max_rows)
+    sample = known.where(F.xxhash64("text") <= bound).dropDuplicates(["text", "declared"]).orderBy(F.xxhash64("text"), "text", "declared").limit(max_rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((len(languages), BUCKETS), np.int64)
