@@ -28,6 +28,8 @@ from spendlens.llm.shingles import run_hashes
 ANCHOR = 32
 #: Bytes of text in which anchors are sought at once, and that are sorted at once.
 PART, CHUNK = 1 << 20, 1 << 20
+#: Stretches of a batch that are remembered, to tell their copies without sending them.
+REMEMBERED = 1 << 17
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -159,12 +161,18 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.r_[0, cut + 1]].tolist(), (starts[np.r_[cut, -1]] + length).tolist()))
 
 
+def _copies(numbers: np.ndarray, ids: np.ndarray, starts: np.ndarray, stretches: list[bytes], sent: dict[bytes, tuple]) -> np.ndarray:
+    """Which stretches, given in order of place, equal one already in ``sent`` from an earlier place; the others are added."""
+    places = list(zip(ids[numbers].tolist(), starts.tolist()))
+    return np.array([sent.setdefault(s, place) != place for s, place in zip(stretches, places)], bool)
+
+
 def _spans_of_groups(rows: DataFrame, length: int) -> DataFrame:
     """Repeated bytes around each anchor; the stretches of one anchor come together and in order.
 
     A stretch equal to an earlier one of its anchor is repeated as a whole and needs no sorting. The
     others of many anchors are sorted together, about ``CHUNK`` bytes at a time; an anchor with one
-    stretch has no others to compare with.
+    stretch has no others to compare with. Rows without a stretch are known copies and only passed on.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +187,9 @@ def _spans_of_groups(rows: DataFrame, length: int) -> DataFrame:
             return pd.DataFrame(spans, columns=["id", "start", "end"])
 
         for batch in batches:
-            copies = []
+            known_copies = batch["stretch"].isna()
+            yield batch.loc[known_copies, ["id", "start", "end"]]
+            batch, copies = batch[~known_copies], []
             given = batch["key"].notna()
             for code, known, key, row, start, stretch in zip(batch["anchor"], given, batch["key"], batch["id"], batch["start"], batch["stretch"]):
                 if code != anchor:
@@ -225,21 +235,37 @@ def remove_repeated_passages(
     kind = docs.schema[key].dataType.simpleString()
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Stretches around suspected anchors. Of equal ones in a batch only the first is sent, so a very common passage
+        reaches its place a few times per task; the others are repeated as a whole and go as bare spans, dealt by row."""
         for batch in batches:
+            batch = batch.sort_values(["key", "id"], na_position="first")
+            sent: dict[bytes, tuple] = {}
             for first in range(0, len(batch), 200):
                 part = batch.iloc[first : first + 200]
+                keys, ids = part["key"].to_numpy(), part["id"].to_numpy()
                 texts = [t.encode("utf-8", "replace") for t in part["text"].fillna("")]
                 found = anchors(texts, length)
                 repeated = maybe_repeated(found[-1], seen_twice)
                 number, start, end, code = (x[repeated] for x in found)
                 cut = [texts[n][s:e] for n, s, e in zip(number.tolist(), start.tolist(), end.tolist())]
+                copy = _copies(number, ids, start, cut, sent)
+                new = np.flatnonzero(~copy)
+                yield pd.DataFrame(
+                    {"anchor": code[new].view(np.int64), "key": keys[number[new]], "id": ids[number[new]], "start": start[new], "end": end[new], "stretch": [cut[i] for i in new.tolist()]}
+                )
+                number, start, end = number[copy], start[copy], end[copy]
+                heads = np.flatnonzero((np.diff(number, prepend=-1) != 0) | (start > np.r_[-1, end[:-1]][: len(start)]))
+                owner = number[heads]
+                spread = [int.from_bytes(i[:8], "little", signed=True) for i in ids[owner]]
                 yield pd.DataFrame(
-                    {"anchor": code.view(np.int64), "key": part["key"].to_numpy()[number], "id": part["id"].to_numpy()[number], "start": start, "stretch": cut}
+                    {"anchor": spread, "key": keys[owner], "id": ids[owner], "start": start[heads], "end": end[np.r_[heads[1:], len(end)][: len(heads)] - 1], "stretch": None}
                 )
+                if len(sent) > REMEMBERED:
+                    sent.clear()
 
     rows = packed(docs).withColumn("id", row_id(key, text))
     around = rows.select(F.col("doc")[key].alias("key"), "id", F.col("doc")[text].alias("text")).mapInPandas(
-        stretches, f"anchor long, key {kind}, id binary, start long, stretch binary"
+        stretches, f"anchor long, key {kind}, id binary, start long, end long, stretch binary"
     )
     gathered = around.repartition("anchor").sortWithinPartitions("anchor", "key", "id", "start")
     spans = _spans_of_groups(gathered, length).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -65,6 +65,7 @@ def test_full_filter_changes_nothing(spark):
 def test_passages_equal_those_of_all_windows(spark):
     shared = [prose(s, 40) for s in range(3)]
     texts = [*ODD_TEXTS, *[prose(50 + i, i) + shared[i % 3][i:] + "é" * (i % 4) + shared[(i + 1) % 3] for i in range(20)]]
+    texts += [shared[0] + " end"] * 4 + ["new start " + shared[0]] * 3
     seen, expected = set(), []
     for t in texts:
         data = (t or "").encode()
