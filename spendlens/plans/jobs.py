@@ -1,8 +1,7 @@
 """Stored-table jobs: build, refresh a range of days, load the lookup, validate, refresh sheets.
 
-Each job writes with the
-DataFrame writer and returns what it stored, read back, so a caller sees
-the table exactly as later readers will.
+Each job writes with the DataFrame writer and returns what it stored, read
+back, so a caller sees the table exactly as later readers will.
 
 The fact is stored as Parquet partitioned by ``date``. Day filters then
 prune whole folders, and a refresh of late or restated days rewrites only
@@ -15,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +28,7 @@ from spendlens.operators.measures import (
     kpi_total_spend,
     partial_sums,
 )
-from spendlens.operators.unify import unified_ads, unified_rows
+from spendlens.operators.unify import unified_ads
 from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA, TAG_COLUMNS
 from spendlens.sources.tables import (
     AdTables,
@@ -42,17 +41,65 @@ from spendlens.sources.tables import (
 )
 
 FACT_PARTITIONS = ["date"]
+#: The day as the fact's folders name it; Spark has a fixed name for rows without one.
+FACT_DAY = "coalesce(CAST(date AS string), '__HIVE_DEFAULT_PARTITION__')"
+
+
+def store_fact_days(spark: SparkSession, fact: DataFrame, target: str, stored_days: set[str]) -> None:
+    """Put the rows of ``fact`` in place of the stored days that they fall in and of ``stored_days``.
+
+    Dynamic partition overwrite writes all rows beside the stored fact and moves whole days in only
+    when the last task is done, so a failed run leaves the fact as it was. Days of ``stored_days``
+    without new rows are then overwritten with an empty day. The days written are noted while writing,
+    at most one value per day, so the feeds are read once.
+    """
+    written = Observation()
+    (
+        fact.observe(written, F.collect_set(F.expr(FACT_DAY)).alias("days"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*FACT_PARTITIONS)
+        .format("parquet")
+        .save(target)
+    )
+    empty_day = spark.createDataFrame([], StructType([f for f in FACT_SCHEMA.fields if f.name != "date"]))
+    for day in sorted(stored_days - set(written.get["days"])):
+        empty_day.write.mode("overwrite").format("parquet").save(f"{target.rstrip('/')}/date={day}")
+
+
+def refuse_streamed(spark: SparkSession, target: str) -> None:
+    """Raise if a stream appends to ``target``: its progress log would name files that an overwrite removes."""
+    if is_folder(spark, f"{target.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{target} is written by a stream; publish it to another folder and use that")
+
+
+def days_of(fact: DataFrame) -> set[str]:
+    """The names of a fact's day folders, at most one value per day."""
+    return {r.day for r in fact.select(F.expr(FACT_DAY).alias("day")).distinct().collect()}
+
+
+def replace_fact(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
+    """Store ``fact`` at ``target`` as a full refresh; ``fact`` must not be read from there."""
+    refuse_streamed(spark, target)
+    stored_days = days_of(read_fact(spark, target)) if is_folder(spark, target) else set()
+    store_fact_days(spark, fact, target, stored_days)
+    return read_fact(spark, target)
 
 
 def build_unified_ads(spark: SparkSession, tables: AdTables | str, target: str) -> DataFrame:
     """Build the fact from the feeds and the lookup and store it at ``target`` as a full refresh.
 
     ``tables`` is either the loaded inputs or a directory of Parquet tables.
-    Rerunning replaces the stored rows, so the table never grows by reruns.
+    Rerunning replaces the stored rows, so the table never grows by reruns, and a
+    build that fails leaves the rows stored before. A fact that a stream writes is refused.
     """
     inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
-    replace_table(unified_ads(inputs), target, FACT_PARTITIONS)
-    return read_fact(spark, target)
+    return replace_fact(spark, unified_ads(inputs), target)
+
+
+def publish_streamed_fact(spark: SparkSession, streamed: str, target: str) -> DataFrame:
+    """Store what a stream has written to ``streamed`` so far as a plain fact at ``target``, which jobs can refresh."""
+    return replace_fact(spark, read_fact(spark, streamed), target)
 
 
 def refresh_unified_ads_dates(
@@ -65,33 +112,15 @@ def refresh_unified_ads_dates(
     """Rebuild the days ``first_date`` to ``last_date`` of the stored fact from the current feeds.
 
     The day predicate is pushed into the feed scans, so only those days are
-    read. Dynamic partition overwrite replaces exactly the day folders the
-    new rows fall in and leaves every other day as stored. A stored day of
-    the range that no longer has any feed rows is overwritten with an empty
-    day, so no stale rows survive inside the range. Only the distinct days of
-    the range, at most one value per day, ever reach the driver. A fact that
-    a stream still appends to is refused before anything is written, since
-    its progress log would name files that the refresh removes.
+    read, and every other day stays as stored. A stored day of the range that
+    no longer has any feed rows is emptied. A fact that a stream still appends
+    to is refused before anything is written.
     """
-    if is_folder(spark, f"{target.rstrip('/')}/_spark_metadata"):
-        raise ValueError(f"{target} is written by a stream; refresh a copy that was stored by a batch job")
+    refuse_streamed(spark, target)
     inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
     in_range = date_predicate(first_date, last_date)
-    stored_days = {r.date for r in read_fact(spark, target).where(in_range).select("date").distinct().collect()}
-    fresh = unified_ads(inputs).where(in_range)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FACT_PARTITIONS)
-        .format("parquet")
-        .save(target)
-    )
-    # Tagging never removes rows, so the days with fact rows are the feed days; only dates are read.
-    feed_days = unified_rows(inputs).where(in_range).select("date").distinct()
-    vanished = stored_days - {r.date for r in feed_days.collect()}
-    empty_day = spark.createDataFrame([], StructType([f for f in FACT_SCHEMA.fields if f.name != "date"]))
-    for day in sorted(vanished):
-        empty_day.write.mode("overwrite").format("parquet").save(f"{target.rstrip('/')}/date={day.isoformat()}")
+    stored_days = days_of(read_fact(spark, target).where(in_range))
+    store_fact_days(spark, unified_ads(inputs).where(in_range), target, stored_days)
     return read_fact(spark, target)
 
 

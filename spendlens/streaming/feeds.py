@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.metrics import money_sum, money_total, ratio
 from spendlens.operators.unify import PLATFORMS, enrich_objectives, normalize, union_platforms
-from spendlens.sources.schemas import FACT_COLUMNS
-from spendlens.sources.tables import FEED_TABLES, is_folder, read_fact, table_path
+from spendlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
+from spendlens.sources.tables import FEED_TABLES, create_empty_table, is_folder, read_fact, table_path
 
 FACT_PARTITIONS = ["date"]
 
@@ -115,8 +115,13 @@ def start_unified_ads_stream(
 def stream_unified_ads(
     spark: SparkSession, feeds: list[FeedFolder], objectives: DataFrame, target: str, checkpoint: str
 ) -> DataFrame:
-    """Process every feed file not yet processed, append its fact rows, and read the fact back."""
+    """Process every feed file not yet processed, append its fact rows, and read the fact back.
+
+    As long as no feed has delivered a file, the fact is empty and nothing is stored.
+    """
     _run(start_unified_ads_stream(spark, feeds, objectives, target, checkpoint))
+    if not is_folder(spark, target):
+        return spark.createDataFrame([], FACT_SCHEMA)
     return read_fact(spark, target).select(*FACT_COLUMNS)
 
 
@@ -140,13 +145,15 @@ def start_running_totals(
     """Keep exact sums of cost, impressions and conversions per ``keys`` in the state store.
 
     The complete result (one row per key) is rewritten to ``target`` after
-    every micro-batch.
+    every micro-batch; before the first one it is an empty table.
     """
     sums = streaming_fact(spark, feeds, objectives, max_files_per_trigger).groupBy(*keys).agg(
         money_sum("cost").alias("cost"),
         F.sum("impressions").alias("impressions"),
         F.sum("conversions").alias("conversions"),
     )
+    if not is_folder(spark, target):
+        create_empty_table(spark, target, sums.schema)
     writer = (
         sums.writeStream.outputMode("complete")
         .foreachBatch(_replace_each_batch(target))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators.unify import unified_ads
@@ -19,6 +21,26 @@ def test_build_is_a_full_refresh(spark, data_dir, scratch):
     assert first == second == unified_ads(load_tables(spark, tables)).count()
 
 
+def test_failed_build_leaves_the_stored_fact(spark, scratch):
+    days = [dict(date=dt.date(2025, 1, d), campaign_name="c", impressions=d) for d in (1, 2)] + [dict(impressions=7)]
+    jobs.build_unified_ads(spark, small_tables(spark, facebook=days), scratch)
+    before = bag(read_fact(spark, scratch).collect())
+    broken = small_tables(spark, facebook=days, google=[dict(date=dt.date(2025, 1, 3), impressions=5)])
+    # A made-up fault in one row of the second feed, after rows of the first may have been written.
+    google = broken.google.withColumn("clicks", F.when(F.col("impressions") == 5, F.raise_error(F.lit("bad row")).cast("bigint")))
+    with pytest.raises(Exception, match="bad row"):
+        jobs.build_unified_ads(spark, replace(broken, google=google), scratch)
+    assert len(before) == 3 and bag(read_fact(spark, scratch).collect()) == before
+
+
+def test_full_refresh_drops_days_that_left_the_feeds(spark, scratch):
+    day = dt.date(2025, 1, 1)
+    jobs.build_unified_ads(spark, small_tables(spark, tiktok=[dict(date=day), dict(date=day + dt.timedelta(days=1)), dict()]), scratch)
+    assert [r.date for r in jobs.build_unified_ads(spark, small_tables(spark, tiktok=[dict(date=day)]), scratch).collect()] == [day]
+    assert jobs.build_unified_ads(spark, small_tables(spark), scratch).count() == 0
+    assert jobs.build_unified_ads(spark, small_tables(spark), f"{scratch}-new").count() == 0
+
+
 def test_refresh_replaces_only_the_range(spark, data_dir, scratch):
     tables = load_tables(spark, f"{data_dir}/odd")
     jobs.build_unified_ads(spark, tables, scratch)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.reports import daily_spend_trend
 from spendlens.operators.audits import platform_totals
 from spendlens.operators.unify import unified_ads
-from spendlens.plans.jobs import refresh_unified_ads_dates
+from spendlens.plans.jobs import publish_streamed_fact, refresh_unified_ads_dates
 from spendlens.sources.tables import AdTables, load_tables, read_fact
 from spendlens.streaming.feeds import (
     FeedFolder,
@@ -106,3 +106,15 @@ def test_feeds_in_part_files_give_the_batch_result_and_refuse_a_refresh(spark, d
     with pytest.raises(ValueError, match="stream"):
         refresh_unified_ads_dates(spark, tables, f"{scratch}/fact", "2025-01-01", "2025-01-02")
     assert bag(read_fact(spark, f"{scratch}/fact").collect()) == stored
+    publish_streamed_fact(spark, f"{scratch}/fact", f"{scratch}/published")
+    refreshed = refresh_unified_ads_dates(spark, tables, f"{scratch}/published", "2025-01-01", "2025-01-02")
+    assert bag(refreshed.collect()) == stored
+
+
+def test_empty_feeds_give_empty_tables(spark, data_dir, scratch):
+    tables = load_tables(spark, f"{data_dir}/odd")
+    for name in FEEDS:
+        os.makedirs(f"{scratch}/{name}")
+    feeds = [FeedFolder(name, f"{scratch}/{name}") for name in FEEDS]
+    for job in (stream_unified_ads, stream_daily_spend_trend, stream_platform_totals):
+        assert job(spark, feeds, tables.objectives, f"{scratch}/{job.__name__}", f"{scratch}/progress-{job.__name__}").count() == 0
