@@ -185,9 +185,9 @@ def duplicate_groups(
     )
 
 
-def row_id(key: str, text: str):
-    """A digest that tells rows apart by key and text."""
-    halves = [F.hex(F.xxhash64(F.lit(seed), F.col("doc")[key], F.col("doc")[text])) for seed in (1, 2)]
+def row_id(*columns: str):
+    """A digest that tells rows apart by some of their columns."""
+    halves = [F.hex(F.xxhash64(F.lit(seed), *[F.col("doc")[c] for c in columns])) for seed in (1, 2)]
     return F.unhex(F.concat(*[F.lpad(h, 16, "0") for h in halves]))
 
 
