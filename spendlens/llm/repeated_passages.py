@@ -2,7 +2,8 @@
 
 Every window of ``length`` bytes has an anchor, the run of bytes in it with the lowest hash,
 so equal windows have equal anchors. Anchors that occur twice somewhere (two Bloom filters
-tell) are sent, with all windows around them, to one place. There the stretches of text
+tell) are sent, with all windows around them, to one place. Around very common anchors, each
+window goes to a place of its own hash instead. In each place the stretches of text
 are sorted by suffix, and the common prefixes of neighbours are found on their
 Burrows-Wheeler transform: starting from all rows, intervals of rows that share a prefix are
 extended backwards by one byte at a time, breadth first, so the shortest common prefixes are
@@ -30,6 +31,8 @@ ANCHOR = 32
 PART, CHUNK = 1 << 20, 1 << 20
 #: Stretches of a batch that are remembered, to tell their copies without sending them.
 REMEMBERED = 1 << 17
+#: Share of the documents in which common anchors are sought. It decides where windows meet, not what is found.
+SAMPLED = 0.01
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -167,6 +170,31 @@ def _copies(numbers: np.ndarray, ids: np.ndarray, starts: np.ndarray, stretches:
     return np.array([sent.setdefault(s, place) != place for s, place in zip(stretches, places)], bool)
 
 
+def common_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """Anchors around which more than about ``CHUNK`` bytes would meet, judged by a sample of the texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), 200):
+                part = [t.encode("utf-8", "replace") for t in batch.iloc[first : first + 200, 0].fillna("")]
+                codes, times = np.unique(anchors(part, length)[-1], return_counts=True)
+                yield pd.DataFrame({"anchor": codes.view(np.int64), "n": times})
+
+    counts = texts.sample(SAMPLED, seed=1).mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") > SAMPLED * CHUNK / (2 * length - ANCHOR)).collect()
+    return np.array([r["anchor"] for r in common], np.int64).view(np.uint64)
+
+
+def _windows(stretches: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some stretches: number of the stretch, start in it, and hash."""
+    sizes = np.array([len(s) for s in stretches])
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    start = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    places = start + (np.cumsum(sizes) - sizes)[owner]
+    return owner, start, run_hashes(np.frombuffer(b"".join(stretches), np.uint8), places, places + length)
+
+
 def _spans_of_groups(rows: DataFrame, length: int) -> DataFrame:
     """Repeated bytes around each anchor; the stretches of one anchor come together and in order.
 
@@ -232,14 +260,17 @@ def remove_repeated_passages(
         return anchors([t.encode("utf-8", "replace") for t in texts.fillna("")], length)[-1]
 
     seen_twice = seen_twice_filter(docs.select(text), all_hashes, filter_bits)
+    common = common_anchors(docs.select(text), length)
     kind = docs.schema[key].dataType.simpleString()
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Stretches around suspected anchors. Of equal ones in a batch only the first is sent, so a very common passage
-        reaches its place a few times per task; the others are repeated as a whole and go as bare spans, dealt by row."""
+        reaches its place a few times per task; the others are repeated as a whole and go as bare spans, dealt by row.
+        At the ends of such a passage stretches differ by the text next to it, so they are sent window by window."""
         for batch in batches:
             batch = batch.sort_values(["key", "id"], na_position="first")
             sent: dict[bytes, tuple] = {}
+            sent_windows: dict[bytes, tuple] = {}
             for first in range(0, len(batch), 200):
                 part = batch.iloc[first : first + 200]
                 keys, ids = part["key"].to_numpy(), part["id"].to_numpy()
@@ -249,11 +280,28 @@ def remove_repeated_passages(
                 number, start, end, code = (x[repeated] for x in found)
                 cut = [texts[n][s:e] for n, s, e in zip(number.tolist(), start.tolist(), end.tolist())]
                 copy = _copies(number, ids, start, cut, sent)
-                new = np.flatnonzero(~copy)
+                is_common = np.isin(code, common)
+                new = np.flatnonzero(~copy & ~is_common)
                 yield pd.DataFrame(
                     {"anchor": code[new].view(np.int64), "key": keys[number[new]], "id": ids[number[new]], "start": start[new], "end": end[new], "stretch": [cut[i] for i in new.tolist()]}
                 )
-                number, start, end = number[copy], start[copy], end[copy]
+                known = [(number[copy], start[copy], end[copy])]
+                split = np.flatnonzero(~copy & is_common)
+                for some in (split[i : i + 1000] for i in range(0, len(split), 1000)):
+                    owner, shift, window_code = _windows([cut[i] for i in some.tolist()], length)
+                    n, s = number[some][owner], start[some][owner] + shift
+                    windows = [texts[i][at : at + length] for i, at in zip(n.tolist(), s.tolist())]
+                    again = _copies(n, ids, s, windows, sent_windows)
+                    known.append((n[again], s[again], s[again] + length))
+                    new = np.flatnonzero(~again)
+                    yield pd.DataFrame(
+                        {"anchor": window_code[new].view(np.int64), "key": keys[n[new]], "id": ids[n[new]], "start": s[new], "end": s[new] + length, "stretch": [windows[i] for i in new.tolist()]}
+                    )
+                    if len(sent_windows) > REMEMBERED:
+                        sent_windows.clear()
+                number, start, end = (np.concatenate(x) for x in zip(*known))
+                in_order = np.lexsort((start, number))
+                number, start, end = number[in_order], start[in_order], end[in_order]
                 heads = np.flatnonzero((np.diff(number, prepend=-1) != 0) | (start > np.r_[-1, end[:-1]][: len(start)]))
                 owner = number[heads]
                 spread = [int.from_bytes(i[:8], "little", signed=True) for i in ids[owner]]

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from spendlens.llm import repeated_passages
 from spendlens.llm.components import connected_components
 from spendlens.llm.line_dedup import drop_repeated_lines
 from spendlens.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -80,6 +83,31 @@ def test_passages_equal_those_of_all_windows(spark):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in rows] == expected
 
 
+def test_a_passage_of_many_texts_does_not_gather_them_in_one_place(spark, monkeypatch):
+    passage, most, search = prose(1, 60), [], repeated_passages._spans_of_groups
+
+    def watched(rows, length):
+        most.append(rows.groupBy("anchor").agg(F.countDistinct("stretch").alias("n")).agg(F.max("n")).first()[0])
+        return search(rows, length)
+
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1.0)
+    monkeypatch.setattr(repeated_passages, "CHUNK", 2000)
+    monkeypatch.setattr(repeated_passages, "_spans_of_groups", watched)
+    texts = [f"{prose(100 + i, 20)} {i} {passage} {i} {prose(500 + i, 20)}" for i in range(150)]
+    rows = remove_repeated_passages(documents(spark, texts).repartition(4)).orderBy("doc_id").collect()
+    seen, expected = set(), []
+    for text in texts:
+        data = text.encode()
+        gone = set()
+        for p in range(len(data) - 99):
+            if data[p : p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(data[p : p + 100])
+        expected.append(bytes(b for p, b in enumerate(data) if p not in gone))
+    assert [bytes(r.kept_bytes) for r in rows] == expected
+    assert most[0] < 30
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS).where("false")
     for operator in (drop_repeated_lines, drop_near_duplicates, remove_repeated_passages):
