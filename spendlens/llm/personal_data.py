@@ -77,7 +77,10 @@ def _likeness(token: str) -> str:
 
 
 class Graph:
-    """Tokens of many texts as nodes, with the edges of their chains and of their repeats."""
+    """Tokens of many texts as nodes, with the edges of their chains and of their repeats.
+
+    Every repeat is linked to the first token like it, so any two are at most two links apart.
+    """
 
     def __init__(self, texts: list[str]):
         self.spans: list[list[Span]] = []
@@ -93,7 +96,7 @@ class Graph:
 
     def _add(self, number: int, text: str) -> None:
         by_start = sorted(self.spans[number], key=lambda s: s[1])
-        last: dict[str, int] = {}
+        first: dict[str, int] = {}
         following, end = 0, None
         for found in TOKEN.finditer(text):
             node, (start, stop) = len(self.places), found.span()
@@ -107,9 +110,10 @@ class Graph:
             if end is not None and text[end:start].isspace() and start - end == 1:
                 self.edges[CHAIN].append((node - 1, node))
             like = _likeness(found[0])
-            if like in last:
-                self.edges[SKIP].append((last[like], node))
-            last[like], end = node, stop
+            if like in first:
+                self.edges[SKIP].append((first[like], node))
+            first.setdefault(like, node)
+            end = stop
 
 
 def count_factors(docs: DataFrame, text: str) -> dict[tuple[int, int, int], int]:
