@@ -9,9 +9,12 @@ from spendlens.llm.common import read_table
 from spendlens.llm.decontamination import with_leaks
 from spendlens.llm.hilbert_shards import hilbert_shards
 from spendlens.llm.language_id import identify_languages
+from spendlens.llm.lexical_search import rank_documents
 from spendlens.llm.line_dedup import drop_repeated_lines
+from spendlens.llm.merkle import merkle_manifest, record_digest
 from spendlens.llm.near_duplicates import duplicate_groups
 from spendlens.llm.personal_data import KINDS, find_personal_data
+from spendlens.llm.quality_outliers import MEASURES, judge_documents
 from spendlens.llm.repeated_passages import remove_repeated_passages
 from spendlens.llm.source_mix import copies_per_document
 from spendlens.llm.url_filter import UrlRule, host_of, judge_urls
@@ -120,3 +123,28 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = remove_repeated_passages(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = rank_documents(read_table(spark, tables_dir, "benchmark"), docs)
+    return found.select("item_id", "hit.rank", F.col("hit.key").alias("doc_id"), "hit.score")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle root of all documents with a proof for each, checked against rows whose length was altered.
+
+    One more is added to ``n_chars`` where 7 divides the key's checksum; the root must then differ.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.when(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, changed = (record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), chars, F.col("text")) for chars in (F.col("n_chars"), altered))
+    manifest = merkle_manifest(docs, leaf, changed)
+    return manifest.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are long and varied enough, and usual for their language and source."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return judge_documents(docs).select("doc_id", *MEASURES, "base_failed", "kept", "distance", "lang", "source")
