@@ -19,7 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions import sqltext as sql
-from spendlens.operators import audits, campaigns, insights, measures, reports
+from spendlens.operators import audits, campaigns, insights, measures, reports, tagging
 from spendlens.operators.filters import (
     FilterSelection,
     apply_filters as _apply_filters,
@@ -30,10 +30,12 @@ from spendlens.operators.filters import (
     selection_sql,
 )
 from spendlens.operators.measures import presummed
+from spendlens.operators.restatements import RESOLVED_ADS_SQL
 from spendlens.operators.unify import UNIFIED_ADS_SQL, unified_ads, unified_rows
-from spendlens.plans import jobs
+from spendlens.plans import daily_sums, jobs
 from spendlens.sources.tables import load_tables, new_run_dir, scan_campaign_objectives, table_path
 from spendlens.streaming import feeds as streams
+from spendlens.streaming import resolved
 
 
 def fact_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +96,14 @@ def unmapped_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 UNMAPPED_CAMPAIGNS_SQL = sql.with_fact(UNIFIED_ADS_SQL, audits.UNMAPPED_CAMPAIGNS_SQL)
 
 
+def suggest_campaign_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = load_tables(spark, tables_dir)
+    return tagging.suggest_campaign_objectives(unified_rows(tables), tables.objectives)
+
+
+SUGGEST_CAMPAIGN_OBJECTIVES_SQL = sql.with_fact(UNIFIED_ADS_SQL, tagging.SUGGEST_CAMPAIGN_OBJECTIVES_SQL)
+
+
 def grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.grain_duplicates(load_tables(spark, tables_dir))
 
@@ -664,6 +674,20 @@ def load_campaign_objectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 LOAD_CAMPAIGN_OBJECTIVES_SQL = "SELECT campaign_name, campaign_objective, funnel_stage FROM campaign_objectives"
 
 
+def resolve_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.resolve_restatements(spark, tables_dir, new_run_dir(spark, "resolved_ads"))
+
+
+RESOLVE_RESTATEMENTS_SQL = sql.with_fact(UNIFIED_ADS_SQL, RESOLVED_ADS_SQL)
+
+
+def incremental_dashboard_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_sums.refresh_daily_sums(spark, tables_dir, new_run_dir(spark, "daily_sums"))
+
+
+INCREMENTAL_DASHBOARD_SUMS_SQL = sql.with_fact(UNIFIED_ADS_SQL, daily_sums.DAILY_SUMS_SQL)
+
+
 def validate_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_run_dir(spark, "unified_ads")
     jobs.build_unified_ads(spark, tables_dir, target)
@@ -694,6 +718,25 @@ def stream_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAM_UNIFIED_ADS_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads")
 
 
+def publish_streamed_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds, objectives = _stream_inputs(spark, tables_dir)
+    run = new_run_dir(spark, "publish_unified_ads")
+    streams.stream_unified_ads(spark, feeds, objectives, f"{run}/streamed", f"{run}/checkpoint")
+    return jobs.publish_streamed_fact(spark, f"{run}/streamed", f"{run}/published")
+
+
+PUBLISH_STREAMED_UNIFIED_ADS_SQL = sql.with_fact(UNIFIED_ADS_SQL, "SELECT * FROM unified_ads")
+
+
+def stream_resolved_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds, objectives = _stream_inputs(spark, tables_dir)
+    run = new_run_dir(spark, "stream_resolved_fact")
+    return resolved.stream_resolved_fact(spark, feeds, objectives, f"{run}/fact", f"{run}/checkpoint")
+
+
+STREAM_RESOLVED_FACT_SQL = RESOLVE_RESTATEMENTS_SQL
+
+
 def stream_daily_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds, objectives = _stream_inputs(spark, tables_dir)
     run = new_run_dir(spark, "stream_daily_spend_trend")

@@ -4,8 +4,9 @@ Each job writes with the DataFrame writer and returns what it stored, read
 back, so a caller sees the table exactly as later readers will.
 
 The fact is stored as Parquet partitioned by ``date``. Day filters then
-prune whole folders, and a refresh of late or restated days rewrites only
-the folders of those days.
+prune whole folders, and a refresh of late or restated days writes only
+those days. Tables are stored in versions (``spendlens.sources.versions``):
+readers see the earlier table whole until a job is done, however it ends.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendlens.operators import audits, reports
 from spendlens.operators.filters import FilterSelection, apply_filters, date_predicate
@@ -28,61 +28,32 @@ from spendlens.operators.measures import (
     kpi_total_spend,
     partial_sums,
 )
+from spendlens.operators.restatements import resolved_ads
 from spendlens.operators.unify import unified_ads
 from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA, TAG_COLUMNS
 from spendlens.sources.tables import (
     AdTables,
-    create_empty_table,
     is_folder,
     load_tables,
     materialize,
     read_fact,
     replace_table,
 )
+from spendlens.sources.versions import latest_version, read_version, write_version
 
-FACT_PARTITIONS = ["date"]
-#: The day as the fact's folders name it; Spark has a fixed name for rows without one.
-FACT_DAY = "coalesce(CAST(date AS string), '__HIVE_DEFAULT_PARTITION__')"
-
-
-def store_fact_days(spark: SparkSession, fact: DataFrame, target: str, stored_days: set[str]) -> None:
-    """Put the rows of ``fact`` in place of the stored days that they fall in and of ``stored_days``.
-
-    Dynamic partition overwrite writes all rows beside the stored fact and moves whole days in only
-    when the last task is done, so a failed run leaves the fact as it was. Days of ``stored_days``
-    without new rows are then overwritten with an empty day. The days written are noted while writing,
-    at most one value per day, so the feeds are read once.
-    """
-    written = Observation()
-    (
-        fact.observe(written, F.collect_set(F.expr(FACT_DAY)).alias("days"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FACT_PARTITIONS)
-        .format("parquet")
-        .save(target)
-    )
-    empty_day = spark.createDataFrame([], StructType([f for f in FACT_SCHEMA.fields if f.name != "date"]))
-    for day in sorted(stored_days - set(written.get["days"])):
-        empty_day.write.mode("overwrite").format("parquet").save(f"{target.rstrip('/')}/date={day}")
+FACT_PARTITION = "date"
 
 
 def refuse_streamed(spark: SparkSession, target: str) -> None:
-    """Raise if a stream appends to ``target``: its progress log would name files that an overwrite removes."""
+    """Raise if a stream appends to ``target``: it keeps its own record of the files, which no other job may change."""
     if is_folder(spark, f"{target.rstrip('/')}/_spark_metadata"):
         raise ValueError(f"{target} is written by a stream; publish it to another folder and use that")
 
 
-def days_of(fact: DataFrame) -> set[str]:
-    """The names of a fact's day folders, at most one value per day."""
-    return {r.day for r in fact.select(F.expr(FACT_DAY).alias("day")).distinct().collect()}
-
-
 def replace_fact(spark: SparkSession, fact: DataFrame, target: str) -> DataFrame:
-    """Store ``fact`` at ``target`` as a full refresh; ``fact`` must not be read from there."""
+    """Store ``fact`` at ``target`` as a full refresh."""
     refuse_streamed(spark, target)
-    stored_days = days_of(read_fact(spark, target)) if is_folder(spark, target) else set()
-    store_fact_days(spark, fact, target, stored_days)
+    write_version(fact, target, FACT_PARTITION)
     return read_fact(spark, target)
 
 
@@ -98,8 +69,18 @@ def build_unified_ads(spark: SparkSession, tables: AdTables | str, target: str)
 
 
 def publish_streamed_fact(spark: SparkSession, streamed: str, target: str) -> DataFrame:
-    """Store what a stream has written to ``streamed`` so far as a plain fact at ``target``, which jobs can refresh."""
-    return replace_fact(spark, read_fact(spark, streamed), target)
+    """Store what a stream has written to ``streamed`` so far as a plain fact at ``target``, which jobs can refresh.
+
+    The streamed fact and its progress stay as they are, so the stream can go on and be published again.
+    """
+    fact = read_fact(spark, streamed) if is_folder(spark, streamed) else spark.createDataFrame([], FACT_SCHEMA)
+    return replace_fact(spark, fact, target)
+
+
+def resolve_restatements(spark: SparkSession, tables: AdTables | str, target: str) -> DataFrame:
+    """Store the fact with one row per date, platform, campaign and ad group at ``target``, as a full refresh."""
+    inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
+    return replace_fact(spark, resolved_ads(inputs), target)
 
 
 def refresh_unified_ads_dates(
@@ -113,27 +94,27 @@ def refresh_unified_ads_dates(
 
     The day predicate is pushed into the feed scans, so only those days are
     read, and every other day stays as stored. A stored day of the range that
-    no longer has any feed rows is emptied. A fact that a stream still appends
+    no longer has any feed rows is gone. A fact that a stream still appends
     to is refused before anything is written.
     """
     refuse_streamed(spark, target)
+    if not latest_version(spark, target):
+        raise ValueError(f"{target} holds no stored fact; build it first")
     inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
-    in_range = date_predicate(first_date, last_date)
-    stored_days = days_of(read_fact(spark, target).where(in_range))
-    store_fact_days(spark, unified_ads(inputs).where(in_range), target, stored_days)
+    first, last = str(first_date), str(last_date)
+    fresh = unified_ads(inputs).where(date_predicate(first_date, last_date))
+    write_version(fresh, target, FACT_PARTITION, keep=lambda day: not first <= day <= last)
     return read_fact(spark, target)
 
 
 def load_campaign_objectives(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Create the stored lookup, discarding earlier contents, and insert ``rows`` unchanged.
+    """Replace the stored lookup by ``rows``, unchanged.
 
     No trimming, case change, deduplication or check of the tag values takes
     place: repeated lines and NULL tags are stored as given.
     """
-    create_empty_table(spark, target, OBJECTIVES_SCHEMA)
-    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in OBJECTIVES_SCHEMA.fields])
-    typed.write.mode("append").format("parquet").save(target)
-    return spark.read.schema(OBJECTIVES_SCHEMA).parquet(target)
+    write_version(rows.select(*[F.col(f.name).cast(f.dataType) for f in OBJECTIVES_SCHEMA.fields]), target)
+    return read_version(spark, target, OBJECTIVES_SCHEMA)
 
 
 def validation_reports(fact: DataFrame) -> DataFrame:

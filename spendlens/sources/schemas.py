@@ -123,3 +123,20 @@ FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 # The fact before tagging: every column except the two lookup tags.
 UNTAGGED_FIELDS = FACT_SCHEMA.fields[:-2]
 TAG_COLUMNS = ["campaign_objective", "funnel_stage"]
+
+# Daily sums behind the dashboard, with a fingerprint of what each day was made of.
+DAILY_SUMS_SCHEMA = _schema(
+    ("date", DT),
+    ("platform", S),
+    ("campaign_name", S),
+    ("campaign_objective", S),
+    ("funnel_stage", S),
+    ("rows", L),
+    ("total_cost", D),
+    ("impressions", L),
+    ("clicks", L),
+    ("conversions", L),
+    ("social_actions", L),
+    ("social_impressions", L),
+    ("fingerprint", S),
+)

@@ -22,6 +22,7 @@ from spendlens.sources.schemas import (
     OBJECTIVES_SCHEMA,
     TIKTOK_SCHEMA,
 )
+from spendlens.sources.versions import latest_version, read_version
 
 FEED_TABLES = {
     "facebook_ads": FACEBOOK_SCHEMA,
@@ -153,6 +154,8 @@ def create_empty_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored fact, partitioned by date or not, in the declared column order."""
+    """Read a stored fact, or one that a stream writes, in the declared column order."""
+    if latest_version(spark, path):
+        return read_version(spark, path, FACT_SCHEMA)
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 

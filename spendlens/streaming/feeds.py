@@ -65,6 +65,12 @@ def read_feed_stream(
     return reader.load(feed.folder).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def streaming_rows(spark: SparkSession, feeds: list[FeedFolder], max_files_per_trigger: int | None = None) -> DataFrame:
+    """The untagged fact as a stream: every feed file's rows normalized and stacked."""
+    by_table = {p.table: p for p in PLATFORMS}
+    return union_platforms(*[normalize(read_feed_stream(spark, feed, max_files_per_trigger), by_table[feed.table]) for feed in feeds])
+
+
 def streaming_fact(
     spark: SparkSession,
     feeds: list[FeedFolder],
@@ -72,15 +78,11 @@ def streaming_fact(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The fact as a stream: every feed file's rows normalized, stacked and tagged."""
-    by_table = {p.table: p for p in PLATFORMS}
-    branches = [
-        normalize(read_feed_stream(spark, feed, max_files_per_trigger), by_table[feed.table])
-        for feed in feeds
-    ]
-    return enrich_objectives(union_platforms(*branches), objectives)
+    return enrich_objectives(streaming_rows(spark, feeds, max_files_per_trigger), objectives)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query has processed what there is, and raise what made it fail."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -119,7 +121,7 @@ def stream_unified_ads(
 
     As long as no feed has delivered a file, the fact is empty and nothing is stored.
     """
-    _run(start_unified_ads_stream(spark, feeds, objectives, target, checkpoint))
+    run_to_end(start_unified_ads_stream(spark, feeds, objectives, target, checkpoint))
     if not is_folder(spark, target):
         return spark.createDataFrame([], FACT_SCHEMA)
     return read_fact(spark, target).select(*FACT_COLUMNS)
@@ -167,7 +169,7 @@ def stream_daily_spend_trend(
     spark: SparkSession, feeds: list[FeedFolder], objectives: DataFrame, target: str, checkpoint: str
 ) -> DataFrame:
     """Daily cost per platform, kept current as feed files arrive; late rows update their own day."""
-    _run(start_running_totals(spark, feeds, objectives, ["date", "platform"], target, checkpoint))
+    run_to_end(start_running_totals(spark, feeds, objectives, ["date", "platform"], target, checkpoint))
     return (
         spark.read.parquet(target)
         .select("date", "platform", money_total("cost").alias("total_cost"))
@@ -179,7 +181,7 @@ def stream_platform_totals(
     spark: SparkSession, feeds: list[FeedFolder], objectives: DataFrame, target: str, checkpoint: str
 ) -> DataFrame:
     """Cost, impressions, conversions and blended CPA per platform, kept current as files arrive."""
-    _run(start_running_totals(spark, feeds, objectives, ["platform"], target, checkpoint))
+    run_to_end(start_running_totals(spark, feeds, objectives, ["platform"], target, checkpoint))
     return (
         spark.read.parquet(target)
         .select(
