@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
-from spendlens.functions.metrics import money_sum, money_total, ratio, round_half_up, safe_div
+from spendlens.functions.metrics import money_total, ratio, round_half_up, safe_div
 from spendlens.operators.measures import (
     CAMPAIGN,
     fact_sums,
@@ -53,10 +53,7 @@ def _cost_conversions(sums: Sums) -> list[Column]:
 
 def _platform_sums(platform: str, tag: str) -> list[Column]:
     mine = F.col("platform") == F.lit(platform)
-    return [
-        money_sum(F.when(mine, F.col("cost"))).alias(f"_cost_{tag}"),
-        F.sum(F.when(mine, F.col("conversions"))).alias(f"_conv_{tag}"),
-    ]
+    return [F.sum(F.when(mine, F.col(c))).alias(f"{c}_{tag}") for c in ("_cost", "_conversions")]
 
 
 def budget_reallocation(
@@ -64,6 +61,7 @@ def budget_reallocation(
     donor: str = DEFAULT_DONOR,
     recipients: Mapping[str, float] | None = None,
     fractions: Sequence[float] = DEFAULT_FRACTIONS,
+    sums: Sums = fact_sums,
 ) -> DataFrame:
     """Projected blended CPA after moving ``fraction`` of the donor's spend to the recipients.
 
@@ -72,24 +70,23 @@ def budget_reallocation(
     the CPA observed over the rows passed in. Total spend stays the same. An
     undefined CPA anywhere makes both projected values NULL.
 
-    The fact is read once: one aggregation with conditional sums per
-    platform yields a single row, which is then expanded to one row per
-    fraction.
+    The fact is read once, into one row per platform; these make a single row
+    of sums, which is then expanded to one row per fraction.
     """
     weights = dict(DEFAULT_RECIPIENTS if recipients is None else recipients)
     tags = {name: f"r{i}" for i, name in enumerate(weights)}
-    sums = fact.agg(
-        money_sum("cost").alias("_cost"),
-        F.sum("conversions").alias("_conversions"),
+    totals = fact.groupBy("platform").agg(*_cost_conversions(sums)).agg(
+        F.sum("_cost").alias("_cost"),
+        F.sum("_conversions").alias("_conversions"),
         *_platform_sums(donor, "donor"),
         *[c for name, tag in tags.items() for c in _platform_sums(name, tag)],
     )
     moved = F.col("fraction") * F.col("_cost_donor").cast("double")
-    projected = F.col("_conversions").cast("double") - safe_div(moved, safe_div("_cost_donor", "_conv_donor"))
+    projected = F.col("_conversions").cast("double") - safe_div(moved, safe_div("_cost_donor", "_conversions_donor"))
     for name, tag in tags.items():
-        gained = F.lit(float(weights[name])) * safe_div(moved, safe_div(f"_cost_{tag}", f"_conv_{tag}"))
+        gained = F.lit(float(weights[name])) * safe_div(moved, safe_div(f"_cost_{tag}", f"_conversions_{tag}"))
         projected = projected + gained
-    expanded = sums.select("*", F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction"))
+    expanded = totals.select("*", F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction"))
     return expanded.select(
         "fraction",
         round_half_up(moved, 2).alias("moved_spend"),
@@ -199,9 +196,9 @@ def engagement_leaders(fact: DataFrame, k: int = 3, sums: Sums = fact_sums) -> D
     )
 
 
-def weekend_ctr_lift_by_objective(fact: DataFrame) -> DataFrame:
+def weekend_ctr_lift_by_objective(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Weekend, weekday and whole-week blended CTR per campaign objective, untagged rows included."""
-    return weekend_ctr_lift(fact, by=["campaign_objective"])
+    return weekend_ctr_lift(fact, ["campaign_objective"], sums)
 
 
 # Reference statements over the fact as ``unified_ads``, for the default parameters.

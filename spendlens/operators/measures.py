@@ -71,6 +71,7 @@ def _fact_aggregates() -> dict[str, Column]:
         "_interactions": _with_social("likes + shares + comments"),
         "_engaged_impressions": _with_social("impressions"),
         "_video_views": F.sum("video_views"),
+        "_video_impressions": F.sum(F.when(F.col("video_views").isNotNull(), F.col("impressions"))),
         **{f"_watched_{q}": F.sum(f"video_watch_{q}") for q in QUARTERS},
         **{f"_viewed_{q}": F.sum(F.when(F.col(f"video_watch_{q}").isNotNull(), F.col("video_views"))) for q in QUARTERS},
     }

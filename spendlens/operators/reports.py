@@ -115,20 +115,17 @@ def blended_cpm_by_platform(fact: DataFrame, sums: Sums = fact_sums) -> DataFram
     )
 
 
-def video_view_rate_by_platform(fact: DataFrame) -> DataFrame:
+def video_view_rate_by_platform(fact: DataFrame, sums: Sums = fact_sums) -> DataFrame:
     """Video views per impression per platform, in percent, as a ratio of sums.
 
     Only rows that report their video views count on both sides, so a
     missing counter does not dilute the rate; a platform without video
     (Google) keeps its row with NULL figures.
     """
-    reported = F.col("video_views").isNotNull()
     return (
         fact.groupBy("platform")
-        .agg(
-            F.sum("video_views").alias("video_views"),
-            F.sum(F.when(reported, F.col("impressions"))).alias("video_impressions"),
-        )
+        .agg(sums("_video_views"), sums("_video_impressions"))
+        .withColumnsRenamed({"_video_views": "video_views", "_video_impressions": "video_impressions"})
         .orderBy("platform")
         .select(
             "platform",
@@ -262,21 +259,19 @@ def objective_scorecard(
     return cards.select("kpi", "value", F.col("kpi").isin(marked).alias("highlighted"))
 
 
-def weekend_ctr_lift(fact: DataFrame, by: Sequence[str] = ("platform",)) -> DataFrame:
+def weekend_ctr_lift(fact: DataFrame, by: Sequence[str] = ("platform",), sums: Sums = fact_sums) -> DataFrame:
     """Blended CTR on weekends, on weekdays and over the whole week, and the weekend lift in points."""
     weekend = F.col("day_of_week_num").isin(1, 7)
     weekday = F.col("day_of_week_num").between(2, 6)
-    sums = fact.groupBy(*by).agg(
-        F.sum(F.when(weekend, F.col("clicks"))).alias("_we_clicks"),
-        F.sum(F.when(weekend, F.col("impressions"))).alias("_we_impressions"),
-        F.sum(F.when(weekday, F.col("clicks"))).alias("_wd_clicks"),
-        F.sum(F.when(weekday, F.col("impressions"))).alias("_wd_impressions"),
-        F.sum("clicks").alias("_clicks"),
-        F.sum("impressions").alias("_impressions"),
+    days = fact.groupBy(*by, "day_of_week_num").agg(sums("_clicks"), sums("_impressions"))
+    weeks = days.groupBy(*by).agg(
+        *[F.sum(F.when(part, F.col(c))).alias(f"_{name}{c}") for name, part in (("we", weekend), ("wd", weekday)) for c in ("_clicks", "_impressions")],
+        F.sum("_clicks").alias("_clicks"),
+        F.sum("_impressions").alias("_impressions"),
     )
     we = safe_div("_we_clicks", "_we_impressions") * F.lit(100.0)
     overall = safe_div("_clicks", "_impressions") * F.lit(100.0)
-    return sums.select(
+    return weeks.select(
         *by,
         round_half_up(we, 4).alias("weekend_ctr"),
         ratio("_wd_clicks", "_wd_impressions", 100, 4).alias("weekday_ctr"),

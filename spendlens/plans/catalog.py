@@ -19,7 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions import sqltext as sql
-from spendlens.operators import audits, campaigns, insights, measures, reports, tagging
+from spendlens.operators import audits, budgets, campaigns, distributions, insights, measures, quarantine, reports, tagging, timelines
 from spendlens.operators.filters import (
     FilterSelection,
     apply_filters as _apply_filters,
@@ -30,7 +30,7 @@ from spendlens.operators.filters import (
     selection_sql,
 )
 from spendlens.operators.measures import presummed
-from spendlens.operators.restatements import RESOLVED_ADS_SQL
+from spendlens.operators.restatements import RESOLVED_ADS_SQL, campaign_days, latest_deliveries
 from spendlens.operators.unify import UNIFIED_ADS_SQL, unified_ads, unified_rows
 from spendlens.plans import daily_sums, jobs
 from spendlens.sources.tables import load_tables, new_run_dir, scan_campaign_objectives, table_path
@@ -335,7 +335,7 @@ BLENDED_CPM_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.BLENDED_CPM
 
 
 def video_view_rate_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.video_view_rate_by_platform(fact_of(spark, tables_dir))
+    return reports.video_view_rate_by_platform(campaign_sums(spark, tables_dir), presummed)
 
 
 VIDEO_VIEW_RATE_BY_PLATFORM_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.VIDEO_VIEW_RATE_BY_PLATFORM_SQL)
@@ -373,21 +373,21 @@ VIDEO_COMPLETION_BY_CAMPAIGN_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.VIDEO_
 
 
 def weekend_ctr_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekend_ctr_lift(fact_of(spark, tables_dir))
+    return reports.weekend_ctr_lift(campaign_sums(spark, tables_dir, ["platform", "day_of_week_num"]), sums=presummed)
 
 
 WEEKEND_CTR_LIFT_SQL = sql.with_fact(UNIFIED_ADS_SQL, reports.WEEKEND_CTR_LIFT_SQL)
 
 
 def weekend_ctr_lift_by_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.weekend_ctr_lift_by_objective(fact_of(spark, tables_dir))
+    return insights.weekend_ctr_lift_by_objective(campaign_sums(spark, tables_dir, ["day_of_week_num"]), presummed)
 
 
 WEEKEND_CTR_LIFT_BY_OBJECTIVE_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.WEEKEND_CTR_LIFT_BY_OBJECTIVE_SQL)
 
 
 def budget_reallocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.budget_reallocation(fact_of(spark, tables_dir))
+    return insights.budget_reallocation(campaign_sums(spark, tables_dir), sums=presummed)
 
 
 BUDGET_REALLOCATION_SQL = sql.with_fact(UNIFIED_ADS_SQL, insights.BUDGET_REALLOCATION_SQL)
@@ -459,6 +459,46 @@ def wasted_spend_by_ad_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 WASTED_SPEND_BY_AD_GROUP_SQL = campaigns.WASTED_SPEND_BY_AD_GROUP_SQL
 
 
+# Courses and distributions, over resolved rows: one per ad group and day.
+
+
+def campaign_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.campaign_flights(campaign_days(load_tables(spark, tables_dir)))
+
+
+CAMPAIGN_FLIGHTS_SQL = sql.with_fact(UNIFIED_ADS_SQL, timelines.CAMPAIGN_FLIGHTS_SQL)
+
+
+def cpa_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.cpa_change_points(campaign_days(load_tables(spark, tables_dir)))
+
+
+def cpa_intervals_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.cpa_intervals_by_campaign(campaign_days(load_tables(spark, tables_dir)))
+
+
+def efficiency_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.efficiency_change_drivers(campaign_days(load_tables(spark, tables_dir)))
+
+
+EFFICIENCY_CHANGE_DRIVERS_SQL = sql.with_fact(UNIFIED_ADS_SQL, timelines.EFFICIENCY_CHANGE_DRIVERS_SQL)
+
+
+def spend_weighted_cpa_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.spend_weighted_cpa_percentiles(latest_deliveries(unified_rows(load_tables(spark, tables_dir))))
+
+
+SPEND_WEIGHTED_CPA_PERCENTILES_SQL = sql.with_fact(UNIFIED_ADS_SQL, distributions.SPEND_WEIGHTED_CPA_PERCENTILES_SQL)
+
+
+def plan_campaign_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return budgets.plan_campaign_budgets(campaign_days(load_tables(spark, tables_dir)))
+
+
+def campaign_count_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.store_count_sketches(spark, tables_dir, new_run_dir(spark, "count_sketches"))
+
+
 # Filters and filtered sheets.
 
 FEBRUARY = ("2025-02-01", "2025-02-28")
@@ -650,6 +690,13 @@ SOCIAL_ENGAGEMENT_RATE_PER_ROW_SQL = _row_column_sql("social_engagement_rate")
 # Stored-table jobs. Each run writes under a fresh folder of the shared folder.
 
 
+def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.quarantine_feed_rows(spark, tables_dir, new_run_dir(spark, "quarantine"))
+
+
+QUARANTINE_FEED_ROWS_SQL = quarantine.QUARANTINE_FEED_ROWS_SQL
+
+
 def build_unified_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.build_unified_ads(spark, tables_dir, new_run_dir(spark, "unified_ads"))
 

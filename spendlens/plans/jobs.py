@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import audits, reports
+from spendlens.operators import audits, distributions, quarantine, reports
 from spendlens.operators.filters import FilterSelection, apply_filters, date_predicate
 from spendlens.operators.measures import (
     fact_sums,
@@ -29,7 +29,7 @@ from spendlens.operators.measures import (
     partial_sums,
 )
 from spendlens.operators.restatements import resolved_ads
-from spendlens.operators.unify import unified_ads
+from spendlens.operators.unify import PLATFORMS, unified_ads, unified_rows
 from spendlens.sources.schemas import FACT_SCHEMA, OBJECTIVES_SCHEMA, TAG_COLUMNS
 from spendlens.sources.tables import (
     AdTables,
@@ -117,6 +117,40 @@ def load_campaign_objectives(spark: SparkSession, rows: DataFrame, target: str)
     return read_version(spark, target, OBJECTIVES_SCHEMA)
 
 
+def quarantine_feed_rows(spark: SparkSession, tables: AdTables | str, target: str) -> DataFrame:
+    """Part each feed into sound rows, in its own columns, and impossible ones with their reasons; return the latter.
+
+    They are stored at ``target`` under ``sound/<feed>`` and ``impossible/<feed>``. Raises if a row got lost.
+    """
+    inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
+    found = []
+    for platform, feed in zip(PLATFORMS, (inputs.facebook, inputs.google, inputs.tiktok)):
+        judged = feed.withColumn("reasons", quarantine.reasons(feed))
+        parts = {"sound": judged.where("size(reasons) = 0").drop("reasons"), "impossible": judged.where("size(reasons) > 0")}
+        stored = {}
+        for name, rows in parts.items():
+            path = f"{target.rstrip('/')}/{name}/{platform.table}"
+            write_version(rows, path)
+            stored[name] = read_version(spark, path, rows.schema)
+        if feed.count() != sum(rows.count() for rows in stored.values()):
+            raise RuntimeError(f"the parts of {platform.table} differ from the feed; it changed while it was read")
+        found.append(
+            stored["impossible"].select(F.lit(platform.label).alias("platform"), "date", "campaign_id", F.col(platform.ad_group_id).alias("ad_group_id"), "reasons")
+        )
+    return reduce(DataFrame.unionByName, found)
+
+
+def store_count_sketches(spark: SparkSession, tables: AdTables | str, target: str) -> DataFrame:
+    """Store daily sketches of the campaigns and ad groups in the feeds, and return the counts of 30-day ranges.
+
+    The counts are read from the stored sketches alone, as those of any other range can be (``counts_over_days``).
+    """
+    inputs = load_tables(spark, tables) if isinstance(tables, str) else tables
+    sketches = distributions.daily_count_sketches(unified_rows(inputs))
+    write_version(sketches, target)
+    return distributions.counts_over_days(read_version(spark, target, sketches.schema))
+
+
 def validation_reports(fact: DataFrame) -> DataFrame:
     """Rows and totals per platform, day coverage and objective coverage, stacked under the column ``report``.
 
