@@ -8,6 +8,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from spendlens.llm.common import mix64
+
+#: Bits for each hash: at most 5 % of those seen once then meet two bits that others have set.
+BITS_PER_HASH = 8
+#: Largest filter that tasks hold (128 MB). Beyond what it serves, hashes are dealt into parts with a filter each.
+LARGEST_FILTER = 1 << 30
 #: Bits of one piece of a filter; tasks send the set bits of each piece as 16-bit numbers.
 PIECE = 1 << 16
 
@@ -60,3 +66,30 @@ def seen_twice_filter(texts: DataFrame, hashes_of: Callable[[pd.Series], np.ndar
     for piece, bits in parts.repartition("piece").mapInPandas(merged, "piece long, bits binary").toLocalIterator():
         found[piece * PIECE // 8 : (piece + 1) * PIECE // 8] = np.frombuffer(bits, np.uint8)
     return found
+
+
+def repeat_tests(
+    texts: DataFrame, hashes_of: Callable[[pd.Series], np.ndarray], hashes: int, largest: int = LARGEST_FILTER
+) -> list[Callable[[np.ndarray], np.ndarray]]:
+    """Tests that tell, for an array of hashes, which may occur twice or more in the only column of ``texts``.
+
+    Their filters have room for ``hashes`` of them, so the share that is suspected wrongly does not
+    grow with the table. A hash that occurs twice passes exactly one of the tests. Each filter is made by one
+    pass over ``texts``, and up to a few hundred million hashes need just one.
+    """
+    wanted = max(PIECE, BITS_PER_HASH * hashes)
+    parts = -(-wanted // largest)
+    bits = max(PIECE, 1 << (-(-wanted // parts) - 1).bit_length())
+
+    def test(part: int) -> Callable[[np.ndarray], np.ndarray]:
+        def own(found: np.ndarray) -> np.ndarray:
+            return mix64(found) % np.uint64(parts) == part if parts > 1 else np.ones(len(found), bool)
+
+        def own_hashes(batch: pd.Series) -> np.ndarray:
+            found = hashes_of(batch)
+            return found[own(found)]
+
+        seen_twice = seen_twice_filter(texts, own_hashes, bits)
+        return lambda found: maybe_repeated(found, seen_twice) & own(found)
+
+    return [test(part) for part in range(parts)]

@@ -3,12 +3,14 @@
 A first pass notes every line's hash in two Bloom filters, one for hashes seen at least
 once and one for those seen at least twice. Only lines that the second filter suspects
 are shuffled, with their whole text, to count their documents exactly and to find their
-first occurrence. The filters have a fixed size: when a corpus outgrows them, more lines
-are suspected and shuffled, and the result stays the same.
+first occurrence. The filters are sized by the number of lines, so few others are shuffled
+however large the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -16,9 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.bloom import maybe_repeated, seen_twice_filter
+from spendlens.llm.bloom import LARGEST_FILTER, repeat_tests
 from spendlens.llm.common import packed, replaced, stored
 
+
 def line_keys(text: str | None) -> list[bytes]:
     """What each line of a text is compared by: stripped of ASCII white space, A-Z lower-cased."""
     data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
@@ -36,7 +39,7 @@ def drop_repeated_lines(
     keep_first: bool = False,
     key: str = "doc_id",
     text: str = "text",
-    filter_bits: int = 1 << 27,
+    largest_filter: int = LARGEST_FILTER,
 ) -> DataFrame:
     """Drop lines whose key stands in at least ``min_documents`` rows of ``docs``.
 
@@ -47,24 +50,26 @@ def drop_repeated_lines(
     row of the lowest key. A null or empty text is one empty line and becomes empty. Rows are told
     apart by key and text, so equal rows count each, and lose the same lines.
     """
-    seen_twice = seen_twice_filter(
-        docs.select(text), lambda texts: _hashes([k for t in texts for k in line_keys(t)]), filter_bits
-    )
+    whole = F.coalesce(F.col(text), F.lit(""))
+    number = docs.agg(F.sum(F.char_length(whole) - F.char_length(F.replace(whole, F.lit("\n"))) + 1)).first()[0] or 0
+    tests = repeat_tests(docs.select(text), lambda texts: _hashes([k for t in texts for k in line_keys(t)]), number, largest_filter)
+
+    def suspects(maybe_repeated: Callable[[np.ndarray], np.ndarray]):
+        @F.pandas_udf("array<struct<line:string,place:int,first:boolean>>")
+        def lines_of(texts: pd.Series) -> pd.Series:
+            found = []
+            for value in texts:
+                keys = line_keys(value)
+                met: set[bytes] = set()
+                rows = []
+                for place in np.flatnonzero(maybe_repeated(_hashes(keys))).tolist():
+                    line = keys[place]
+                    rows.append((line.decode("utf-8", "surrogatepass"), place, line not in met))
+                    met.add(line)
+                found.append(rows)
+            return pd.Series(found, dtype=object)
 
-    @F.pandas_udf("array<struct<line:string,place:int,first:boolean>>")
-    def suspects(texts: pd.Series) -> pd.Series:
-        found = []
-        for value in texts:
-            keys = line_keys(value)
-            suspected = maybe_repeated(_hashes(keys), seen_twice)
-            met: set[bytes] = set()
-            rows = []
-            for place in np.flatnonzero(suspected).tolist():
-                line = keys[place]
-                rows.append((line.decode("utf-8", "surrogatepass"), place, line not in met))
-                met.add(line)
-            found.append(rows)
-        return pd.Series(found, dtype=object)
+        return lines_of
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -77,9 +82,9 @@ def drop_repeated_lines(
     body = F.col("doc")[text]
     identity = [F.xxhash64(F.lit(seed), F.col("doc")[key], body).alias(f"id{seed}") for seed in (1, 2)]
     rows = packed(docs).select("doc", *identity)
-    lines = packed(docs.select(key, text)).select(
-        *identity, F.col("doc")[key].alias("key"), F.explode(suspects(body)).alias("at")
-    ).select("id1", "id2", "key", "at.*").where(F.char_length("line") >= min_chars)
+    named = packed(docs.select(key, text)).select(*identity, F.col("doc")[key].alias("key"), body.alias("body"))
+    found = [named.select("id1", "id2", "key", F.explode(suspects(test)("body")).alias("at")) for test in tests]
+    lines = reduce(DataFrame.unionByName, found).select("id1", "id2", "key", "at.*").where(F.char_length("line") >= min_chars)
     repeated = stored(
         lines.groupBy("line")
         .agg(F.count_if("first").alias("documents"), F.min(F.struct("key", "id1", "id2", "place")).alias("origin"))

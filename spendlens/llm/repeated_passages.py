@@ -1,8 +1,8 @@
 """Removing passages that repeat an earlier one, by suffix order and the Burrows-Wheeler transform.
 
 Every window of ``length`` bytes has an anchor, the run of bytes in it with the lowest hash,
-so equal windows have equal anchors. Anchors that occur twice somewhere (two Bloom filters
-tell) are sent, with all windows around them, to one place. Around very common anchors, each
+so equal windows have equal anchors. Anchors are counted, and those that occur twice somewhere (a Bloom
+filter tells) are sent, with all windows around them, to one place. Around very common anchors, each
 window goes to a place of its own hash instead. In each place the stretches of text
 are sorted by suffix, and the common prefixes of neighbours are found on their
 Burrows-Wheeler transform: starting from all rows, intervals of rows that share a prefix are
@@ -13,15 +13,16 @@ common prefix array based on the Burrows-Wheeler transform, 2013).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.bloom import maybe_repeated, seen_twice_filter
-from spendlens.llm.common import packed, replaced
+from spendlens.llm.bloom import LARGEST_FILTER, repeat_tests
+from spendlens.llm.common import packed, replaced, stored
 from spendlens.llm.near_duplicates import row_id
 from spendlens.llm.shingles import run_hashes
 
@@ -31,8 +32,8 @@ ANCHOR = 32
 PART, CHUNK = 1 << 20, 1 << 20
 #: Stretches of a batch that are remembered, to tell their copies without sending them.
 REMEMBERED = 1 << 17
-#: Share of the documents in which common anchors are sought. It decides where windows meet, not what is found.
-SAMPLED = 0.01
+#: Common anchors that tasks may have to know (8 bytes each).
+MOST_COMMON = 1_000_000
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -170,8 +171,8 @@ def _copies(numbers: np.ndarray, ids: np.ndarray, starts: np.ndarray, stretches:
     return np.array([sent.setdefault(s, place) != place for s, place in zip(stretches, places)], bool)
 
 
-def common_anchors(texts: DataFrame, length: int) -> np.ndarray:
-    """Anchors around which more than about ``CHUNK`` bytes would meet, judged by a sample of the texts."""
+def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """``anchor`` and ``n`` of the anchors that occur twice or more in the only column of ``texts``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,8 +181,14 @@ def common_anchors(texts: DataFrame, length: int) -> np.ndarray:
                 codes, times = np.unique(anchors(part, length)[-1], return_counts=True)
                 yield pd.DataFrame({"anchor": codes.view(np.int64), "n": times})
 
-    counts = texts.sample(SAMPLED, seed=1).mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    common = counts.where(F.col("n") > SAMPLED * CHUNK / (2 * length - ANCHOR)).collect()
+    counts = texts.mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return stored(counts.where("n > 1"), "repeated-anchors")
+
+
+def common_anchors(repeated: DataFrame, length: int) -> np.ndarray:
+    """Anchors around which more than ``CHUNK`` bytes would meet, or a ``MOST_COMMON``th of all that repeats, if that is more."""
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    common = repeated.where(F.col("n") > max(CHUNK // (2 * length - ANCHOR), total // MOST_COMMON)).collect()
     return np.array([r["anchor"] for r in common], np.int64).view(np.uint64)
 
 
@@ -244,7 +251,7 @@ def remove_repeated_passages(
     length: int = 100,
     key: str = "doc_id",
     text: str = "text",
-    filter_bits: int = 1 << 28,
+    largest_filter: int = LARGEST_FILTER,
 ) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts earlier.
 
@@ -255,15 +262,13 @@ def remove_repeated_passages(
     split a character, so what is kept is binary. Null and empty texts keep nothing. Rows equal in key
     and text count as one row, and lose the same bytes.
     """
-
-    def all_hashes(texts: pd.Series) -> np.ndarray:
-        return anchors([t.encode("utf-8", "replace") for t in texts.fillna("")], length)[-1]
-
-    seen_twice = seen_twice_filter(docs.select(text), all_hashes, filter_bits)
-    common = common_anchors(docs.select(text), length)
+    repeated = repeated_anchors(docs.select(text), length)
+    common = common_anchors(repeated, length)
+    # Each repeated anchor counts as seen twice, so the filters hold these alone.
+    tests = repeat_tests(repeated.select("anchor"), lambda codes: np.repeat(codes.to_numpy(np.int64).view(np.uint64), 2), repeated.count(), largest_filter)
     kind = docs.schema[key].dataType.simpleString()
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretches(maybe_repeated: Callable[[np.ndarray], np.ndarray], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Stretches around suspected anchors. Of equal ones in a batch only the first is sent, so a very common passage
         reaches its place a few times per task; the others are repeated as a whole and go as bare spans, dealt by row.
         At the ends of such a passage stretches differ by the text next to it, so they are sent window by window."""
@@ -276,8 +281,7 @@ def remove_repeated_passages(
                 keys, ids = part["key"].to_numpy(), part["id"].to_numpy()
                 texts = [t.encode("utf-8", "replace") for t in part["text"].fillna("")]
                 found = anchors(texts, length)
-                repeated = maybe_repeated(found[-1], seen_twice)
-                number, start, end, code = (x[repeated] for x in found)
+                number, start, end, code = (x[maybe_repeated(found[-1])] for x in found)
                 cut = [texts[n][s:e] for n, s, e in zip(number.tolist(), start.tolist(), end.tolist())]
                 copy = _copies(number, ids, start, cut, sent)
                 is_common = np.isin(code, common)
@@ -312,9 +316,9 @@ def remove_repeated_passages(
                     sent.clear()
 
     rows = packed(docs).withColumn("id", row_id(key, text))
-    around = rows.select(F.col("doc")[key].alias("key"), "id", F.col("doc")[text].alias("text")).mapInPandas(
-        stretches, f"anchor long, key {kind}, id binary, start long, end long, stretch binary"
-    )
+    named = rows.select(F.col("doc")[key].alias("key"), "id", F.col("doc")[text].alias("text"))
+    columns = f"anchor long, key {kind}, id binary, start long, end long, stretch binary"
+    around = reduce(DataFrame.unionByName, [named.mapInPandas(partial(stretches, test), columns) for test in tests])
     gathered = around.repartition("anchor").sortWithinPartitions("anchor", "key", "id", "start")
     spans = _spans_of_groups(gathered, length).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

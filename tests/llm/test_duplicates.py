@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from spendlens.llm import repeated_passages
+from spendlens.llm.bloom import repeat_tests
+from spendlens.llm.common import mix64
 from spendlens.llm.components import connected_components
 from spendlens.llm.line_dedup import drop_repeated_lines
 from spendlens.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -59,10 +62,22 @@ def test_frequent_lines_go_and_the_first_can_stay(spark):
     assert first[0] == "  Menu \nown line 0" and first[1] == "own line 1" and first[7] == ""
 
 
-def test_full_filter_changes_nothing(spark):
-    docs = documents(spark, [prose(i % 7, 5) + "\n" + prose(i, 4) for i in range(60)])
-    answers = [Counter(map(tuple, drop_repeated_lines(docs, 5, filter_bits=b).collect())) for b in (1 << 16, 1 << 22)]
-    assert answers[0] == answers[1] and any(r[-1] for r in answers[0])
+def test_hashes_in_several_filters_change_nothing(spark):
+    lines = ["\n".join([prose(i % 7, 5), *(f"{i} {n}" for n in range(1500))]) for i in range(40)]
+    docs = documents(spark, lines)
+    # 60,000 lines need eight of the smallest filters, or one larger one.
+    answers = [Counter(map(tuple, drop_repeated_lines(docs, 5, largest_filter=b).collect())) for b in (1 << 16, 1 << 22)]
+    assert answers[0] == answers[1] and {r[-1] for r in answers[0]} == {1}
+
+
+def test_few_hashes_seen_once_are_suspected_whatever_their_number(spark):
+    for number, largest in ((3_000_000, 1 << 30), (600_000, 1 << 20)):
+        rows = spark.range(0, number, numPartitions=8).select((F.col("id") - F.when(F.col("id") < 1000, F.col("id") % 2).otherwise(0)).alias("n"))
+        tests = repeat_tests(rows, lambda n: mix64(n.to_numpy(np.int64).view(np.uint64)), number, largest)
+        assert len(tests) == (1 if largest > 1 << 20 else 5)
+        hashes = mix64(np.arange(number, dtype=np.uint64))
+        found = np.sum([test(hashes) for test in tests], axis=0)
+        assert found.max() == 1 and found[:1000:2].all() and found[1000:].mean() <= 0.05
 
 
 def test_passages_equal_those_of_all_windows(spark):
@@ -90,7 +105,6 @@ def test_a_passage_of_many_texts_does_not_gather_them_in_one_place(spark, monkey
         most.append(rows.groupBy("anchor").agg(F.countDistinct("stretch").alias("n")).agg(F.max("n")).first()[0])
         return search(rows, length)
 
-    monkeypatch.setattr(repeated_passages, "SAMPLED", 1.0)
     monkeypatch.setattr(repeated_passages, "CHUNK", 2000)
     monkeypatch.setattr(repeated_passages, "_spans_of_groups", watched)
     texts = [f"{prose(100 + i, 20)} {i} {passage} {i} {prose(500 + i, 20)}" for i in range(150)]
