@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import sqltext as sql
-from spendlens.functions.metrics import money_total, ratio, round_half_up, safe_div
+from spendlens.functions.metrics import ratio, round_half_up, safe_div
 from spendlens.operators.measures import (
     CAMPAIGN,
     fact_sums,
