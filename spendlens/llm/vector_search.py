@@ -3,8 +3,11 @@
 Every vector is turned by one random rotation and only the signs of its coordinates are
 kept, with two scalars: its length, and how well the signs point its way. From these the
 inner product with any query can be estimated together with a bound on the error
-(J. Gao and C. Long, RaBitQ, 2024). The vectors with the best estimates are scored exactly, on the
-original vectors, and so is every other whose upper bound reaches the k-th best of these scores.
+(J. Gao and C. Long, RaBitQ, 2024). Short vectors are padded with zeros before the turn, so
+that their codes have enough bits for a narrow bound.
+
+Codes are made once and stored. Only they meet the queries, in blocks; the original vectors are
+fetched for those pairs alone whose upper bound reaches the k-th best estimate of their query.
 """
 
 from __future__ import annotations
@@ -16,8 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.llm.common import stored
+
 #: Standard deviations that the error bound spans.
-SPAN = 3.0
+SPAN = 2.5
+#: Queries whose estimates are held at once.
+STEP = 256
 
 
 def usable(vector: Column) -> Column:
@@ -26,59 +33,91 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def rotation(dimensions: int, seed: int) -> np.ndarray:
-    """A random orthogonal matrix."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
-    return (q * np.sign(np.diag(r))).astype(np.float32)
+def rotation(dimensions: int, bits: int, seed: int) -> np.ndarray:
+    """The rows of a random orthogonal matrix of ``bits`` columns that vectors padded with zeros meet."""
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions)))
+    return (q * np.sign(np.diag(r))).T.astype(np.float32)
 
 
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of the turned vectors, their lengths, and the inner product of signs and unit vector."""
-    lengths = np.linalg.norm(vectors.astype(np.float64), axis=1)
-    turned = (vectors / lengths[:, None]).astype(np.float32) @ turn
-    return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / math.sqrt(len(turn))
-
-
-def estimate(
-    codes: np.ndarray, lengths: np.ndarray, fit: np.ndarray, queries: np.ndarray, turn: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of queries (rows) with encoded vectors (columns), and their error bounds."""
-    d = len(turn)
-    signs = np.unpackbits(codes, axis=1, count=d).astype(np.float32) * 2 - 1
-    guess = (queries.astype(np.float32) @ turn) @ signs.T * (lengths / fit / math.sqrt(d)).astype(np.float32)
-    spread = lengths * np.sqrt(np.maximum(1 - fit**2, 0)) / fit * SPAN / math.sqrt(max(d - 1, 1)) + 1e-5 * lengths
-    return guess, np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) * spread.astype(np.float32)
-
-
-def exact(a: np.ndarray, b: np.ndarray, of: np.ndarray, at: np.ndarray, step: int = 1 << 15) -> np.ndarray:
-    """Inner products of rows ``of`` of ``a`` with rows ``at`` of ``b``, both double; equal rows give equal results."""
-    parts = [np.einsum("ij,ij->i", a[of[i : i + step]], b[at[i : i + step]]) for i in range(0, len(of), step)]
-    return np.concatenate(parts) if parts else np.empty(0)
-
-
-def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, turn: np.ndarray):
-    """Yields the k nearest vectors of each query within one block."""
-    codes, lengths, fit = encode(vectors, turn)
-    doubles = vectors.astype(np.float64)
-    for start in range(0, len(queries), 128):
-        asked, names = queries[start : start + 128].astype(np.float64), query_ids[start : start + 128]
-        guess, error = estimate(codes, lengths, fit, asked, turn)
-        own = names[:, None] == ids[None, :]
-        guess[own] = -np.inf
-        least = np.full(len(asked), -np.inf)
-        if len(ids) > 10 * k:
-            likely = np.argpartition(guess, -10 * k, axis=1)[:, -10 * k :]
-            first = exact(asked, doubles, np.repeat(np.arange(len(asked)), 10 * k), likely.ravel()).reshape(likely.shape)
-            first[np.take_along_axis(own, likely, axis=1)] = -np.inf
-            least = np.partition(first, -k, axis=1)[:, -k]
-        of, at = np.nonzero((guess + error >= least[:, None].astype(np.float32)) & ~own)
-        scores = exact(asked, doubles, of, at)
-        reached = scores >= least[of]
-        of, at, scores = of[reached], at[reached], scores[reached]
-        order = np.lexsort((ids[at], -scores, of))
-        of, at, scores = of[order], at[order], scores[order]
-        near = np.arange(len(of)) - np.searchsorted(of, of) < k
-        yield pd.DataFrame({"query_id": names[of[near]], "vec_id": ids[at[near]], "score": scores[near]})
+    scale = np.abs(vectors).max(axis=1).astype(np.float64)
+    units = vectors / scale[:, None]
+    lengths = np.linalg.norm(units, axis=1)
+    turned = (units / lengths[:, None]).astype(np.float32) @ turn
+    return np.packbits(turned > 0, axis=1), lengths * scale, np.abs(turned).sum(axis=1) / math.sqrt(turn.shape[1])
+
+
+def estimate(codes: np.ndarray, fit: np.ndarray, queries: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated cosines of unit queries (rows) with encoded vectors (columns), and upper bounds.
+
+    The error shrinks with the angle: it comes from the part of the query that is square to the vector.
+    """
+    bits = turn.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=bits).astype(np.float32) * 2 - 1
+    spread = (np.sqrt(np.maximum(1 - fit**2, 0)) / fit * SPAN / math.sqrt(max(bits - 1, 1))).astype(np.float32)
+    guess = (queries.astype(np.float32) @ turn) @ signs.T * (1 / fit / math.sqrt(bits)).astype(np.float32)
+    nearest = np.clip(np.abs(guess) - spread, 0, 1)
+    return guess, guess + spread * np.sqrt(1 - nearest * nearest) + np.float32(1e-5)
+
+
+def _vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """One usable vector for each id, the smallest where an id has several."""
+    rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    return rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def encoded(vectors: DataFrame, turn: np.ndarray, copies: int) -> DataFrame:
+    """``id``, ``code``, ``length`` and ``fit`` of every vector, but of equal vectors only the first ``copies`` ids."""
+
+    @F.pandas_udf("code binary, length double, fit double")
+    def coded(batch: pd.Series) -> pd.DataFrame:
+        if batch.empty:
+            return pd.DataFrame({"code": [], "length": [], "fit": []})
+        codes, lengths, fit = encode(np.stack(batch.to_list()), turn)
+        return pd.DataFrame({"code": [c.tobytes() for c in codes], "length": lengths, "fit": fit})
+
+    codes = vectors.select("id", F.xxhash64("vector").alias("hash"), coded("vector").alias("c")).select("id", "hash", "c.*")
+    equal = Window.partitionBy("hash", "code").orderBy("id")
+    return codes.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= copies).drop("nth", "hash")
+
+
+def likely_neighbours(codes: DataFrame, queries: DataFrame, k: int, turn: np.ndarray, block_rows: int) -> DataFrame:
+    """Pairs of ``query_id`` and ``vec_id`` whose upper bound reaches the k-th best estimate of the query."""
+    blocks = [max(1, math.ceil(side.count() / block_rows)) for side in (codes, queries)]
+    sides = []
+    for side, own, other in ((codes, 0, 1), (queries, 1, 0)):
+        dealt = side.withColumn(f"b{own}", F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
+        sides.append(dealt.withColumn(f"b{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy("b0", "b1"))
+
+    def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"query_id": [], "vec_id": [], "guess": [], "most": []})]
+        if found.empty or asked.empty:
+            return parts[0]
+        ids, lengths, fit = found["id"].to_numpy(), found["length"].to_numpy(), found["fit"].to_numpy()
+        packed = np.frombuffer(b"".join(found["code"]), np.uint8).reshape(len(ids), -1)
+        for start in range(0, len(asked), STEP):
+            names = asked["id"].to_numpy()[start : start + STEP]
+            unit = np.stack(asked["vector"].iloc[start : start + STEP].to_list())
+            unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+            guess, most = estimate(packed, fit, unit / np.linalg.norm(unit, axis=1, keepdims=True), turn)
+            guess, most = guess * lengths, most * lengths
+            own = names[:, None] == ids[None, :]
+            guess[own] = most[own] = -np.inf
+            least = np.partition(guess, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(names), -np.inf)
+            of, at = np.nonzero((most >= least[:, None]) & ~own)
+            parts.append(pd.DataFrame({"query_id": names[of], "vec_id": ids[at], "guess": guess[of, at], "most": most[of, at]}))
+        return pd.concat(parts[1:])
+
+    pairs = sides[0].cogroup(sides[1]).applyInPandas(search, "query_id long, vec_id long, guess double, most double")
+    best = Window.partitionBy("query_id").orderBy(F.desc("guess")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    least = F.coalesce(F.nth_value("guess", k).over(best), F.lit(float("-inf")))
+    return pairs.withColumn("least", least).where("most >= least").select("query_id", "vec_id")
+
+
+def inner_products(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Inner products of rows of doubles; equal rows give equal results."""
+    return pd.Series(np.einsum("ij,ij->i", np.stack(a.to_list()), np.stack(b.to_list())) if len(a) else [], dtype="float64")
 
 
 def nearest_neighbours(
@@ -88,6 +127,7 @@ def nearest_neighbours(
     key: str = "vec_id",
     vector: str = "embedding",
     seed: int = 42,
+    min_bits: int = 512,
     block_rows: int = 8192,
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
@@ -95,24 +135,22 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties to the smaller id, all other
     rows where there are fewer than ``k``. A row is no neighbour of a query with its own id. Rows with a
     null id, and vectors that are null, zero, or hold a null or a number that is not finite, take no part
-    on either side, nor do vectors of another length than most. Vectors and queries meet in blocks
-    of about ``block_rows`` rows each, so memory is bounded and equal vectors are spread over all blocks.
-    """
-    parts = [df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where(usable(F.col(vector)) & F.col(key).isNotNull()) for df in (vectors, queries)]
-    size, length = parts[0].agg(F.count("*"), F.mode(F.size("vector"), True)).first()
-    turn = rotation(length or 1, seed)
-    blocks = [max(1, math.ceil(size / block_rows)), max(1, math.ceil(parts[1].count() / block_rows))]
-    sides = []
-    for part, own, other in ((parts[0], 0, 1), (parts[1], 1, 0)):
-        dealt = part.where(F.size("vector") == (length or 1)).withColumn(f"b{own}", F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
-        sides.append(dealt.withColumn(f"b{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy("b0", "b1"))
-
-    def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if found.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        matrices = [np.stack(side["vector"].to_list()) for side in (found, asked)]
-        return pd.concat(_best(found["id"].to_numpy(), matrices[0], asked["id"].to_numpy(), matrices[1], k, turn))
+    on either side, nor do vectors of another length than most. Where an id has several vectors, the
+    smallest one counts.
 
-    near = sides[0].cogroup(sides[1]).applyInPandas(search, "query_id long, vec_id long, score double")
+    Codes have a bit for each number of a vector and ``min_bits`` at least; more bits mean fewer
+    vectors to fetch. Codes and queries meet in blocks of about ``block_rows`` rows each. Of equal vectors
+    only the first ``k + 1`` ids can be neighbours, so many copies of one vector cost no more than few.
+    """
+    found, asked = _vectors(vectors, key, vector), _vectors(queries, key, vector)
+    length = found.agg(F.mode(F.size("vector"), True)).first()[0] or 1
+    found, asked = (side.where(F.size("vector") == length) for side in (found, asked))
+    turn = rotation(length, max(min_bits, 8 * math.ceil(length / 8)), seed)
+    codes = stored(encoded(found, turn, k + 1), "vector_codes")
+    pairs = likely_neighbours(codes, asked, k, turn, block_rows)
+    originals = found.select(F.col("id").alias("vec_id"), F.col("vector").alias("a"))
+    scored = pairs.join(originals, "vec_id").join(asked.select(F.col("id").alias("query_id"), F.col("vector").alias("b")), "query_id")
+    score = F.pandas_udf(inner_products, "double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = scored.select("query_id", "vec_id", score("a", "b").alias("score")).withColumn("rank", F.row_number().over(nearest))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

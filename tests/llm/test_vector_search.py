@@ -1,10 +1,11 @@
-"""Vector search against brute force."""
+"""Vector search against brute force, and the error bound of its codes."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from spendlens.llm.vector_search import nearest_neighbours
+from spendlens.llm.common import stored
+from spendlens.llm.vector_search import encode, encoded, estimate, likely_neighbours, nearest_neighbours, rotation
 
 
 def test_recall_and_exact_scores(spark):
@@ -30,3 +31,34 @@ def test_few_or_no_rows(spark):
     found = nearest_neighbours(table, table.where("vec_id = 1")).collect()
     assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 2, 2.0), (2, 3, 2.0)]
     assert nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_repeated_ids_count_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 5.0]), (None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, table.where("vec_id = 1")).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 2, 2.0), (2, 3, 1.0)]
+
+
+def test_vectors_are_fetched_for_few_pairs_only(spark):
+    """Half of the vectors are copies of one."""
+    vectors = np.random.default_rng(5).standard_normal((4000, 48))
+    vectors[::2] = vectors[0]
+    table = spark.createDataFrame([*enumerate(vectors.tolist())], "id long, vector array<double>")
+    turn = rotation(48, 512, seed=1)
+    codes = stored(encoded(table, turn, copies=11), "codes")
+    assert codes.count() == 2011
+    asked = table.where("id % 40 = 1")
+    assert likely_neighbours(codes, asked, 10, turn, block_rows=1000).count() < 0.05 * 100 * 4000
+
+
+def test_error_bound_holds():
+    rng = np.random.default_rng(9)
+    vectors, queries = rng.standard_normal((500, 40)), rng.standard_normal((50, 40))
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    turn = rotation(40, 512, seed=2)
+    codes, lengths, fit = encode(vectors, turn)
+    assert codes.shape == (500, 64) and np.allclose(lengths, np.linalg.norm(vectors, axis=1))
+    guess, most = estimate(codes, fit, queries, turn)
+    cosines = queries @ vectors.T / lengths
+    assert abs((guess - cosines).mean()) < 0.001 and (cosines <= most).mean() > 0.98
