@@ -23,8 +23,10 @@ from spendlens.llm.common import stored
 
 #: Standard deviations that the error bound spans.
 SPAN = 2.5
+#: Codes and queries that meet in one task. Codes are small, so many fit, and few pairs pass the bound of a large block.
+CODES, QUERIES = 65536, 512
 #: Queries whose estimates are held at once.
-STEP = 256
+STEP = 32
 
 
 def usable(vector: Column) -> Column:
@@ -41,7 +43,8 @@ def rotation(dimensions: int, bits: int, seed: int) -> np.ndarray:
 
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of the turned vectors, their lengths, and the inner product of signs and unit vector."""
-    scale = np.abs(vectors).max(axis=1).astype(np.float64)
+    vectors = vectors.astype(np.float64)
+    scale = np.abs(vectors).max(axis=1)
     units = vectors / scale[:, None]
     lengths = np.linalg.norm(units, axis=1)
     turned = (units / lengths[:, None]).astype(np.float32) @ turn
@@ -63,7 +66,7 @@ def estimate(codes: np.ndarray, fit: np.ndarray, queries: np.ndarray, turn: np.n
 
 def _vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     """One usable vector for each id, the smallest where an id has several."""
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     return rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
@@ -82,9 +85,9 @@ def encoded(vectors: DataFrame, turn: np.ndarray, copies: int) -> DataFrame:
     return codes.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= copies).drop("nth", "hash")
 
 
-def likely_neighbours(codes: DataFrame, queries: DataFrame, k: int, turn: np.ndarray, block_rows: int) -> DataFrame:
+def likely_neighbours(codes: DataFrame, queries: DataFrame, k: int, turn: np.ndarray, block_rows: tuple[int, int] = (CODES, QUERIES)) -> DataFrame:
     """Pairs of ``query_id`` and ``vec_id`` whose upper bound reaches the k-th best estimate of the query."""
-    blocks = [max(1, math.ceil(side.count() / block_rows)) for side in (codes, queries)]
+    blocks = [max(1, math.ceil(side.count() / rows)) for side, rows in zip((codes, queries), block_rows)]
     sides = []
     for side, own, other in ((codes, 0, 1), (queries, 1, 0)):
         dealt = side.withColumn(f"b{own}", F.pmod(F.xxhash64("id"), F.lit(blocks[own])).cast("int"))
@@ -98,7 +101,7 @@ def likely_neighbours(codes: DataFrame, queries: DataFrame, k: int, turn: np.nda
         packed = np.frombuffer(b"".join(found["code"]), np.uint8).reshape(len(ids), -1)
         for start in range(0, len(asked), STEP):
             names = asked["id"].to_numpy()[start : start + STEP]
-            unit = np.stack(asked["vector"].iloc[start : start + STEP].to_list())
+            unit = np.stack(asked["vector"].iloc[start : start + STEP].to_list()).astype(np.float64)
             unit = unit / np.abs(unit).max(axis=1, keepdims=True)
             guess, most = estimate(packed, fit, unit / np.linalg.norm(unit, axis=1, keepdims=True), turn)
             guess, most = guess * lengths, most * lengths
@@ -116,8 +119,11 @@ def likely_neighbours(codes: DataFrame, queries: DataFrame, k: int, turn: np.nda
 
 
 def inner_products(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Inner products of rows of doubles; equal rows give equal results."""
-    return pd.Series(np.einsum("ij,ij->i", np.stack(a.to_list()), np.stack(b.to_list())) if len(a) else [], dtype="float64")
+    """Inner products of rows, in double precision; equal rows give equal results."""
+    if a.empty:
+        return pd.Series([], dtype="float64")
+    left, right = (np.stack(side.to_list()).astype(np.float64) for side in (a, b))
+    return pd.Series(np.einsum("ij,ij->i", left, right))
 
 
 def nearest_neighbours(
@@ -128,7 +134,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     seed: int = 42,
     min_bits: int = 512,
-    block_rows: int = 8192,
+    block_rows: tuple[int, int] = (CODES, QUERIES),
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
@@ -139,7 +145,7 @@ def nearest_neighbours(
     smallest one counts.
 
     Codes have a bit for each number of a vector and ``min_bits`` at least; more bits mean fewer
-    vectors to fetch. Codes and queries meet in blocks of about ``block_rows`` rows each. Of equal vectors
+    vectors to fetch. Codes and queries meet in blocks of about ``block_rows`` rows. Of equal vectors
     only the first ``k + 1`` ids can be neighbours, so many copies of one vector cost no more than few.
     """
     found, asked = _vectors(vectors, key, vector), _vectors(queries, key, vector)

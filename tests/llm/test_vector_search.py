@@ -13,7 +13,7 @@ def test_recall_and_exact_scores(spark):
     vectors[300:500] = vectors[0]
     odd = [(900, None), (901, [0.0] * 32), (902, [float("nan")] + [1.0] * 31), (903, [None] + [1.0] * 31), (904, [1.0])]
     table = spark.createDataFrame([*enumerate(vectors.tolist()), *odd], "vec_id long, embedding array<float>")
-    rows = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, block_rows=400).collect()
+    rows = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, block_rows=(400, 20)).collect()
     exact = vectors.astype(float) @ vectors.T.astype(float)
     np.fill_diagonal(exact, -np.inf)
     right = 0
@@ -49,7 +49,7 @@ def test_vectors_are_fetched_for_few_pairs_only(spark):
     codes = stored(encoded(table, turn, copies=11), "codes")
     assert codes.count() == 2011
     asked = table.where("id % 40 = 1")
-    assert likely_neighbours(codes, asked, 10, turn, block_rows=1000).count() < 0.05 * 100 * 4000
+    assert likely_neighbours(codes, asked, 10, turn, block_rows=(1000, 50)).count() < 0.05 * 100 * 4000
 
 
 def test_error_bound_holds():
