@@ -27,6 +27,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 CHAIN, SKIP = 0, 1
+#: Kinds written in several tokens, with the digits that one number has at most.
+MOST_DIGITS = {"card": 19, "phone": 15}
 SHAPES = 1 << 7
 Span = tuple[str, int, int]
 
@@ -178,13 +180,20 @@ def _joined(graph: Graph, texts: list[str], chance: np.ndarray, min_chance: floa
     """Add runs of neighbouring tokens with one likely label to the spans.
 
     Tokens that a pattern's span touches have its label, so the runs between them touch no span.
+    A run ends at a comma or semicolon, and where it would hold more digits than one number can, so
+    neighbouring numbers stay apart.
     """
+    tokens = [texts[owner][start:end] for owner, (start, end) in zip(graph.owner, graph.places)]
+    digits = [len(re.findall("[0-9]", token)) for token in tokens]
     label = np.where(chance.max(axis=1) >= min_chance, chance.argmax(axis=1), 0)
     linked = {j for _, j in graph.edges[CHAIN]}
     node = 0
     while node < len(label):
-        last = node
+        last, room = node, MOST_DIGITS.get(KINDS[label[node] - 1], -1) - digits[node]
         while last + 1 in linked and label[last + 1] == label[node] and not graph.labels[last + 1]:
+            room -= digits[last + 1]
+            if room < 0 or tokens[last][-1] in ",;":
+                break
             last += 1
         if label[node] and not graph.labels[node]:
             owner, start, end = graph.owner[node], graph.places[node][0], graph.places[last][1]
