@@ -17,8 +17,6 @@ from spendlens.llm.common import packed, replaced, stored
 
 #: Each cell's documents are split by hash into this many parts, so no task has to order a large cell alone.
 PARTS = 1024
-#: Rows whose values decide where text columns are cut.
-SAMPLED = 10_000
 
 
 def hilbert_index(cell: str, dimensions: int, bits: int) -> Column:
@@ -52,21 +50,26 @@ def _comparable(column: Column, kind: str) -> Column:
     return F.unix_date(column).cast("double") if kind == "date" else F.nanvl(column.cast("double"), F.lit(None))
 
 
-def _text_cuts(rows: DataFrame, texts: Sequence[Column], ranges: int) -> list[list[str]]:
-    """Values that cut each text column into equally filled ranges.
+def text_cuts(rows: DataFrame, texts: Sequence[Column], ranges: int) -> list[list[str]]:
+    """Values that cut each text column into ``ranges`` equally filled ranges, nulls aside.
 
-    They come from the ``SAMPLED`` rows with the lowest hashes, the same ones in every run. The sample only decides how
-    full the ranges are, and single odd values don't matter.
+    Every row counts. Equal values are counted together, so a frequent one is a single row, and the distinct ones are
+    dealt into tasks by ranges. Only the cuts themselves reach the driver.
     """
-    # A bound that about twice as many rows pass keeps each task from sending as many as are wanted in all.
-    low = F.shiftrightunsigned("hash", 32) < int(2**32 * min(1, 2 * SAMPLED / max(1, rows.count())))
-    values = [F.substring(t, 1, 100).alias(f"text{i}") for i, t in enumerate(texts)]
-    sample = rows.where(low).select("hash", *values).orderBy("hash").limit(SAMPLED).collect()
-    cuts = []
-    for i in range(len(texts)):
-        values = sorted((r[i + 1] for r in sample if r[i + 1] is not None), key=str.encode)
-        cuts.append([values[len(values) * step // ranges] for step in range(1, ranges)] if values else [])
-    return cuts
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("of"), t.alias("value")) for i, t in enumerate(texts)]))
+    counts = rows.select(values.alias("v")).select("v.*").where("value IS NOT NULL").groupBy("of", "value").agg(F.count("*").alias("n"))
+    dealt = stored(counts.repartitionByRange("of", "value").withColumn("task", F.spark_partition_id()), "hilbert-values")
+    tasks = (
+        dealt.groupBy("of", "task")
+        .agg(F.sum("n").alias("in_task"))
+        .withColumn("tasks_before", F.sum("in_task").over(Window.partitionBy("of").orderBy("task")) - F.col("in_task"))
+        .withColumn("total", F.sum("in_task").over(Window.partitionBy("of")))
+    )
+    up_to = F.col("tasks_before") + F.sum("n").over(Window.partitionBy("of", "task").orderBy("value"))
+    steps = F.expr(f"filter(sequence(1, {ranges - 1}), s -> total * s DIV {ranges} >= up_to - n AND total * s DIV {ranges} < up_to)")
+    cuts = dealt.join(F.broadcast(tasks), ["of", "task"]).withColumn("up_to", up_to).select("of", "value", F.explode(steps).alias("step"))
+    found = sorted(cuts.collect(), key=lambda c: c.step)
+    return [[c.value for c in found if c.of == i] for i in range(len(texts))]
 
 
 def _range_of(value: Column, cuts: Sequence[float | str] | None) -> Column:
@@ -95,9 +98,9 @@ def hilbert_shards(
     texts = [v for v, kind in zip(values, kinds) if kind == "string"]
     numbers = [v for v, kind in zip(values, kinds) if kind != "string"]
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    text_cuts = iter(_text_cuts(rows, texts, 1 << bits) if texts else [])
-    number_cuts = iter(rows.agg(*[F.percentile_approx(n, steps, 10_000) for n in numbers]).first() if numbers else [])
-    ranges = [_range_of(v, next(text_cuts if kind == "string" else number_cuts)) for v, kind in zip(values, kinds)]
+    of_texts = iter(text_cuts(rows, texts, 1 << bits) if texts else [])
+    of_numbers = iter(rows.agg(*[F.percentile_approx(n, steps, 10_000) for n in numbers]).first() if numbers else [])
+    ranges = [_range_of(v, next(of_texts if kind == "string" else of_numbers)) for v, kind in zip(values, kinds)]
     rows = rows.select("doc", F.array(*ranges).alias("cell"), "hash").withColumn("part", F.pmod("hash", F.lit(PARTS)))
 
     along = Window.orderBy("curve")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm.hilbert_shards import hilbert_index, hilbert_shards, in_curve_order, write_shards
+from spendlens.llm.hilbert_shards import hilbert_index, hilbert_shards, in_curve_order, text_cuts, write_shards
 from spendlens.llm.source_mix import copies_per_document, mix_sources
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -54,6 +54,13 @@ def test_odd_values_leave_a_text_column_its_ranges(spark):
     assert sum(map(len, seen.values())) / 16 <= 4
 
 
+def test_every_row_counts_where_text_columns_are_cut(spark):
+    # Half of the second column's rows share one value, and a fifth have none.
+    often = F.when(F.col("id") % 10 < 5, "m").when(F.col("id") % 10 < 8, F.format_string("n%05d", "id"))
+    rows = spark.range(40_000).select(F.format_string("%05d", "id").alias("a"), often.alias("b"))
+    assert text_cuts(rows, [F.col("a"), F.col("b"), F.lit(None).cast("string")], 4) == [["10000", "20000", "30000"], ["m", "m", "n13336"], []]
+
+
 def test_readers_skip_most_files(spark, scratch):
     n = 4000
     docs = documents(spark, ["x" * (i % 50) for i in range(n)], source=[f"s{i * 7919 % 16:02}" for i in range(n)], lang=[("de", "en", "es", "fr")[i * 104729 % 4] for i in range(n)])
