@@ -26,8 +26,6 @@ from spendlens.llm.near_duplicates import row_id
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAKS = "array<struct<item_id:long,score:double,first_word:long,last_word:long>>"
-#: Share of the documents in which seeds are counted. It decides which seeds are used, not what is found.
-COUNTED = 0.01
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -122,8 +120,8 @@ def find_leak(words: Sequence[bytes], item: Sequence[bytes], seeds: Sequence[int
     return (best[0] / (MATCH * len(item)), best[1], best[2]) if best[0] >= max(wanted, 1) else None
 
 
-def rare_seeds(items: DataFrame, texts: DataFrame, min_score: float) -> DataFrame:
-    """The seeds to look for, as (``seed``, ``item``): of each item as many as are needed, the rarest in ``texts`` first."""
+def all_seeds(items: DataFrame, min_score: float) -> DataFrame:
+    """Every seed of each item, as (``seed``, ``item``), and how many of the item's seeds are ``needed``."""
 
     def of_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,17 +129,17 @@ def rare_seeds(items: DataFrame, texts: DataFrame, min_score: float) -> DataFram
                 seeds = item_seeds(text)
                 yield pd.DataFrame({"seed": seeds.view(np.int64), "item": item, "needed": seeds_needed(len(words_of(text)), min_score)})
 
-    def of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first in range(0, len(batch), 100):
-                found = [text_seeds(t)[0] for t in batch.iloc[first : first + 100, 0]]
-                seeds, times = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"seed": seeds.view(np.int64), "n": times})
+    return items.select("item", "item_text").mapInPandas(of_items, "seed long, item long, needed int")
+
 
-    wanted = items.select("item", "item_text").mapInPandas(of_items, "seed long, item long, needed int")
-    counts = texts.sample(COUNTED, seed=1).mapInPandas(of_texts, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+def rare_seeds(seeds: DataFrame, met: DataFrame) -> DataFrame:
+    """The ``seeds`` to look for, as (``seed``, ``item``): of each item as many as are needed, the rarest first.
+
+    ``met`` has a row for each place of the texts at which a ``seed`` stands.
+    """
+    counts = met.groupBy("seed").agg(F.count("*").alias("n"))
     rarest_first = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "seed")
-    ranked = wanted.join(counts, "seed", "left").withColumn("rank", F.row_number().over(rarest_first))
+    ranked = seeds.join(counts, "seed", "left").withColumn("rank", F.row_number().over(rarest_first))
     return ranked.where("rank <= needed").select("seed", "item").distinct()
 
 
@@ -158,17 +156,19 @@ def _marked(
     named = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("item_text")).dropna()
     items = named.groupBy("item_text").agg(F.collect_list("item_id").alias("ids")).withColumn("item", F.monotonically_increasing_id())
     items = stored(items, "benchmark_items")
-    seeds = stored(rare_seeds(items, docs.select(text), min_score), "benchmark_seeds")
+    seeds = stored(all_seeds(items, min_score), "benchmark_seeds")
     sought = seen_twice_filter(seeds.select("seed"), lambda s: np.repeat(mix64(s.to_numpy(np.int64).view(np.uint64)), 2), filter_bits)
 
     def meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for row, value in zip(batch["id"], batch["text"]):
-                codes, places = text_seeds(value)
-                hit = maybe_repeated(mix64(codes), sought)
-                found += [(row, code, at) for code, at in zip(codes[hit].view(np.int64).tolist(), places[hit].tolist())]
-            yield pd.DataFrame(found, columns=["id", "seed", "at"])
+            for first in range(0, len(batch), 100):
+                some, found = batch.iloc[first : first + 100], []
+                for value in some["text"]:
+                    codes, places = text_seeds(value)
+                    hit = maybe_repeated(mix64(codes), sought)
+                    found.append((codes[hit].view(np.int64), places[hit]))
+                codes, places = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"id": some["id"].repeat([len(c) for c, _ in found]).array, "seed": codes, "at": places})
 
     @F.pandas_udf(LEAKS)
     def leaks_of(texts: pd.Series, candidates: pd.Series) -> pd.Series:
@@ -184,7 +184,8 @@ def _marked(
     plain = [f.name for f in docs.schema if isinstance(f.dataType, AtomicType)]
     rows = packed(docs).withColumn("id", row_id(*plain))
     met = rows.select("id", F.col("doc")[text].alias("text")).mapInPandas(meetings, "id binary, seed long, at int")
-    pairs = met.join(seeds, "seed").groupBy("id", "item").agg(F.collect_set("at").alias("places"))
+    met = stored(met, "seeds_met")
+    pairs = met.join(stored(rare_seeds(seeds, met), "rare_seeds"), "seed").groupBy("id", "item").agg(F.collect_set("at").alias("places"))
     candidates = pairs.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item_text", "ids", "places")).alias("candidates"))
     joined = rows.join(candidates, "id", "left")
     suspect = F.when(F.col("candidates").isNotNull(), F.col("doc")[text])

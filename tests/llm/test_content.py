@@ -9,7 +9,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from spendlens.llm.decontamination import align, decontaminate, find_leak, item_seeds, seeds_needed, text_seeds, with_leaks
+from spendlens.llm.decontamination import align, all_seeds, decontaminate, find_leak, item_seeds, rare_seeds, seeds_needed, text_seeds, with_leaks
 from spendlens.llm.language_id import identify_languages
 from spendlens.llm.personal_data import SKIP, Graph, SkipChainField, find_personal_data, pattern_spans
 from spendlens.llm.url_filter import UrlRule, judge_urls
@@ -71,6 +71,16 @@ def test_seeds_meet_every_passage_that_scores_enough():
     assert found > 1000
 
 
+def test_seeds_to_look_for_are_the_rarest_in_all_texts(spark):
+    # A made-up item, whose later words stand in more texts.
+    item = [f"w{i}" for i in range(12)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item long, item_text string")
+    by_place = item_seeds(" ".join(item)).view(np.int64).tolist()
+    met = spark.createDataFrame([(s,) for i, s in enumerate(by_place) for _ in range(i)], "seed long")
+    found = {r.seed for r in rare_seeds(all_seeds(items, 0.5), met).collect()}
+    assert found == set(by_place[: seeds_needed(12, 0.5)]) and len(found) < len(by_place)
+
+
 def test_personal_data_by_pattern_and_by_likeness(spark):
     # Addresses and numbers are invented; the card number is a public test number.
     texts = [f"mail ann{i}@mail.example.org, call +1 (555) 555-01{i:02} from 10.0.0.{i}" for i in range(60)]
