@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators.restatements import UNTAGGED, latest_deliveries, with_single_tags
 from spendlens.sources.schemas import FACT_SCHEMA
-from spendlens.sources.tables import materialize
 from spendlens.sources.versions import folder_value, latest_version, read_version, write_version
 from spendlens.streaming.feeds import FeedFolder, run_to_end, streaming_rows
 
@@ -21,13 +20,13 @@ from spendlens.streaming.feeds import FeedFolder, run_to_end, streaming_rows
 def merge_deliveries(rows: DataFrame, objectives: DataFrame, target: str) -> None:
     """Put untagged fact rows into the resolved fact at ``target``; each replaces a stored row that it outranks.
 
-    All rows of the days concerned get their tags anew from ``objectives``.
+    All rows of the days concerned get their tags anew from ``objectives``. ``rows`` is read twice, first for its days
+    alone, so nothing but the fact is written.
     """
-    batch = materialize(latest_deliveries(rows))
-    days = {r.day for r in batch.select(folder_value("date").alias("day")).distinct().collect()}
+    days = {r.day for r in rows.select(folder_value("date").alias("day")).distinct().collect()}
     if days:
         stored = read_version(rows.sparkSession, target, FACT_SCHEMA).where(folder_value("date").isin(*days)).select(*UNTAGGED)
-        merged = with_single_tags(latest_deliveries(stored.unionByName(batch)), objectives)
+        merged = with_single_tags(latest_deliveries(stored.unionByName(rows)), objectives)
         write_version(merged, target, "date", keep=lambda day: day not in days)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -103,3 +104,11 @@ def test_sums_are_redone_for_changed_days_only(spark, data_dir, scratch):
     daily_sums.refresh_daily_sums(spark, replace(changed, objectives=tables.objectives.union(entries)), scratch)
     third = set(versions.version_parts(spark, scratch, 3))
     assert set(second.values()) - third == {second["date=2025-02-09"]}
+
+
+def test_merging_deliveries_writes_the_fact_alone(spark, scratch):
+    tables = small_tables(spark, facebook=[delivery(spend=1.0)])
+    kept = f"{spark.sparkContext.getCheckpointDir()}/rdd-*".removeprefix("file:")
+    before = glob.glob(kept)
+    merge_deliveries(unified_rows(tables), tables.objectives, scratch)
+    assert glob.glob(kept) == before and versions.read_version(spark, scratch, FACT_SCHEMA).count() == 1
