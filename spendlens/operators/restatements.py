@@ -3,8 +3,9 @@
 Feeds deliver some rows again, unchanged or restated. Of several deliveries of an ad group's day one
 stays whole: the one with the most conversions, as these are credited late, and among equals the greatest
 in the other columns. That order is total, so neither the order of files nor a repeated delivery
-changes the result, and deliveries can be compared in any number of steps: inside each task before the
-shuffle, and later against rows already stored.
+changes the result, and new deliveries can be compared with rows already stored.
+
+Rows are moved between tasks once, by campaign and day, and without the columns that follow from others.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions import metrics as m
 from spendlens.functions.metrics import MONEY_TYPE
 from spendlens.operators.unify import unified_rows
 from spendlens.sources.schemas import TAG_COLUMNS, UNTAGGED_FIELDS
@@ -22,11 +24,37 @@ UNTAGGED = [f.name for f in UNTAGGED_FIELDS]
 #: Deliveries are compared by these columns, one after the other; NULL ranks lowest.
 RANKED_BY = ["conversions", *[c for c in UNTAGGED if c not in (*GRAIN, "conversions")]]
 
+#: Columns that follow from others, on every platform. All of these stand before them in ``RANKED_BY`` or in ``GRAIN``,
+#: so deliveries that are equal up to there are equal here too.
+DERIVED = {
+    "day_of_week": lambda: m.day_of_week("date"),
+    "day_of_week_num": lambda: m.day_of_week_num("date"),
+    "ctr": m.ctr,
+    "cvr": m.cvr,
+    "cpa": m.cpa,
+    "cpm": m.cpm,
+    "video_view_rate": m.video_view_rate,
+    "roas": m.roas,
+    "video_completion_rate": m.video_completion_rate,
+    "social_engagement_rate": m.social_engagement_rate,
+}
+COMPARED = [c for c in RANKED_BY if c not in DERIVED]
+
+
+def best_deliveries(rows: DataFrame, compared: list[str]) -> DataFrame:
+    """The columns ``compared`` of the delivery that stays for each key of ``GRAIN``, NULL being a value like any other.
+
+    ``compared`` is a beginning of ``COMPARED``: later columns can't change the earlier ones of the greatest row.
+    The result lies in tasks by platform, campaign id and date, so sums by these need no further shuffle.
+    """
+    dealt = rows.select(*GRAIN, *compared).repartition("platform", "campaign_id", "date")
+    best = dealt.groupBy(*GRAIN).agg(F.max(F.struct(*compared)).alias("_row"))
+    return best.select(*GRAIN, *[F.col("_row")[c].alias(c) for c in compared])
+
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """One of the untagged fact rows for each key of ``GRAIN``, NULL being a value like any other."""
-    best = rows.groupBy(*GRAIN).agg(F.max(F.struct(*RANKED_BY)).alias("_row"))
-    return best.select(*[F.col(c) if c in GRAIN else F.col("_row")[c].alias(c) for c in UNTAGGED])
+    """One of the untagged fact rows for each key of ``GRAIN``."""
+    return best_deliveries(rows, COMPARED).select(*[DERIVED[c]().alias(c) if c in DERIVED else c for c in UNTAGGED])
 
 
 def only_value(column: str) -> Column:

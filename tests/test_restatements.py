@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from spendlens.operators.restatements import resolved_ads
+from spendlens.operators.restatements import DERIVED, latest_deliveries, resolved_ads
 from spendlens.operators.tagging import suggest_campaign_objectives
 from spendlens.operators.unify import unified_rows
 from spendlens.plans import daily_sums
@@ -106,6 +107,21 @@ def test_sums_are_redone_for_changed_days_only(spark, data_dir, scratch):
     assert set(second.values()) - third == {second["date=2025-02-09"]}
 
 
+def test_only_columns_that_follow_from_no_others_are_shuffled(spark, capsys):
+    counts = dict(impressions=900, clicks=7, conversions=2, video_views=40)
+    tables = small_tables(
+        spark,
+        facebook=[delivery(spend=5.5, reach=300, frequency=3.0, **counts)],
+        google=[dict(date=DAY, campaign_id="1", ad_group_id="2", cost=5.5, avg_cpc=0.12345, conversion_value=9.0, **counts)],
+        tiktok=[dict(date=DAY, campaign_id="1", adgroup_id="2", cost=5.5, video_watch_100=3, likes=1, shares=2, comments=3, **counts)],
+    )
+    rows = latest_deliveries(unified_rows(tables))
+    assert bag(rows.collect()) == bag(unified_rows(tables).collect())
+    rows.explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any(set(re.findall(r"(\w+)#", columns)) & set(DERIVED) for columns in shuffled)
+
+
 def test_merging_deliveries_writes_the_fact_alone(spark, scratch):
     tables = small_tables(spark, facebook=[delivery(spend=1.0)])
     kept = f"{spark.sparkContext.getCheckpointDir()}/rdd-*".removeprefix("file:")
