@@ -79,7 +79,7 @@ def campaign_days(tables: AdTables) -> DataFrame:
     ``cost`` is an exact decimal. Counts and costs are NULL when nothing is summed.
     """
     return (
-        latest_deliveries(unified_rows(tables))
+        best_deliveries(unified_rows(tables), COMPARED[: COMPARED.index("cost") + 1])
         .groupBy("platform", "campaign_id", "date")
         .agg(F.sum(F.col("cost").cast(MONEY_TYPE)).alias("cost"), F.sum("conversions").alias("conversions"), F.sum("impressions").alias("impressions"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import sqltext as sql
 from spendlens.functions.metrics import money_total, ratio, round_half_up
 from spendlens.operators.restatements import CAMPAIGN_DAYS_SQL
+from spendlens.sources.tables import materialize
 
 CAMPAIGN = ["platform", "campaign_id"]
 #: Resamples behind each interval: enough that chance moves its ends by a quarter of a percent of them.
@@ -147,8 +148,9 @@ def efficiency_change_drivers(days: DataFrame) -> DataFrame:
     A campaign's share of the month's cost times its conversions per cost, summed over campaigns, is the
     month's figure. The change of that product is split evenly between its two factors; moved budget counts by how
     far the campaign lies above the average. Campaigns of only one of two months have no share in the other.
+    The sums per campaign and month are stored, so ``days`` is computed once.
     """
-    months = (
+    months = materialize(
         days.groupBy(*CAMPAIGN, F.trunc("date", "month").alias("month"))
         .agg(F.sum("cost").alias("cost"), F.coalesce(F.sum("conversions"), F.lit(0)).alias("conversions"))
         .where("cost > 0")

@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from spendlens.operators.restatements import DERIVED, latest_deliveries, resolved_ads
+from spendlens.operators.restatements import DERIVED, campaign_days, latest_deliveries, resolved_ads
 from spendlens.operators.tagging import suggest_campaign_objectives
 from spendlens.operators.unify import unified_rows
 from spendlens.plans import daily_sums
@@ -122,6 +122,11 @@ def test_only_columns_that_follow_from_no_others_are_shuffled(spark, capsys):
     assert shuffled and not any(set(re.findall(r"(\w+)#", columns)) & set(DERIVED) for columns in shuffled)
 
 
+def test_days_of_campaigns_take_one_shuffle(spark, capsys):
+    campaign_days(small_tables(spark, facebook=[delivery(spend=1.0)])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_merging_deliveries_writes_the_fact_alone(spark, scratch):
     tables = small_tables(spark, facebook=[delivery(spend=1.0)])
     kept = f"{spark.sparkContext.getCheckpointDir()}/rdd-*".removeprefix("file:")
