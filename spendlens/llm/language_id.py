@@ -50,28 +50,24 @@ def _trigrams(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (code >> np.uint32(17))[enough], owner[:-2][enough]
 
 
-def fit_text_model(docs: DataFrame, languages: Sequence[str], max_rows: int) -> TextModel:
-    """Count trigrams by declared language on the ``max_rows`` different declared texts with the lowest hashes.
+def fit_text_model(docs: DataFrame, languages: Sequence[str]) -> TextModel:
+    """Count trigrams by declared language in all declared texts; copies of a text count once.
 
     ``docs`` holds lower-case texts as ``text`` and places in ``languages`` as ``declared``.
     """
-    known = docs.where(F.col("text").isNotNull() & (F.col("declared") < len(languages)))
-    # The wanted hashes lie below this bound, so few other texts are sent to the task that picks them.
-    texts = known.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
-    bound = int(min(1.0, 2 * max_rows / max(texts, 1)) * 2**64) - 2**63 - 1
-    sample = known.where(F.xxhash64("text") <= bound).dropDuplicates(["text", "declared"]).orderBy(F.xxhash64("text"), "text", "declared").limit(max_rows)
+    known = docs.select("text", "declared").where(F.col("text").isNotNull() & (F.col("declared") < len(languages)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((len(languages), BUCKETS), np.int64)
+        totals = np.zeros(len(languages) * BUCKETS, np.int64)
         for batch in batches:
-            spoken = batch["declared"].to_numpy()
-            for first, run in text_blocks(batch["text"]):
+            spoken = batch["declared"].to_numpy(np.int64) * BUCKETS
+            for first, run in text_blocks(batch["text"], 1 << 18):
                 codes, owner = _trigrams(run)
-                np.add.at(totals, (spoken[first + owner], codes), 1)
-        at, code = totals.nonzero()
-        yield pd.DataFrame({"at": at, "code": code, "n": totals[at, code]})
+                totals += np.bincount(spoken[first + owner] + codes, minlength=len(totals))
+        met = totals.nonzero()[0]
+        yield pd.DataFrame({"at": met // BUCKETS, "code": met % BUCKETS, "n": totals[met]})
 
-    counts = sample.mapInPandas(count, "at int, code int, n long").groupBy("at", "code").agg(F.sum("n").alias("n")).toPandas()
+    counts = known.distinct().mapInPandas(count, "at int, code int, n long").groupBy("at", "code").agg(F.sum("n").alias("n")).toPandas()
     totals = np.full((BUCKETS, len(languages) + 1), 0.1)
     np.add.at(totals, (counts["code"].to_numpy(int), counts["at"].to_numpy(int)), counts["n"].to_numpy(float))
     return TextModel(tuple(languages), np.log(totals / totals.sum(axis=0)).astype(np.float32))
@@ -105,7 +101,6 @@ def identify_languages(
     declared: str | None = "lang",
     host: str | None = "source",
     min_confidence: float = 0.5,
-    max_training_rows: int = 4_000,
     smoothing: float = 20.0,
 ) -> DataFrame:
     """Name the language of every row of ``docs``.
@@ -114,9 +109,9 @@ def identify_languages(
     behind them; input columns of these names are replaced. A null or empty text, or one without
     letters, has language ``und``, confidence 0 and is not accepted, and so are texts that fit no known
     language. ``declared`` and ``host`` name columns, or are None; nulls in them count as no evidence.
-    The trigram model is fitted on at most ``max_training_rows`` declared texts; the reliability of
-    declarations and suffixes and the host priors are counted over all rows. ``smoothing`` is the
-    number of documents that a parent's prior weighs.
+    The trigram model is fitted on all declared texts; the reliability of declarations and suffixes
+    and the host priors are counted over all rows. ``smoothing`` is the number of documents that a
+    parent's prior weighs.
     """
     languages = tuple(languages)
     rows = packed(docs)
@@ -132,7 +127,7 @@ def identify_languages(
         name.alias("host"),
         F.substring_index(name, ".", -2).alias("domain"),
     )
-    model = fit_text_model(rows.select(F.lower("text").alias("text"), "declared"), languages, max_training_rows)
+    model = fit_text_model(rows.select(F.lower("text").alias("text"), "declared"), languages)
 
     @F.pandas_udf("int")
     def by_text(texts: pd.Series) -> pd.Series:

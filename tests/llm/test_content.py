@@ -31,6 +31,16 @@ def test_host_decides_what_the_text_leaves_open(spark):
     assert [r.language for r in rows[80:]] == ["en", "de"]
 
 
+def test_every_declared_text_teaches_its_language(spark):
+    # Made-up words, each taught by a single text among thousands.
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(20)]
+    texts = [f"{('the time', 'der tag')[i % 2]} {i}" for i in range(12_000)] + [" ".join([w] * 5) for w in words] + words
+    docs = documents(spark, texts, lang=["en", "de"] * 6_010 + [None] * 20)
+    rows = identify_languages(docs, languages=("de", "en")).where("doc_id >= 12020").orderBy("doc_id").collect()
+    assert [r.language for r in rows] == ["en", "de"] * 10
+
+
 def test_edited_items_are_found_and_clean_texts_stay(spark):
     item = prose(1, 40)
     words = item.split()
