@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from spendlens.llm.bloom import maybe_repeated, seen_twice_filter
+from spendlens.llm.bloom import PIECE, maybe_repeated, seen_twice_filter
 from spendlens.llm.common import mix64, packed, replaced, stored
 from spendlens.llm.near_duplicates import row_id
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Filter bits for each seed: of the word pairs that are none, fewer than one in 4,000 then look like one.
+BITS_PER_SEED = 128
 LEAKS = "array<struct<item_id:long,score:double,first_word:long,last_word:long>>"
 
 
@@ -132,6 +134,12 @@ def all_seeds(items: DataFrame, min_score: float) -> DataFrame:
     return items.select("item", "item_text").mapInPandas(of_items, "seed long, item long, needed int")
 
 
+def seed_filter(seeds: DataFrame, largest: int) -> np.ndarray:
+    """A Bloom filter that knows every ``seed``. It has room for their number, up to ``largest`` bits."""
+    bits = min(largest, max(PIECE, 1 << (BITS_PER_SEED * seeds.count() - 1).bit_length()))
+    return seen_twice_filter(seeds.select("seed"), lambda s: np.repeat(mix64(s.to_numpy(np.int64).view(np.uint64)), 2), bits)
+
+
 def rare_seeds(seeds: DataFrame, met: DataFrame) -> DataFrame:
     """The ``seeds`` to look for, as (``seed``, ``item``): of each item as many as are needed, the rarest first.
 
@@ -157,7 +165,7 @@ def _marked(
     items = named.groupBy("item_text").agg(F.collect_list("item_id").alias("ids")).withColumn("item", F.monotonically_increasing_id())
     items = stored(items, "benchmark_items")
     seeds = stored(all_seeds(items, min_score), "benchmark_seeds")
-    sought = seen_twice_filter(seeds.select("seed"), lambda s: np.repeat(mix64(s.to_numpy(np.int64).view(np.uint64)), 2), filter_bits)
+    sought = seed_filter(seeds, filter_bits)
 
     def meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,7 +210,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     empty texts have no leaks. Items with a null id or without words match nothing; of an item of two
     words both must stand together. With a ``min_score`` of 0.5 or more, every other passage that
     reaches it is found. Repeated items are each reported. Texts and items meet in joins; only a
-    Bloom filter of ``filter_bits`` is held in memory.
+    Bloom filter is held in memory, which grows with the benchmark up to ``filter_bits``.
     """
     return replaced(_marked(docs, benchmark, **options), ["leaks"])
 

@@ -9,6 +9,9 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
+from spendlens.llm import decontamination
+from spendlens.llm.bloom import maybe_repeated
+from spendlens.llm.common import mix64
 from spendlens.llm.decontamination import align, all_seeds, decontaminate, find_leak, item_seeds, rare_seeds, seeds_needed, text_seeds, with_leaks
 from spendlens.llm.language_id import identify_languages
 from spendlens.llm.personal_data import SKIP, Graph, SkipChainField, find_personal_data, pattern_spans
@@ -91,6 +94,19 @@ def test_seeds_to_look_for_are_the_rarest_in_all_texts(spark):
     assert found == set(by_place[: seeds_needed(12, 0.5)]) and len(found) < len(by_place)
 
 
+def test_the_filter_of_seeds_is_as_large_as_the_benchmark_needs(spark, monkeypatch):
+    made = []
+    build = decontamination.seen_twice_filter
+    monkeypatch.setattr(decontamination, "seen_twice_filter", lambda *given: made.append(build(*given)) or made[-1])
+    items = [prose(i, 40) for i in range(20)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert decontaminate(documents(spark, [*items, prose(99, 60)]), benchmark).count() == 1
+    assert len(made) == 1 and made[0].nbytes <= 32 * 20 * 39
+    assert all(maybe_repeated(mix64(item_seeds(i)), made[0]).all() for i in items)
+    others = mix64(np.arange(1, 1_000_001, dtype=np.uint64))
+    assert maybe_repeated(others, made[0]).mean() < 1 / 4000
+
+
 def test_personal_data_by_pattern_and_by_likeness(spark):
     # Addresses and numbers are invented; the card number is a public test number.
     texts = [f"mail ann{i}@mail.example.org, call +1 (555) 555-01{i:02} from 10.0.0.{i}" for i in range(60)]
